@@ -59,7 +59,8 @@ def merge_newest(
         merged = latest_per_key(old.unionByName(winners), keys, order)
     # Materialise before overwriting the buckets this plan reads from.
     merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # One writer per bucket keeps the table at one file per bucket.
+    (merged.repartition(F.col(BUCKET)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET).parquet(target_path))
 
 

@@ -26,9 +26,10 @@ LINK_COLUMNS = ("instance", "underlying_customer_id", "relationship_id", "custom
 LINK_ID_COLUMNS = ("underlying_customer_id", "relationship_id", "customer_id", "manager_id")
 LINK_KEY = ("instance", "underlying_customer_id", "relationship_id", "customer_id")
 
-# Per-source projection: ids become text before any union.
-LINK_SELECT = ["instance", *[F.col(c).cast("string").alias(c) for c in LINK_ID_COLUMNS],
-               "update_date", "update_time"]
+def link_select() -> list:
+    """Per-source projection: ids become text before any union."""
+    return ["instance", *[F.col(c).cast("string").alias(c) for c in LINK_ID_COLUMNS],
+            "update_date", "update_time"]
 
 
 def linked_customers_from(frames: Iterable[DataFrame], cfg: Consolidation = DEFAULTS) -> DataFrame | None:
@@ -47,7 +48,7 @@ def linked_customers(spark: SparkSession, sources: Iterable[str], reader=None,
     Returns the combined links (``None`` when no source was readable) and the
     sources that were skipped as missing or lacking a column.
     """
-    frames, skipped = scan_many_tolerant(spark, sources, LINK_SELECT, reader)
+    frames, skipped = scan_many_tolerant(spark, sources, link_select(), reader)
     return linked_customers_from([f for _, f in frames], cfg), skipped
 
 
@@ -128,9 +129,11 @@ def link_source_report(links: DataFrame, legacy: DataFrame, manifest: DataFrame)
 
 # --------------------------------------------------------------- current link
 
-LINK_RANK = (F.col("update_date").desc_nulls_last(), F.col("update_time").desc_nulls_last(),
-             F.col("ingested_at").desc_nulls_last(), F.col("manager_id").desc_nulls_last(),
-             F.col("source_db").asc_nulls_first(), F.col("source_table").asc_nulls_first())
+def link_rank() -> list:
+    """Most recent first: update date, time, arrival, manager; then source ascending."""
+    return [F.col("update_date").desc_nulls_last(), F.col("update_time").desc_nulls_last(),
+            F.col("ingested_at").desc_nulls_last(), F.col("manager_id").desc_nulls_last(),
+            F.col("source_db").asc_nulls_first(), F.col("source_table").asc_nulls_first()]
 
 LINK_STATE_COLUMNS = (*LINK_KEY, "manager_id", "update_date", "update_time", "ingested_at",
                       "source_db", "source_table")
@@ -144,7 +147,7 @@ def link_rows_for_ranking(links: DataFrame, cfg: Consolidation = DEFAULTS) -> Da
 
 def link_current(links: DataFrame, cfg: Consolidation = DEFAULTS) -> DataFrame:
     """Most recently updated row per link key across all site tables."""
-    ranked = latest_per_key(link_rows_for_ranking(links, cfg), LINK_KEY, LINK_RANK)
+    ranked = latest_per_key(link_rows_for_ranking(links, cfg), LINK_KEY, link_rank())
     return ranked.select(*LINK_KEY, "manager_id", "update_date", "update_time")
 
 

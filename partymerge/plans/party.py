@@ -40,10 +40,10 @@ PLACEHOLDERS = {"effective_from": "date", "effective_to": "date",
 
 # Newest first: approval date, then serial number, then every other column,
 # all descending with NULLs last, so the winner is deterministic.
-RANK_ORDER: tuple[Column, ...] = tuple(
-    F.col(c).desc_nulls_last()
-    for c in ("approval_date_orig", "serial_number_orig", "region", "instance", "site_name",
-              "global_id", "relationship_id", "customer_id", "customer_name"))
+def rank_order() -> list[Column]:
+    return [F.col(c).desc_nulls_last()
+            for c in ("approval_date_orig", "serial_number_orig", "region", "instance", "site_name",
+                      "global_id", "relationship_id", "customer_id", "customer_name")]
 
 
 def region_select(cfg: Consolidation = DEFAULTS) -> list[Column | str]:
@@ -71,7 +71,7 @@ def as_ranked_rows(unioned: DataFrame) -> DataFrame:
 
 def rank_newest(rows: DataFrame) -> DataFrame:
     """Winner per raw (instance, customer_id); NULL key values form groups."""
-    return latest_per_key(rows, PARTY_KEY, RANK_ORDER)
+    return latest_per_key(rows, PARTY_KEY, rank_order())
 
 
 def finish(ranked: DataFrame, cfg: Consolidation = DEFAULTS, placeholders: bool = True) -> DataFrame:
@@ -127,18 +127,18 @@ FROM ({_RANKED_SQL.format(source="party_application")}) w"""
 
 # ---------------------------------------------------------------- ordered export
 
-EXPORT_ORDER: tuple[Column, ...] = (
-    F.col("instance").asc_nulls_first(), F.col("customer_id").asc_nulls_first(),
-    F.col("approval_date_orig").desc_nulls_last(), F.col("serial_number_orig").desc_nulls_last(),
-    F.col("region").asc_nulls_first(), F.col("site_name").asc_nulls_first(),
-    F.col("global_id").asc_nulls_first(), F.col("relationship_id").asc_nulls_first(),
-    F.col("customer_name").asc_nulls_first())
+def export_order() -> list[Column]:
+    return [F.col("instance").asc_nulls_first(), F.col("customer_id").asc_nulls_first(),
+            F.col("approval_date_orig").desc_nulls_last(), F.col("serial_number_orig").desc_nulls_last(),
+            F.col("region").asc_nulls_first(), F.col("site_name").asc_nulls_first(),
+            F.col("global_id").asc_nulls_first(), F.col("relationship_id").asc_nulls_first(),
+            F.col("customer_name").asc_nulls_first()]
 
 
 def party_latest_ordered(latest: DataFrame) -> DataFrame:
     """The party table numbered 1..n in report order, without a single-task sort."""
     rows = latest.select(*RANKED_COLUMNS)
-    return with_position(rows, EXPORT_ORDER).select("position", *RANKED_COLUMNS)
+    return with_position(rows, export_order()).select("position", *RANKED_COLUMNS)
 
 
 def party_latest_ordered_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -420,10 +420,10 @@ def party_latest_as_of_periods(party: DataFrame, periods: DataFrame,
     """
     ranked_rows = as_ranked_rows(union_sources([party.where(F.col("approval_date").isNotNull())], cfg))
     ranked_rows = ranked_rows.withColumn("_ym", yyyymm_of_date("approval_date_orig"))
-    per_month = latest_per_key(ranked_rows, [*PARTY_KEY, "_ym"], RANK_ORDER)
+    per_month = latest_per_key(ranked_rows, [*PARTY_KEY, "_ym"], rank_order())
     windows = _windows(periods).select("part_no", F.col("end_ym").alias("_end"))
     expanded = per_month.join(F.broadcast(windows), F.col("_ym") <= F.col("_end"))
-    newest = latest_per_key(expanded, ["part_no", *PARTY_KEY], RANK_ORDER)
+    newest = latest_per_key(expanded, ["part_no", *PARTY_KEY], rank_order())
     return newest.select(
         "part_no", "region", recode_exact_expr("instance", cfg.instance_renames).alias("instance"),
         *RANKED_COLUMNS[2:])

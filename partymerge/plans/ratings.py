@@ -20,7 +20,9 @@ from partymerge.operators.sequence import bounded_backfill, lag_columns, next_av
 from partymerge.plans.config import DEFAULTS
 from partymerge.plans.tables import MONTHLY_RATING, REPORTING_WINDOW, table
 
-READING_ORDER = (F.col("yyyymm").desc_nulls_last(), F.col("rating_id").asc())
+def reading_order() -> list:
+    """Month descending (malformed-but-present before NULL), then rating id."""
+    return [F.col("yyyymm").desc_nulls_last(), F.col("rating_id").asc()]
 READING_COLUMNS = ("rating_id", "customer_id", "yyyymm", "rating")
 
 
@@ -47,7 +49,7 @@ FROM monthly_rating CROSS JOIN range(1, 13) t(i) WHERE regexp_full_match(yyyymm,
 
 def rating_lags(ratings: DataFrame, look_ahead: int = DEFAULTS.look_ahead) -> DataFrame:
     """Each reading with the raw ratings of the next readings in time."""
-    return lag_columns(ratings.select(*READING_COLUMNS), "rating", READING_ORDER,
+    return lag_columns(ratings.select(*READING_COLUMNS), "rating", reading_order(),
                        range(1, look_ahead + 1), by=["customer_id"], prefix="rating_lag")
 
 
@@ -77,7 +79,7 @@ FROM ({_LAGS_SQL}) l"""
 
 def rating_next_available(ratings: DataFrame, look_ahead: int = DEFAULTS.look_ahead) -> DataFrame:
     """Each reading with the nearest usable rating among the next readings."""
-    return next_available(ratings.select(*READING_COLUMNS), "rating", READING_ORDER, "next_rating",
+    return next_available(ratings.select(*READING_COLUMNS), "rating", reading_order(), "next_rating",
                           look_ahead, by=["customer_id"])
 
 
@@ -90,7 +92,7 @@ RATING_NEXT_AVAILABLE_SQL = _NEXT_SQL
 
 def rating_backfill(ratings: DataFrame, look_ahead: int = DEFAULTS.look_ahead) -> DataFrame:
     """Blank readings filled from the nearest later usable reading (original values only)."""
-    return bounded_backfill(ratings.select(*READING_COLUMNS), "rating", READING_ORDER, look_ahead,
+    return bounded_backfill(ratings.select(*READING_COLUMNS), "rating", reading_order(), look_ahead,
                             by=["customer_id"])
 
 

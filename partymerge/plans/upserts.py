@@ -26,7 +26,7 @@ DEFAULT_CUTOFF = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 def merge_party_batch(target_path: str, batch: DataFrame, cfg: Consolidation = DEFAULTS) -> None:
     """Merge applications into the party table's ranked (not yet renamed) rows."""
     ranked_rows = P.as_ranked_rows(P.union_sources([batch], cfg))
-    merge_newest(target_path, ranked_rows, P.PARTY_KEY, P.RANK_ORDER)
+    merge_newest(target_path, ranked_rows, P.PARTY_KEY, P.rank_order())
 
 
 def read_party_table(spark: SparkSession, target_path: str, cfg: Consolidation = DEFAULTS) -> DataFrame:
@@ -51,7 +51,7 @@ def party_latest_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_link_batch(target_path: str, batch: DataFrame, cfg: Consolidation = DEFAULTS) -> None:
     """Merge link rows into the current-link table (ranking columns kept)."""
-    merge_newest(target_path, L.link_rows_for_ranking(batch, cfg), L.LINK_KEY, L.LINK_RANK)
+    merge_newest(target_path, L.link_rows_for_ranking(batch, cfg), L.LINK_KEY, L.link_rank())
 
 
 def read_link_current(spark: SparkSession, target_path: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from partymerge.plans.links import LINK_SELECT, linked_customers_from
+from partymerge.plans.links import link_select, linked_customers_from
 from partymerge.plans.tables import CUSTOMER_LINK, CUSTOMER_LINK_LEGACY
 from partymerge.sources.storage import fresh_dir
 
@@ -18,7 +18,7 @@ def start_linked_customers_stream(spark: SparkSession, sources: list[tuple[str,
     Ids become text per source before the streams are combined; the file
     sink records each committed batch, so no row is written twice.
     """
-    streams = [spark.readStream.schema(schema).option("pathGlobFilter", glob).parquet(folder).select(*LINK_SELECT)
+    streams = [spark.readStream.schema(schema).option("pathGlobFilter", glob).parquet(folder).select(*link_select())
                for folder, glob, schema in sources]
     links = linked_customers_from(streams)
     writer = (links.writeStream.format("parquet").outputMode("append")
