@@ -136,12 +136,14 @@ def snapshot_load_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SNAPSHOT_LOAD_SUMMARY_SQL = """
-SELECT detail_table, count(*) AS loads,
-       count(*) FILTER (WHERE upper(trim(load_status, ' ')) = 'SUCCESS') AS successful_loads,
+WITH s AS (SELECT *, upper(trim(load_status, ' ')) = 'SUCCESS' AS ok FROM audit_log WHERE detail_table IS NOT NULL),
+g AS (SELECT detail_table, row_count, row_number() OVER (PARTITION BY detail_table ORDER BY loaded_at DESC, audit_id DESC) AS rn
+      FROM s WHERE ok)
+SELECT s.detail_table, count(*) AS loads, count(*) FILTER (WHERE ok) AS successful_loads,
        min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
-       arg_max(row_count, (loaded_at, audit_id)) FILTER (WHERE upper(trim(load_status, ' ')) = 'SUCCESS')
-         AS last_success_row_count
-FROM audit_log WHERE detail_table IS NOT NULL GROUP BY detail_table"""
+       any_value(g.row_count) AS last_success_row_count
+FROM s LEFT JOIN g ON g.detail_table = s.detail_table AND g.rn = 1
+GROUP BY s.detail_table"""
 
 
 def snapshot_lookup_for_period(audit: DataFrame, periods: DataFrame, part_no: int,
