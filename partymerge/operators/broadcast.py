@@ -1,0 +1,20 @@
+"""Broadcasting small tables only after checking that they are small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables up to this many rows are sent to every task.
+DEFAULT_MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    Counting reads only a small dimension table.  Above the limit no hint is
+    given and Spark picks the join strategy from its own size estimates, so
+    a table that has grown is shuffled instead of flooding executor memory.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

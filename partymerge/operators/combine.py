@@ -51,11 +51,17 @@ def union_by_name(frames: Sequence[DataFrame]) -> DataFrame | None:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def left_join_trimmed(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def left_join_trimmed(left: DataFrame, right: DataFrame, keys: Sequence[str],
+                      right_prefix: str = "r_") -> DataFrame:
     """Left outer join on keys compared after trimming spaces.
 
     Every left row is kept; several matches fan out; NULL keys never match.
-    The trimmed keys stay equi-join keys, so Spark can hash or broadcast.
+    The right side's key columns come back renamed with ``right_prefix`` (so
+    both sides' keys survive for :func:`partymerge.operators.coalesce_keys`),
+    which also keeps the join unambiguous when both sides derive from the
+    same source.  Trimmed keys stay equi-join keys, so Spark can hash or
+    broadcast.
     """
-    cond = [F.trim(left[k]) == F.trim(right[k]) for k in keys]
-    return left.join(right, cond, "left")
+    renamed = right.withColumnsRenamed({k: f"{right_prefix}{k}" for k in keys})
+    cond = [F.trim(left[k]) == F.trim(renamed[f"{right_prefix}{k}"]) for k in keys]
+    return left.join(renamed, cond, "left")

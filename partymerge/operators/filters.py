@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partymerge.functions.text import not_blank
+from partymerge.operators.broadcast import broadcast_if_small
 
 
 def filter_contains(df: DataFrame, column: str, text: str) -> DataFrame:
@@ -44,17 +45,17 @@ def filter_period(
     The window is the ``periods`` row (``part_no``, ``start_ym``, ``end_ym``)
     with the given number; when there is none, ``default`` applies.  The
     comparison is on text, so malformed months fall outside and NULL is
-    dropped.  The window side is one row, so it is broadcast and the large
-    side never shuffles.
+    dropped.  The window side is one row per window number (checked before
+    it is broadcast), so the large side never shuffles.
     """
     pc = F.col(period_col) if isinstance(period_col, str) else period_col
     chosen = periods.where(F.col("part_no") == F.lit(part_no)).select("start_ym", "end_ym")
     fallback = (
         periods.sparkSession.range(1)
         .select(F.lit(default[0]).alias("start_ym"), F.lit(default[1]).alias("end_ym"))
-        .join(chosen.limit(1), how="left_anti")
+        .join(chosen, how="left_anti")
     )
     window = chosen.unionByName(fallback).select(
         F.col("start_ym").alias("_p_start"), F.col("end_ym").alias("_p_end"))
     cond = pc.between(F.col("_p_start"), F.col("_p_end"))
-    return df.join(F.broadcast(window), cond, "left_semi")
+    return df.join(broadcast_if_small(window), cond, "left_semi")

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partymerge.operators.dedupe import latest_per_key
-from partymerge.sources.storage import shared_dir
 
 BUCKET = "_bucket"
 
@@ -46,7 +45,6 @@ def merge_newest(
     created on the first merge.  Keys absent from ``incoming`` keep their rows.
     """
     spark = incoming.sparkSession
-    shared_dir(spark)
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
     winners = latest_per_key(incoming, keys, order).withColumn(BUCKET, bucket)
     current = _existing(spark, target_path)
@@ -57,9 +55,9 @@ def merge_newest(
         # At most ``buckets`` rows: a proven bound, so the broadcast is safe.
         old = current.join(F.broadcast(touched), BUCKET, "left_semi").select(*winners.columns)
         merged = latest_per_key(old.unionByName(winners), keys, order)
-    # Materialise before overwriting the buckets this plan reads from.
-    merged = merged.checkpoint(eager=True)
-    # One writer per bucket keeps the table at one file per bucket.
+    # Dynamic overwrite stages the new buckets and swaps them in at job
+    # commit, after every task has finished reading the old ones.  One writer
+    # per bucket keeps the table at one file per bucket.
     (merged.repartition(F.col(BUCKET)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET).parquet(target_path))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from partymerge.functions.dates import first_of_month, yyyymm_of_date
 from partymerge.functions.regions import classify_expr
 from partymerge.functions.text import canonical_instance, digits_value, is_blank, recode_exact_expr
+from partymerge.operators.broadcast import broadcast_if_small
 from partymerge.operators.combine import union_all
 from partymerge.operators.dedupe import latest_per_key, with_position
 from partymerge.operators.projection import typed_null_columns
@@ -394,7 +395,7 @@ def party_latest_in_period(party: DataFrame, periods: DataFrame, part_no: int,
     """Party table over applications approved inside one reporting window."""
     window = _windows(periods).where(F.col("part_no") == F.lit(part_no))
     ym = yyyymm_of_date("approval_date")
-    kept = party.join(F.broadcast(window), ym.between(F.col("start_ym"), F.col("end_ym")), "left_semi")
+    kept = party.join(broadcast_if_small(window), ym.between(F.col("start_ym"), F.col("end_ym")), "left_semi")
     return finish(rank_newest(as_ranked_rows(union_sources([kept], cfg))), cfg, placeholders=False)
 
 
@@ -422,7 +423,7 @@ def party_latest_as_of_periods(party: DataFrame, periods: DataFrame,
     ranked_rows = ranked_rows.withColumn("_ym", yyyymm_of_date("approval_date_orig"))
     per_month = latest_per_key(ranked_rows, [*PARTY_KEY, "_ym"], rank_order())
     windows = _windows(periods).select("part_no", F.col("end_ym").alias("_end"))
-    expanded = per_month.join(F.broadcast(windows), F.col("_ym") <= F.col("_end"))
+    expanded = per_month.join(broadcast_if_small(windows), F.col("_ym") <= F.col("_end"))
     newest = latest_per_key(expanded, ["part_no", *PARTY_KEY], rank_order())
     return newest.select(
         "part_no", "region", recode_exact_expr("instance", cfg.instance_renames).alias("instance"),

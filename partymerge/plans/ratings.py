@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from partymerge.functions.dates import month_end
 from partymerge.functions.text import is_blank, not_blank
+from partymerge.operators.broadcast import broadcast_if_small
 from partymerge.operators.calendar import month_spine
 from partymerge.operators.dedupe import latest_per_key
 from partymerge.operators.sequence import bounded_backfill, lag_columns, next_available
@@ -116,7 +117,9 @@ def rating_month_lookup(ratings: DataFrame, look_ahead: int = DEFAULTS.look_ahea
     """
     readings = valid_readings(ratings).select("customer_id", "yyyy", "mm", "rating_id", "rating")
     calendar = month_spine(readings, "yyyy", by=["customer_id"])
-    in_calendar = readings.join(calendar, ["customer_id", "yyyy", "mm"], "left_semi")
+    # A reading's year is observed by definition, so it lies in the calendar
+    # exactly when its month is a real month: a filter, not a join.
+    in_calendar = readings.where(F.col("mm").isin([f"{m:02d}" for m in range(1, 13)]))
     empty_months = (calendar.join(readings.select("customer_id", "yyyy", "mm").distinct(),
                                   ["customer_id", "yyyy", "mm"], "left_anti")
                     .select("customer_id", "yyyy", "mm", F.lit(None).cast("bigint").alias("rating_id"),
@@ -179,7 +182,7 @@ def rating_period_coverage(ratings: DataFrame, periods: DataFrame) -> DataFrame:
     """
     windows = periods.select("part_no", "start_ym", "end_ym")
     usable = ratings.where(~is_blank("rating")).select("customer_id", "yyyymm")
-    hits = usable.join(F.broadcast(windows), F.col("yyyymm").between(F.col("start_ym"), F.col("end_ym")))
+    hits = usable.join(broadcast_if_small(windows), F.col("yyyymm").between(F.col("start_ym"), F.col("end_ym")))
     counts = hits.groupBy("part_no").agg(F.countDistinct("customer_id").alias("customers"),
                                          F.count(F.lit(1)).alias("readings"))
     return (windows.select("part_no").join(counts, "part_no", "left")

@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partymerge.operators.broadcast import broadcast_if_small
 from partymerge.operators.calendar import add_month_end, month_spine, period_from_suffix
+from partymerge.operators.combine import left_join_trimmed
+from partymerge.operators.projection import coalesce_keys
 from partymerge.operators.filters import filter_contains
 from partymerge.operators.sequence import next_available
 from partymerge.plans.config import DEFAULTS, Consolidation
@@ -34,11 +37,9 @@ def snapshot_names(audit: DataFrame, marker: str = DEFAULTS.snapshot_marker) ->
 def lookup_rows(names: DataFrame, look_ahead: int = DEFAULTS.look_ahead) -> DataFrame:
     """Calendar months with their own name (``own_name``), fill and next snapshot."""
     calendar = month_spine(names, "yyyy")
-    claimed = names.select(F.col("name").alias("own_name"), F.col("yyyy").alias("n_yyyy"),
-                           F.col("mm").alias("n_mm"))
-    joined = calendar.join(claimed, (F.trim(F.col("yyyy")) == F.trim(F.col("n_yyyy")))
-                           & (F.trim(F.col("mm")) == F.trim(F.col("n_mm"))), "left")
-    rows = joined.select("own_name", "yyyy", "mm")
+    claimed = names.select(F.col("name").alias("own_name"), "yyyy", "mm")
+    joined = left_join_trimmed(calendar, claimed, ["yyyy", "mm"], right_prefix="n_")
+    rows = coalesce_keys(joined, {"yyyy": ("yyyy", "n_yyyy"), "mm": ("mm", "n_mm")}).select("own_name", "yyyy", "mm")
     order = [F.col("yyyy").desc(), F.col("mm").desc(), F.col("own_name").asc_nulls_first()]
     rows = next_available(rows, "own_name", order, "next_snapshot", look_ahead)
     rows = add_month_end(rows, "yyyy", "mm")
@@ -152,7 +153,7 @@ def snapshot_lookup_for_period(audit: DataFrame, periods: DataFrame, part_no: in
     lookup = snapshot_month_lookup(audit, cfg)
     window = periods.where(F.col("part_no") == F.lit(part_no)).select("start_ym", "end_ym")
     ym = F.concat(F.col("yyyy"), F.col("mm"))
-    return lookup.join(F.broadcast(window), ym.between(F.col("start_ym"), F.col("end_ym")), "left_semi")
+    return lookup.join(broadcast_if_small(window), ym.between(F.col("start_ym"), F.col("end_ym")), "left_semi")
 
 
 def snapshot_lookup_for_period_job(spark: SparkSession, folder: str, part_no: int = 12) -> DataFrame:
