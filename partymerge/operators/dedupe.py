@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from partymerge.sources.storage import materialize
+
 
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
     """Distinct values of one column (partial aggregation before the shuffle)."""
@@ -52,9 +54,13 @@ def with_position(df: DataFrame, order: Sequence[Column], out: str = "position")
     # monotonically_increasing_id puts the partition index in the upper 31 bits
     # and the row's index within the partition in the lower 33.
     sorted_df = sorted_df.withColumn(local, F.col("__mono").bitwiseAND(F.lit((1 << 33) - 1)))
+    # Counts and rows must see the same partitioning (one sampling of the range
+    # partitioner), so the numbered rows are written once to the shared folder.
+    sorted_df = materialize(sorted_df, "positions")
     counts = sorted_df.groupBy(pid).agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         pid, (F.sum("__n").over(Window.orderBy(pid)) - F.col("__n")).alias(start))
+    # One row per partition: a proven bound for the broadcast.
     return (sorted_df.join(F.broadcast(offsets), pid)
             .withColumn(out, F.col(start) + F.col(local) + F.lit(1))
             .drop(pid, local, start, "__mono"))

@@ -1,8 +1,9 @@
 """Row lags within ordered groups, safe against very large groups.
 
 ``lag`` over ``Window.partitionBy(group)`` moves a whole group into one task,
-so one customer holding a third of the rows would stall the job.  Here the
-rows are instead range-partitioned on (group, order): the range partitioner
+so one customer holding a third of the rows would stall the job.  The size
+of the largest group is checked first; when a group is too large the rows
+are instead range-partitioned on (group, order): the range partitioner
 samples the full sort key, so a large group is cut into many contiguous
 chunks of bounded size.  Lags are computed inside each chunk; the first rows
 of a chunk take their missing neighbours from the last rows of the preceding
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partymerge.functions.text import is_blank
+from partymerge.sources.storage import materialize
 
 _CHUNK = "__chunk"
 _POS = "__pos"
@@ -34,6 +36,17 @@ def _in_chunk_lag(i: int) -> str:
     return f"__in_lag{i}"
 
 
+# Groups up to this many rows are windowed in one task each.
+DEFAULT_MAX_GROUP_ROWS = 5_000_000
+
+
+def largest_group(df: DataFrame, by: Sequence[str]) -> int:
+    """Row count of the largest ``by`` group (partial aggregation on the keys only)."""
+    if not by:
+        return df.count()
+    return df.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+
+
 def lag_columns(
     df: DataFrame,
     column: str,
@@ -41,16 +54,30 @@ def lag_columns(
     offsets: Sequence[int] = (1, 2, 3),
     by: Sequence[str] = (),
     prefix: str | None = None,
+    max_group_rows: int | None = None,
 ) -> DataFrame:
     """Add ``{prefix}{n}`` = value of ``column`` ``n`` rows earlier within ``by``.
 
     NULL where no such row exists.  ``order`` holds sort expressions and should
     be total within a group for a deterministic result.  ``by=()`` treats all
-    rows as one group and still spreads the work over many tasks.
+    rows as one group.  When every group has at most ``max_group_rows`` rows
+    (default :data:`DEFAULT_MAX_GROUP_ROWS`) a plain window does the work (one
+    shuffle); otherwise the rows are cut into range-partitioned chunks so no
+    task holds a whole large group.
     """
     prefix = prefix or f"{column}_lag"
-    k = max(offsets)
     by = list(by)
+    limit = DEFAULT_MAX_GROUP_ROWS if max_group_rows is None else max_group_rows
+    if largest_group(df, by) <= limit:
+        w = Window.partitionBy(*by).orderBy(*order)
+        return df.select("*", *[F.lag(column, n).over(w).alias(f"{prefix}{n}") for n in offsets])
+    return _chunked_lags(df, column, order, offsets, by, prefix)
+
+
+def _chunked_lags(
+    df: DataFrame, column: str, order: Sequence[Column], offsets: Sequence[int], by: list[str], prefix: str
+) -> DataFrame:
+    k = max(offsets)
     base_cols = df.columns
 
     # One struct holds the group key: struct equality treats NULL fields as
@@ -68,6 +95,11 @@ def lag_columns(
         F.count(F.lit(1)).over(w_all).alias(_N),
         *[F.lag(column, i).over(w_in).alias(_in_chunk_lag(i)) for i in range(1, k + 1)],
     )
+    # The chunk ids come from one sampling of the range partitioner.  Both
+    # the rows and the chunk tails must see the same ids, and a lost executor
+    # must not re-derive them from another sample, so the chunked rows are
+    # written once to the shared folder and read back.
+    x = materialize(x, "lag-chunks")
 
     # Last k rows of every (chunk, group), nearest first, as structs so a NULL
     # value is told apart from a missing row.
@@ -86,13 +118,17 @@ def lag_columns(
                 1, k).alias(_CARRY),
     )
 
+    # Only the first k rows of a chunk can reach into earlier chunks, so only
+    # they meet the carry table; all other rows keep their in-chunk lags.
     cond = (F.col(_CHUNK) == F.col("__c_chunk")) & (F.col(_GROUP) == F.col("__c_group"))
-    joined = x.join(carry, cond, "left")
-    lags = {}
+    heads = x.where(F.col(_POS) <= k).join(carry, cond, "left")
+    head_lags = {}
     for n in offsets:
         from_carry = F.get(F.col(_CARRY), F.lit(n) - F.col(_POS)).getField("v")
-        lags[f"{prefix}{n}"] = F.when(F.col(_POS) > n, F.col(_in_chunk_lag(n))).otherwise(from_carry)
-    return joined.select(*base_cols, *[v.alias(name) for name, v in lags.items()])
+        head_lags[f"{prefix}{n}"] = F.when(F.col(_POS) > n, F.col(_in_chunk_lag(n))).otherwise(from_carry)
+    rest = x.where(F.col(_POS) > k).select(
+        *base_cols, *[F.col(_in_chunk_lag(n)).alias(f"{prefix}{n}") for n in offsets])
+    return rest.unionByName(heads.select(*base_cols, *[v.alias(name) for name, v in head_lags.items()]))
 
 
 def next_available(
@@ -102,13 +138,14 @@ def next_available(
     out: str,
     limit: int = 3,
     by: Sequence[str] = (),
+    max_group_rows: int | None = None,
 ) -> DataFrame:
     """Add ``out``: nearest non-blank value among the ``limit`` preceding rows.
 
     The row's own value is never used; NULL when none of them qualifies.
     """
     prefix = f"__na_{column}_"
-    lagged = lag_columns(df, column, order, range(1, limit + 1), by, prefix)
+    lagged = lag_columns(df, column, order, range(1, limit + 1), by, prefix, max_group_rows)
     picks = [F.when(~is_blank(F.col(f"{prefix}{i}")), F.col(f"{prefix}{i}")) for i in range(1, limit + 1)]
     return (lagged.withColumn(out, F.coalesce(*picks))
                   .drop(*[f"{prefix}{i}" for i in range(1, limit + 1)]))
@@ -121,6 +158,7 @@ def bounded_backfill(
     limit: int = 3,
     by: Sequence[str] = (),
     next_col: str | None = None,
+    max_group_rows: int | None = None,
 ) -> DataFrame:
     """Replace a blank value with the nearest non-blank one at most ``limit`` rows earlier.
 
@@ -129,7 +167,7 @@ def bounded_backfill(
     With ``next_col`` the donor column is kept under that name.
     """
     nxt = next_col or f"__next_{column}"
-    filled = next_available(df, column, order, nxt, limit, by)
+    filled = next_available(df, column, order, nxt, limit, by, max_group_rows)
     filled = filled.withColumn(
         column, F.when(is_blank(F.col(column)) & F.col(nxt).isNotNull(), F.col(nxt)).otherwise(F.col(column)))
     return filled if next_col else filled.drop(nxt)

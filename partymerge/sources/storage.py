@@ -30,3 +30,16 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the shared folder for one run's output."""
     return f"{shared_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df, label: str):
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    Cuts the lineage like ``checkpoint()`` but computes the plan only once and
+    stores it columnar.  Use it where later steps must all see exactly the
+    same rows (for example ids drawn from one sampling of a range
+    partitioner), also after an executor is lost.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -1,0 +1,26 @@
+"""The windowed jobs give the same rows when every group takes the chunked path."""
+
+from __future__ import annotations
+
+import pytest
+
+from partymerge.operators import sequence
+from partymerge.plans import party, ratings, snapshots
+from tests.conftest import data_dir, duck_for
+from tests.rows import assert_same_bag
+
+CASES = [
+    (ratings.rating_lags_job, ratings.RATING_LAGS_SQL),
+    (ratings.rating_backfill_job, ratings.RATING_BACKFILL_SQL),
+    (ratings.rating_month_lookup_job, ratings.RATING_MONTH_LOOKUP_SQL),
+    (snapshots.snapshot_month_lookup_job, snapshots.SNAPSHOT_MONTH_LOOKUP_SQL),
+    (party.party_name_changes_job, party.PARTY_NAME_CHANGES_SQL),
+    (party.party_validity_intervals_job, party.PARTY_VALIDITY_INTERVALS_SQL),
+]
+
+
+@pytest.mark.parametrize("job, sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_chunked_path_matches_sql(spark, monkeypatch, job, sql):
+    monkeypatch.setattr(sequence, "DEFAULT_MAX_GROUP_ROWS", 0)
+    folder = data_dir("sf0.01")
+    assert_same_bag(job(spark, folder), duck_for(folder).execute(sql).fetchall())

@@ -46,25 +46,29 @@ def _rows(seed, n=600):
     return rows
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_lags_cross_chunks(spark, seed):
+@pytest.mark.parametrize("seed, max_group_rows", [(1, 0), (2, 0), (3, 0), (4, 10_000)])
+def test_lags_cross_chunks(spark, seed, max_group_rows):
     rows = _rows(seed)
     df = spark.createDataFrame(rows, "id long, grp long, ord long, val string").repartition(7)
     order = [F.col("ord").desc(), F.col("id").asc()]
     got = {r["id"]: [r["val_lag1"], r["val_lag2"], r["val_lag3"]]
-           for r in lag_columns(df, "val", order, (1, 2, 3), by=["grp"]).collect()}
+           for r in lag_columns(df, "val", order, (1, 2, 3), by=["grp"],
+                                         max_group_rows=max_group_rows).collect()}
     exp = _brute(rows, 3)
     assert got == {i: v[0] for i, v in exp.items()}
 
 
-def test_next_available_and_backfill(spark):
+@pytest.mark.parametrize("max_group_rows", [0, 10_000])
+def test_next_available_and_backfill(spark, max_group_rows):
     rows = _rows(9)
     df = spark.createDataFrame(rows, "id long, grp long, ord long, val string")
     order = [F.col("ord").desc(), F.col("id").asc()]
     exp = _brute(rows, 3)
-    nxt = {r["id"]: r["nxt"] for r in next_available(df, "val", order, "nxt", 3, by=["grp"]).collect()}
+    nxt = {r["id"]: r["nxt"] for r in next_available(df, "val", order, "nxt", 3, by=["grp"],
+                                                                max_group_rows=max_group_rows).collect()}
     assert nxt == {i: v[1] for i, v in exp.items()}
-    filled = {r["id"]: r["val"] for r in bounded_backfill(df, "val", order, 3, by=["grp"]).collect()}
+    filled = {r["id"]: r["val"] for r in bounded_backfill(df, "val", order, 3, by=["grp"],
+                                                                   max_group_rows=max_group_rows).collect()}
     assert filled == {i: v[2] for i, v in exp.items()}
 
 
@@ -72,5 +76,6 @@ def test_lags_without_groups(spark):
     rows = [(i, 0, i % 17, str(i)) for i in range(300)]
     df = spark.createDataFrame(rows, "id long, grp long, ord long, val string")
     got = {r["id"]: r["val_lag2"] for r in
-           lag_columns(df, "val", [F.col("ord").desc(), F.col("id").asc()], (2,)).collect()}
+           lag_columns(df, "val", [F.col("ord").desc(), F.col("id").asc()], (2,),
+                       max_group_rows=0).collect()}
     assert got == {i: v[0][1] for i, v in _brute(rows, 3).items()}
