@@ -1,7 +1,7 @@
 """Graph operators on id pairs: connected components and top-most ancestors.
 
 Both iterate plain joins and aggregations until a fixed point.  Every round
-is checkpointed to the shared checkpoint folder, which cuts the lineage (so
+is written to the shared folder and read back, which cuts the lineage (so
 plans stay small) and lets a lost executor cost one round, not the job.  A
 hub vertex with a large share of the edges only meets joins whose other
 side has one row per key, which adaptive execution splits when skewed.
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partymerge.sources.storage import shared_dir
+from partymerge.sources.storage import materialize
 
 
 class NoFixedPoint(RuntimeError):
@@ -53,13 +53,12 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int
     small-star rounds (Kiveris et al., "Connected Components in MapReduce and
     Beyond", 2014), which settle in a logarithmic number of rounds.
     """
-    shared_dir(edges.sparkSession)
     current = (edges.where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
-               .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-               .checkpoint(eager=True))
+               .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    current = materialize(current, "components")
     before = _fingerprint(current, "a", "b")
     for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        current = materialize(_small_star(_large_star(current)), "components")
         after = _fingerprint(current, "a", "b")
         if after == before:
             break
@@ -79,20 +78,19 @@ def top_ancestors(parent_edges: DataFrame, vertices: DataFrame, max_rounds: int
     top-most and its own ancestor.  Vertices that reach no top-most vertex
     (only cycles above them) get NULL.  Returns ``id``, ``top_id``, ``is_top``.
     """
-    spark = parent_edges.sparkSession
-    shared_dir(spark)
     up = (parent_edges.where(F.col("child").isNotNull() & F.col("parent").isNotNull()
                              & (F.col("child") != F.col("parent")))
-          .select("child", "parent").distinct().checkpoint(eager=True))
+          .select("child", "parent").distinct())
+    up = materialize(up, "ancestors")
     ids = vertices.select("id").where(F.col("id").isNotNull()).distinct()
     has_parent = up.select(F.col("child").alias("id")).distinct()
     tops = ids.join(has_parent, "id", "left_anti").select("id", F.col("id").alias("top_id"))
-    labels = tops.checkpoint(eager=True)
+    labels = materialize(tops, "ancestors")
     before = _fingerprint(labels, "id", "top_id")
     for _ in range(max_rounds):
         reached = (up.join(labels.select(F.col("id").alias("parent"), "top_id"), "parent")
                    .groupBy(F.col("child").alias("id")).agg(F.min("top_id").alias("top_id")))
-        labels = tops.unionByName(reached).checkpoint(eager=True)
+        labels = materialize(tops.unionByName(reached), "ancestors")
         after = _fingerprint(labels, "id", "top_id")
         if after == before:
             break

@@ -51,7 +51,7 @@ def merge_newest(
     if current is None:
         merged = winners
     else:
-        touched = winners.select(BUCKET).distinct()
+        touched = incoming.select(bucket.alias(BUCKET)).distinct()
         # At most ``buckets`` rows: a proven bound, so the broadcast is safe.
         old = current.join(F.broadcast(touched), BUCKET, "left_semi").select(*winners.columns)
         merged = latest_per_key(old.unionByName(winners), keys, order)
