@@ -1,4 +1,7 @@
-"""Groups and ultimate parents against brute force; estimates within their error."""
+"""Groups and ultimate parents against brute force; estimates within their error.
+
+The small link graphs are made up for the test.
+"""
 
 from __future__ import annotations
 

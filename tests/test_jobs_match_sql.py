@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what that SQL returns.
+"""Every job that states its result as DuckDB SQL returns exactly what that SQL returns.
 
 Runs on the small data set and on the odd tables (NULLs, repeated rows and
 repeated keys).

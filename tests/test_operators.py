@@ -1,4 +1,7 @@
-"""The small operators, each on a few rows the test builds (odd values included)."""
+"""The small operators, each on a few rows the test builds (odd values included).
+
+All rows are made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Hand-written cases for the rules that differ from what names suggest."""
+"""Hand-written cases for the rules that differ from what names suggest.
+
+All codes, names and ids here are made up for the test.
+"""
 
 from __future__ import annotations
 

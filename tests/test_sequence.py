@@ -1,4 +1,6 @@
-"""Row lags, next-available and backfill against a brute-force reference.
+"""Row lags, next-available and backfill against a brute-force computation.
+
+All rows are made up for the test.
 
 The rows are spread over many range partitions, with one group much larger
 than the others, so lags must cross chunk boundaries correctly.
