@@ -23,7 +23,9 @@ from partymerge.operators.dedupe import latest_per_key, with_position
 from partymerge.operators.projection import typed_null_columns
 from partymerge.operators.sequence import lag_columns
 from partymerge.plans.config import DEFAULTS, Consolidation
-from partymerge.plans.tables import PARTY_APPLICATION, REPORTING_WINDOW, table
+from partymerge.plans.graph import LINK_GROUPS_SQL, link_groups
+from partymerge.plans.links import customer_link_counts
+from partymerge.plans.tables import CUSTOMER_LINK, PARTY_APPLICATION, REPORTING_WINDOW, table
 
 # Columns every regional source provides, in order.
 PARTY_SOURCE_COLUMNS = ("instance", "site_name", "global_id", "relationship_id", "customer_id",
@@ -471,8 +473,6 @@ def party_link_enriched(latest: DataFrame, link_counts: DataFrame) -> DataFrame:
 
 
 def party_link_enriched_job(spark: SparkSession, folder: str) -> DataFrame:
-    from partymerge.plans.links import customer_link_counts
-    from partymerge.plans.tables import CUSTOMER_LINK
     return party_link_enriched(party_latest_job(spark, folder),
                                customer_link_counts(table(spark, folder, CUSTOMER_LINK)))
 
@@ -486,3 +486,72 @@ SELECT p.instance, p.customer_id, p.serial_number_orig,
 FROM ({PARTY_LATEST_SQL}) p
 LEFT JOIN c ON c.customer_id = CASE WHEN regexp_full_match(trim(p.customer_id, ' '), '[0-9]+')
                                     THEN TRY_CAST(trim(p.customer_id, ' ') AS HUGEINT) END"""
+
+
+# ------------------------------------------------------------- id spellings
+
+def party_id_variants(party: DataFrame, cfg: Consolidation = DEFAULTS) -> DataFrame:
+    """Customer ids that applications spell in several ways within one instance.
+
+    Per canonical instance and numeric id value (spaces trimmed, leading
+    zeros ignored), the distinct raw spellings when there are two or more:
+    the keys that consolidation keeps apart but identifier matching must
+    join.  Only distinct (instance, value, text) triples are shuffled.
+    """
+    spelled = (party.select(canonical_instance("instance", cfg.instance_renames).alias("instance"),
+                            digits_value("customer_id", strip_decimal_zero=False).alias("value"),
+                            F.col("customer_id").alias("text"))
+               .where(F.col("value").isNotNull())
+               .distinct())
+    return (spelled.groupBy("instance", "value")
+            .agg(F.count(F.lit(1)).alias("variant_count"), F.array_sort(F.collect_list("text")).alias("variants"))
+            .where(F.col("variant_count") >= 2)
+            .select("instance", F.col("value").alias("customer_id"), "variant_count", "variants"))
+
+
+def party_id_variants_job(spark: SparkSession, folder: str) -> DataFrame:
+    return party_id_variants(table(spark, folder, PARTY_APPLICATION))
+
+
+PARTY_ID_VARIANTS_SQL = """
+SELECT instance, value AS customer_id, count(*) AS variant_count, list_sort(list(text)) AS variants
+FROM (SELECT DISTINCT
+        CASE WHEN trim(instance, ' ') = 'CORE_KLX' THEN 'CORE_KL' ELSE trim(instance, ' ') END AS instance,
+        CASE WHEN regexp_full_match(trim(customer_id, ' '), '[0-9]+')
+             THEN TRY_CAST(trim(customer_id, ' ') AS BIGINT) END AS value,
+        customer_id AS text
+      FROM party_application) t
+WHERE value IS NOT NULL GROUP BY instance, value HAVING count(*) >= 2"""
+
+
+# ------------------------------------------------------------- link groups
+
+def party_link_groups(latest: DataFrame, groups: DataFrame) -> DataFrame:
+    """Party records with the link group of their customer id and the group's size.
+
+    ``groups`` holds ``member_id`` and ``group_id`` (see
+    :func:`partymerge.plans.graph.link_groups`).  A record joins the group of
+    the link customer with the same numeric id; records without one get a
+    NULL group and size 0.
+    """
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    members = groups.join(sizes, "group_id").select(F.col("member_id").alias("_member"), "group_id", "group_size")
+    keyed = latest.select("instance", "customer_id", "serial_number_orig",
+                          digits_value("customer_id", strip_decimal_zero=False).alias("_num"))
+    return (keyed.join(members, F.col("_num") == F.col("_member"), "left")
+            .select("instance", "customer_id", "serial_number_orig", "group_id",
+                    F.coalesce("group_size", F.lit(0)).cast("bigint").alias("group_size")))
+
+
+def party_link_groups_job(spark: SparkSession, folder: str) -> DataFrame:
+    return party_link_groups(party_latest_job(spark, folder), link_groups(table(spark, folder, CUSTOMER_LINK)))
+
+
+
+PARTY_LINK_GROUPS_SQL = f"""
+WITH s AS (SELECT g.member_id, g.group_id, count(*) OVER (PARTITION BY g.group_id) AS group_size
+           FROM ({LINK_GROUPS_SQL}) g)
+SELECT p.instance, p.customer_id, p.serial_number_orig, s.group_id, coalesce(s.group_size, 0) AS group_size
+FROM ({PARTY_LATEST_SQL}) p
+LEFT JOIN s ON s.member_id = CASE WHEN regexp_full_match(trim(p.customer_id, ' '), '[0-9]+')
+                                  THEN TRY_CAST(trim(p.customer_id, ' ') AS HUGEINT) END"""

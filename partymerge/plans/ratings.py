@@ -203,3 +203,33 @@ LEFT JOIN (SELECT customer_id, yyyymm FROM monthly_rating
 GROUP BY w.part_no"""
 
 
+
+
+def rating_migrations(ratings: DataFrame) -> DataFrame:
+    """Changes between consecutive usable ratings of each customer (rating migrations).
+
+    Usable readings (six-digit month, non-blank rating) are ordered by month,
+    then rating id; a row is kept when its rating differs from the previous
+    usable reading's (exact text), with both values.
+    """
+    usable = valid_readings(ratings).where(not_blank("rating")).select(
+        "customer_id", "yyyymm", "rating_id", F.struct(F.col("rating").alias("r")).alias("_reading"))
+    lagged = lag_columns(usable, "_reading", [F.col("yyyymm").asc(), F.col("rating_id").asc()], (1,),
+                         by=["customer_id"], prefix="_prev")
+    prev = F.col("_prev1").getField("r")
+    return (lagged.where(F.col("_prev1").isNotNull() & (prev != F.col("_reading").getField("r")))
+            .select("customer_id", "yyyymm", "rating_id", prev.alias("previous_rating"),
+                    F.col("_reading").getField("r").alias("rating")))
+
+
+def rating_migrations_job(spark: SparkSession, folder: str) -> DataFrame:
+    return rating_migrations(table(spark, folder, MONTHLY_RATING))
+
+
+RATING_MIGRATIONS_SQL = """
+SELECT customer_id, yyyymm, rating_id, previous_rating, rating FROM (
+  SELECT customer_id, yyyymm, rating_id, rating,
+         lag(rating) OVER (PARTITION BY customer_id ORDER BY yyyymm, rating_id) AS previous_rating
+  FROM monthly_rating
+  WHERE regexp_full_match(yyyymm, '[0-9]{6}') AND rating IS NOT NULL AND length(trim(rating, ' ')) > 0) t
+WHERE previous_rating IS NOT NULL AND previous_rating <> rating"""

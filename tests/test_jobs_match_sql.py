@@ -60,6 +60,9 @@ CASES = [
     (quality.party_quarantine_job, quality.PARTY_QUARANTINE_SQL),
     (graph.link_groups_job, graph.LINK_GROUPS_SQL),
     (graph.link_group_sizes_job, graph.LINK_GROUP_SIZES_SQL),
+    (party.party_id_variants_job, party.PARTY_ID_VARIANTS_SQL),
+    (party.party_link_groups_job, party.PARTY_LINK_GROUPS_SQL),
+    (ratings.rating_migrations_job, ratings.RATING_MIGRATIONS_SQL),
 ]
 
 
