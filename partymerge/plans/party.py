@@ -466,10 +466,17 @@ def party_link_enriched(latest: DataFrame, link_counts: DataFrame) -> DataFrame:
                                 "distinct_underlying")
     keyed = latest.select("instance", "customer_id", "serial_number_orig",
                           digits_value("customer_id", strip_decimal_zero=False).alias("_num"))
-    joined = keyed.join(counts, F.col("_num") == F.col("_link_customer"), "left")
-    return joined.select("instance", "customer_id", "serial_number_orig",
-                         F.coalesce("link_rows", F.lit(0)).cast("bigint").alias("link_rows"),
-                         F.coalesce("distinct_underlying", F.lit(0)).cast("bigint").alias("distinct_underlying"))
+    # Ids without a numeric value can never match; they bypass the join so
+    # that their NULL keys do not all hash into one task.
+    joined = keyed.where(F.col("_num").isNotNull()).join(counts, F.col("_num") == F.col("_link_customer"), "left")
+    unmatched = keyed.where(F.col("_num").isNull()).select(
+        "instance", "customer_id", "serial_number_orig",
+        F.lit(None).cast("bigint").alias("link_rows"), F.lit(None).cast("bigint").alias("distinct_underlying"))
+    both = joined.select("instance", "customer_id", "serial_number_orig", "link_rows",
+                         "distinct_underlying").unionByName(unmatched)
+    return both.select("instance", "customer_id", "serial_number_orig",
+                       F.coalesce("link_rows", F.lit(0)).cast("bigint").alias("link_rows"),
+                       F.coalesce("distinct_underlying", F.lit(0)).cast("bigint").alias("distinct_underlying"))
 
 
 def party_link_enriched_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -538,7 +545,15 @@ def party_link_groups(latest: DataFrame, groups: DataFrame) -> DataFrame:
     members = groups.join(sizes, "group_id").select(F.col("member_id").alias("_member"), "group_id", "group_size")
     keyed = latest.select("instance", "customer_id", "serial_number_orig",
                           digits_value("customer_id", strip_decimal_zero=False).alias("_num"))
-    return (keyed.join(members, F.col("_num") == F.col("_member"), "left")
+    # Ids without a numeric value bypass the join (their NULL keys would all
+    # hash into one task).
+    matched = (keyed.where(F.col("_num").isNotNull())
+               .join(members, F.col("_num") == F.col("_member"), "left")
+               .select("instance", "customer_id", "serial_number_orig", "group_id", "group_size"))
+    unmatched = keyed.where(F.col("_num").isNull()).select(
+        "instance", "customer_id", "serial_number_orig",
+        F.lit(None).cast("bigint").alias("group_id"), F.lit(None).cast("bigint").alias("group_size"))
+    return (matched.unionByName(unmatched)
             .select("instance", "customer_id", "serial_number_orig", "group_id",
                     F.coalesce("group_size", F.lit(0)).cast("bigint").alias("group_size")))
 
