@@ -76,8 +76,14 @@ def test_approx_distinct_within_five_percent(spark):
         assert _within(est[r["instance"]]["approx_customers"], r["c"])
         assert _within(est[r["instance"]]["approx_underlying"], r["u"])
     pa = table(spark, folder, PARTY_APPLICATION)
-    for r in party.approx_distinct_global_ids_by_region(pa).collect():
-        assert r["approx_parties"] >= 0
+    est = {r["region"]: r["approx_parties"] for r in party.approx_distinct_global_ids_by_region(pa).collect()}
+    from partymerge.functions.regions import classify_expr
+    from partymerge.plans.config import DEFAULT_REGION_RULES
+    exact = (pa.select(classify_expr("site_name", DEFAULT_REGION_RULES, "instance").alias("region"), "global_id")
+             .groupBy("region").agg(F.countDistinct("global_id").alias("n")).collect())
+    assert len(exact) == len(est)
+    for r in exact:
+        assert _within(est[r["region"]], r["n"])
 
 
 def test_fanout_quantiles_within_rank_error(spark):

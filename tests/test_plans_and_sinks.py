@@ -29,8 +29,15 @@ def test_newest_record_is_cut_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_link_table_needs_no_shuffle(spark):
+def test_link_table_and_sites_need_no_shuffle(spark):
     assert "Exchange" not in _plan(links.linked_customers_job(spark, SMALL))
+    assert "Exchange" not in _plan(sites.active_sites_job(spark, SMALL))
+
+
+def test_missing_folder_table_is_skipped(spark):
+    out, skipped = links.linked_customers(spark, ["customer_link", "no_such_table"], links.folder_reader(SMALL))
+    assert [(s.source, s.reason) for s in skipped] == [("no_such_table", "missing")]
+    assert out.count() == spark.read.parquet(f"{SMALL}/customer_link.parquet").count()
 
 
 def test_site_filter_reaches_the_scan(spark):
