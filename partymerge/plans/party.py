@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partymerge.functions.dates import first_of_month, yyyymm_of_date
 from partymerge.functions.regions import classify_expr
-from partymerge.functions.text import canonical_instance, digits_value, is_blank, recode_exact_expr
+from partymerge.functions.text import canonical_instance, digits_value, recode_exact_expr
 from partymerge.operators.broadcast import broadcast_if_small
 from partymerge.operators.combine import union_all
 from partymerge.operators.dedupe import latest_per_key, with_position

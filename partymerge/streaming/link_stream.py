@@ -9,16 +9,18 @@ from pyspark.sql.types import StructType
 from partymerge.plans.links import link_select, linked_customers_from
 from partymerge.plans.tables import CUSTOMER_LINK, CUSTOMER_LINK_LEGACY
 from partymerge.sources.storage import fresh_dir
+from partymerge.streaming.files import stream_reader as _reader
 
 
 def start_linked_customers_stream(spark: SparkSession, sources: list[tuple[str, str, StructType]], output_path: str,
-                                  checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
+                                  checkpoint_path: str, available_now: bool = True,
+                                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stream every ``(folder, file glob, schema)`` source into the link table at ``output_path``.
 
     Ids become text per source before the streams are combined; the file
     sink records each committed batch, so no row is written twice.
     """
-    streams = [spark.readStream.schema(schema).option("pathGlobFilter", glob).parquet(folder).select(*link_select())
+    streams = [_reader(spark, schema, glob, max_files_per_trigger).parquet(folder).select(*link_select())
                for folder, glob, schema in sources]
     links = linked_customers_from(streams)
     writer = (links.writeStream.format("parquet").outputMode("append")

@@ -9,17 +9,19 @@ from pyspark.sql.types import StructType
 from partymerge.plans.tables import PARTY_APPLICATION
 from partymerge.plans.upserts import merge_party_batch, read_party_table
 from partymerge.sources.storage import fresh_dir
+from partymerge.streaming.files import stream_reader as _reader
 
 
 def start_party_latest_stream(spark: SparkSession, source_dir: str, file_glob: str, schema: StructType, target_path: str,
-                              checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
+                              checkpoint_path: str, available_now: bool = True,
+                              max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stream applications from the files of ``source_dir`` matching ``file_glob`` into the party table at ``target_path``.
 
     Every micro-batch is merged in place: a late application replaces the
     stored record of its customer only when it ranks higher.  The merge is
     idempotent, so a batch replayed after a restart leaves the table as is.
     """
-    stream = spark.readStream.schema(schema).option("pathGlobFilter", file_glob).parquet(source_dir)
+    stream = _reader(spark, schema, file_glob, max_files_per_trigger).parquet(source_dir)
     writer = (stream.writeStream
               .foreachBatch(lambda batch, _batch_id: merge_party_batch(target_path, batch))
               .option("checkpointLocation", checkpoint_path))

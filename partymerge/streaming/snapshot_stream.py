@@ -12,6 +12,7 @@ from partymerge.plans.config import DEFAULTS, Consolidation
 from partymerge.plans.snapshots import LOOKUP_COLUMNS, lookup_rows, snapshot_names
 from partymerge.plans.tables import AUDIT_LOG
 from partymerge.sources.storage import fresh_dir
+from partymerge.streaming.files import stream_reader as _reader
 
 
 def _refresh(batch: DataFrame, names_path: str, lookup_path: str, cfg: Consolidation) -> None:
@@ -24,14 +25,15 @@ def _refresh(batch: DataFrame, names_path: str, lookup_path: str, cfg: Consolida
 
 def start_snapshot_lookup_stream(spark: SparkSession, source_dir: str, file_glob: str, schema: StructType, names_path: str,
                                  lookup_path: str, checkpoint_path: str, cfg: Consolidation = DEFAULTS,
-                                 available_now: bool = True) -> StreamingQuery:
+                                 available_now: bool = True,
+                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stream audit rows; keep the distinct snapshot names and rebuild the lookup per batch.
 
     The state is the set of snapshot names (one row per snapshot table, tiny
     next to the audit log).  A late row for a new snapshot changes earlier
     months' fills, so the lookup is recomputed from all names each batch.
     """
-    stream = spark.readStream.schema(schema).option("pathGlobFilter", file_glob).parquet(source_dir)
+    stream = _reader(spark, schema, file_glob, max_files_per_trigger).parquet(source_dir)
     writer = (stream.writeStream
               .foreachBatch(lambda batch, _id: _refresh(batch, names_path, lookup_path, cfg))
               .option("checkpointLocation", checkpoint_path))

@@ -57,7 +57,8 @@ def test_party_stream_survives_restart(spark, tmp_path):
     target, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
     start_party_latest_stream(spark, src, "*.parquet", full.schema, target, ckpt).awaitTermination()
     pq.write_table(late, f"{src}/part2.parquet")
-    start_party_latest_stream(spark, src, "*.parquet", full.schema, target, ckpt).awaitTermination()
+    start_party_latest_stream(spark, src, "*.parquet", full.schema, target, ckpt,
+                              max_files_per_trigger=1).awaitTermination()
     start_party_latest_stream(spark, src, "*.parquet", full.schema, target, ckpt).awaitTermination()
     assert_same_bag(upserts.read_party_table(spark, target), party.party_latest([full]).collect())
 

@@ -134,3 +134,10 @@ def test_linked_customers_skips_unreadable_sources(spark):
         ("CORE_KL", "0042", "7.0", " 1", None, D(2020, 1, 2), "7:5")]
     none, skipped = links.linked_customers(spark, ["lnk_absent"])
     assert none is None and len(skipped) == 1
+
+
+def test_other_read_errors_are_raised(spark):
+    from pyspark.errors import AnalysisException
+    with pytest.raises(AnalysisException) as err:
+        links.linked_customers(spark, ["lnk good", "not a valid name!"])
+    assert "PARSE" in (err.value.getCondition() or "")
