@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 
 from partymerge.functions.dates import first_of_month, yyyymm_of_date
 from partymerge.functions.regions import classify_expr
-from partymerge.functions.text import canonical_instance, digits_value, recode_exact_expr
+from partymerge.functions.text import (
+    canonical_instance,
+    digits_value,
+    normalized_name,
+    not_blank,
+    recode_exact_expr,
+)
 from partymerge.operators.broadcast import broadcast_if_small
 from partymerge.operators.combine import union_all
 from partymerge.operators.dedupe import latest_per_key, with_position
@@ -570,3 +576,48 @@ SELECT p.instance, p.customer_id, p.serial_number_orig, s.group_id, coalesce(s.g
 FROM ({PARTY_LATEST_SQL}) p
 LEFT JOIN s ON s.member_id = CASE WHEN regexp_full_match(trim(p.customer_id, ' '), '[0-9]+')
                                   THEN TRY_CAST(trim(p.customer_id, ' ') AS HUGEINT) END"""
+
+
+# ------------------------------------------------------------- name groups
+
+def party_name_groups(party: DataFrame, cfg: Consolidation = DEFAULTS) -> DataFrame:
+    """Records whose normalised name is shared by two or more instances.
+
+    Entries are distinct (canonical instance, trimmed customer id, normalised
+    name) from rows whose instance, id and name are not blank; the name is
+    lower-cased with spaces collapsed (case and extra spaces never matter,
+    accents do).  Each entry of a name shared across instances is returned
+    once with its group's entry and instance counts — the input identifier
+    matching needs, in output linear in the entries rather than one row per
+    pair.  The group counts are partial aggregations joined back on the
+    name, a many-to-one join that adaptive execution splits when one name is
+    very common.
+    """
+    usable = party.where(not_blank("instance") & not_blank("customer_id") & not_blank("customer_name"))
+    entries = usable.select(
+        normalized_name("customer_name").alias("name_norm"),
+        canonical_instance("instance", cfg.instance_renames).alias("instance"),
+        F.trim(F.col("customer_id")).alias("customer_id")).distinct()
+    stats = (entries.groupBy("name_norm")
+             .agg(F.count(F.lit(1)).alias("entry_count"), F.countDistinct("instance").alias("instance_count"))
+             .where(F.col("instance_count") >= 2))
+    return entries.join(stats, "name_norm").select(
+        "name_norm", "instance", "customer_id", "entry_count", "instance_count")
+
+
+def party_name_groups_job(spark: SparkSession, folder: str) -> DataFrame:
+    return party_name_groups(table(spark, folder, PARTY_APPLICATION))
+
+
+PARTY_NAME_GROUPS_SQL = """
+WITH e AS (
+  SELECT DISTINCT regexp_replace(trim(lower(customer_name), ' '), ' +', ' ', 'g') AS name_norm,
+         CASE WHEN trim(instance, ' ') = 'CORE_KLX' THEN 'CORE_KL' ELSE trim(instance, ' ') END AS instance,
+         trim(customer_id, ' ') AS customer_id
+  FROM party_application
+  WHERE length(trim(coalesce(instance, ''), ' ')) > 0 AND length(trim(coalesce(customer_id, ''), ' ')) > 0
+    AND length(trim(coalesce(customer_name, ''), ' ')) > 0),
+s AS (SELECT name_norm, count(*) AS entry_count, count(DISTINCT instance) AS instance_count
+      FROM e GROUP BY name_norm HAVING count(DISTINCT instance) >= 2)
+SELECT e.name_norm, e.instance, e.customer_id, s.entry_count, s.instance_count
+FROM e JOIN s ON s.name_norm = e.name_norm"""

@@ -63,6 +63,7 @@ CASES = [
     (party.party_id_variants_job, party.PARTY_ID_VARIANTS_SQL),
     (party.party_link_groups_job, party.PARTY_LINK_GROUPS_SQL),
     (ratings.rating_migrations_job, ratings.RATING_MIGRATIONS_SQL),
+    (party.party_name_groups_job, party.PARTY_NAME_GROUPS_SQL),
 ]
 
 
