@@ -26,6 +26,7 @@ from partymerge.functions.text import (
 from partymerge.operators.broadcast import broadcast_if_small
 from partymerge.operators.combine import union_all
 from partymerge.operators.dedupe import latest_per_key, with_position
+from partymerge.operators.filters import filter_date_in_months, window_bounds
 from partymerge.operators.projection import typed_null_columns
 from partymerge.operators.sequence import lag_columns
 from partymerge.plans.config import DEFAULTS, Consolidation
@@ -401,9 +402,8 @@ def _windows(periods: DataFrame) -> DataFrame:
 def party_latest_in_period(party: DataFrame, periods: DataFrame, part_no: int,
                            cfg: Consolidation = DEFAULTS) -> DataFrame:
     """Party table over applications approved inside one reporting window."""
-    window = _windows(periods).where(F.col("part_no") == F.lit(part_no))
-    ym = yyyymm_of_date("approval_date")
-    kept = party.join(broadcast_if_small(window), ym.between(F.col("start_ym"), F.col("end_ym")), "left_semi")
+    start, end = window_bounds(periods, part_no)
+    kept = filter_date_in_months(party, "approval_date", start, end)
     return finish(rank_newest(as_ranked_rows(union_sources([kept], cfg))), cfg, placeholders=False)
 
 

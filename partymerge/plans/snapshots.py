@@ -12,11 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partymerge.operators.broadcast import broadcast_if_small
 from partymerge.operators.calendar import add_month_end, month_spine, period_from_suffix
 from partymerge.operators.combine import left_join_trimmed
 from partymerge.operators.projection import coalesce_keys
-from partymerge.operators.filters import filter_contains
+from partymerge.operators.filters import filter_contains, window_bounds
 from partymerge.operators.sequence import next_available
 from partymerge.plans.config import DEFAULTS, Consolidation
 from partymerge.plans.tables import AUDIT_LOG, REPORTING_WINDOW, table
@@ -151,9 +150,8 @@ def snapshot_lookup_for_period(audit: DataFrame, periods: DataFrame, part_no: in
                                cfg: Consolidation = DEFAULTS) -> DataFrame:
     """The full lookup, restricted afterwards to the months of one reporting window."""
     lookup = snapshot_month_lookup(audit, cfg)
-    window = periods.where(F.col("part_no") == F.lit(part_no)).select("start_ym", "end_ym")
-    ym = F.concat(F.col("yyyy"), F.col("mm"))
-    return lookup.join(broadcast_if_small(window), ym.between(F.col("start_ym"), F.col("end_ym")), "left_semi")
+    start, end = window_bounds(periods, part_no)
+    return lookup.where(F.concat(F.col("yyyy"), F.col("mm")).between(F.lit(start), F.lit(end)))
 
 
 def snapshot_lookup_for_period_job(spark: SparkSession, folder: str, part_no: int = 12) -> DataFrame:

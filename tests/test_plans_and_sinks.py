@@ -62,3 +62,11 @@ def test_quarantine_split_adds_up(spark, tmp_path):
     bad = spark.read.parquet(str(tmp_path / "bad"))
     assert clean.count() + bad.count() == apps.count()
     assert clean.columns == apps.columns
+
+
+def test_single_window_filters_reach_the_scan(spark):
+    from partymerge.plans import periods
+    plan = _plan(periods.period_filter_job(spark, SMALL))
+    assert "PushedFilters: [IsNotNull(yyyymm), GreaterThanOrEqual(yyyymm," in plan
+    plan = _plan(party.party_latest_in_period_job(spark, SMALL))
+    assert "GreaterThanOrEqual(approval_date," in plan and "LessThan(approval_date," in plan
