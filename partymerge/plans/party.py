@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partymerge.functions.dates import first_of_month, yyyymm_of_date
@@ -50,10 +50,12 @@ PLACEHOLDERS = {"effective_from": "date", "effective_to": "date",
 
 # Newest first: approval date, then serial number, then every other column,
 # all descending with NULLs last, so the winner is deterministic.
+_RANK_FIELDS = ("approval_date_orig", "serial_number_orig", "region", "instance", "site_name",
+                "global_id", "relationship_id", "customer_id", "customer_name")
+
+
 def rank_order() -> list[Column]:
-    return [F.col(c).desc_nulls_last()
-            for c in ("approval_date_orig", "serial_number_orig", "region", "instance", "site_name",
-                      "global_id", "relationship_id", "customer_id", "customer_name")]
+    return [F.col(c).desc_nulls_last() for c in _RANK_FIELDS]
 
 
 def region_select(cfg: Consolidation = DEFAULTS) -> list[Column | str]:
@@ -421,19 +423,26 @@ def party_latest_as_of_periods(party: DataFrame, periods: DataFrame,
                                cfg: Consolidation = DEFAULTS) -> DataFrame:
     """Party table as known at the end of every reporting window.
 
-    Rows are first reduced to the newest per (key, approval month), a
-    partial aggregation; each reduced row then joins the windows whose end
-    month it precedes (a broadcast of the small window table), and the
-    newest per (window, key) is taken.  The expansion is bounded by the
-    number of windows times the reduced rows, never by raw rows.
+    Rows are first reduced to the newest per (key, approval month), with the
+    pre-shuffle top-1 limit.  A running maximum over each key's months (a
+    window bounded by the calendar, so a busy customer cannot skew it) gives
+    the winner as known after each month; every month then joins exactly the
+    windows that end before the key's next active month.  The work is
+    proportional to the output, never to windows times rows.
     """
     ranked_rows = as_ranked_rows(union_sources([party.where(F.col("approval_date").isNotNull())], cfg))
     ranked_rows = ranked_rows.withColumn("_ym", yyyymm_of_date("approval_date_orig"))
     per_month = latest_per_key(ranked_rows, [*PARTY_KEY, "_ym"], rank_order())
+    by_month = Window.partitionBy(*PARTY_KEY).orderBy("_ym")
+    # Descending with NULLs last on every field is what ``max`` of a struct
+    # gives, since NULL fields compare lowest.
+    best = F.max(F.struct(*_RANK_FIELDS)).over(by_month.rowsBetween(Window.unboundedPreceding, 0))
+    running = per_month.select("_ym", F.lead("_ym").over(by_month).alias("_next"), best.alias("_best"))
     windows = _windows(periods).select("part_no", F.col("end_ym").alias("_end"))
-    expanded = per_month.join(broadcast_if_small(windows), F.col("_ym") <= F.col("_end"))
-    newest = latest_per_key(expanded, ["part_no", *PARTY_KEY], rank_order())
-    return newest.select(
+    covers = (F.col("_end") >= F.col("_ym")) & (F.col("_next").isNull() | (F.col("_end") < F.col("_next")))
+    expanded = running.join(broadcast_if_small(windows), covers)
+    winner = [F.col("_best").getField(c).alias(c) for c in RANKED_COLUMNS]
+    return expanded.select("part_no", *winner).select(
         "part_no", "region", recode_exact_expr("instance", cfg.instance_renames).alias("instance"),
         *RANKED_COLUMNS[2:])
 
