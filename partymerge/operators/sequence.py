@@ -81,8 +81,7 @@ def _chunked_lags(
     base_cols = df.columns
 
     # One struct holds the group key: struct equality treats NULL fields as
-    # equal, and keying the window, the tail table and the join on the same
-    # column lets the join reuse the window's partitioning.
+    # equal, so a NULL group key joins its carry like any other value.
     gk = F.struct(*[F.col(b) for b in by]) if by else F.lit(0)
     ranged = (df.repartitionByRange(*[F.col(b) for b in by], *order)
                 .withColumn(_CHUNK, F.spark_partition_id())
