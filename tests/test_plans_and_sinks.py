@@ -70,3 +70,21 @@ def test_single_window_filters_reach_the_scan(spark):
     assert "PushedFilters: [IsNotNull(yyyymm), GreaterThanOrEqual(yyyymm," in plan
     plan = _plan(party.party_latest_in_period_job(spark, SMALL))
     assert "GreaterThanOrEqual(approval_date," in plan and "LessThan(approval_date," in plan
+
+
+def test_manifest_of_catalog_tables(spark, tmp_path):
+    import datetime as dt
+    spark.sql("CREATE DATABASE IF NOT EXISTS lnk_site_a")
+    cols = ("instance string, underlying_customer_id long, relationship_id long, customer_id long, "
+            "manager_id int, update_date date, update_time string")
+    # Made-up link rows for the test.
+    spark.createDataFrame([("CORE_KLX", 2, 3, 1, 9, dt.date(2021, 5, 1), "08:00:00")], cols) \
+        .write.option("path", str(tmp_path / "t1")).saveAsTable("lnk_site_a.t1")
+    spark.createDataFrame([(" CORE_KLX ", "0002", "3", "1", None, dt.date(2021, 5, 2), "8:0")],
+                          cols.replace("long", "string").replace("int,", "string,")) \
+        .write.option("path", str(tmp_path / "t2")).saveAsTable("lnk_site_a.t2")
+    out, skipped = links.linked_customers(spark, {"lnk_site_a": ["t1", "t2", "t3"], "lnk_site_none": ["t1"]})
+    assert sorted((s.source, s.reason) for s in skipped) == [("lnk_site_a.t3", "missing"),
+                                                             ("lnk_site_none.t1", "missing")]
+    assert sorted(tuple(r) for r in out.select("instance", "underlying_customer_id", "manager_id").collect()) == \
+        [("CORE_KL", "0002", None), ("CORE_KL", "2", "9")]
