@@ -20,6 +20,9 @@ from partymerge.operators.dedupe import latest_per_key
 
 BUCKET = "_bucket"
 
+# Hash buckets of a new table; pass a larger number for large tables.
+DEFAULT_BUCKETS = 16
+
 
 def _existing(spark: SparkSession, path: str) -> DataFrame | None:
     try:
@@ -37,12 +40,14 @@ def merge_newest(
     incoming: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
-    buckets: int = 64,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> None:
     """Merge ``incoming`` into the newest-per-key table at ``target_path``.
 
     ``order`` ranks rows newest first and must be total.  The table is
     created on the first merge.  Keys absent from ``incoming`` keep their rows.
+    ``buckets`` must stay the same for the life of a table; size it to about
+    one gigabyte of table per bucket (a 1 TB table: about 1000 buckets).
     """
     spark = incoming.sparkSession
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partymerge.operators.merge import merge_newest, read_merged
+from partymerge.operators.merge import DEFAULT_BUCKETS, merge_newest, read_merged
 from partymerge.plans import links as L
 from partymerge.plans import party as P
 from partymerge.plans.config import DEFAULTS, Consolidation
@@ -23,10 +23,11 @@ from partymerge.sources.storage import fresh_dir
 DEFAULT_CUTOFF = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def merge_party_batch(target_path: str, batch: DataFrame, cfg: Consolidation = DEFAULTS) -> None:
+def merge_party_batch(target_path: str, batch: DataFrame, cfg: Consolidation = DEFAULTS,
+                      buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge applications into the party table's ranked (not yet renamed) rows."""
     ranked_rows = P.as_ranked_rows(P.union_sources([batch], cfg))
-    merge_newest(target_path, ranked_rows, P.PARTY_KEY, P.rank_order())
+    merge_newest(target_path, ranked_rows, P.PARTY_KEY, P.rank_order(), buckets)
 
 
 def read_party_table(spark: SparkSession, target_path: str, cfg: Consolidation = DEFAULTS) -> DataFrame:
@@ -35,12 +36,12 @@ def read_party_table(spark: SparkSession, target_path: str, cfg: Consolidation =
 
 
 def party_latest_upsert(spark: SparkSession, applications: DataFrame, target_path: str,
-                        cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+                        cutoff: dt.datetime = DEFAULT_CUTOFF, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Build the party table from rows arrived before ``cutoff``, then merge the rest."""
     before = applications.where(F.col("ingested_at") < F.lit(cutoff))
     after = applications.where(F.col("ingested_at") >= F.lit(cutoff))
-    merge_party_batch(target_path, before)
-    merge_party_batch(target_path, after)
+    merge_party_batch(target_path, before, buckets=buckets)
+    merge_party_batch(target_path, after, buckets=buckets)
     return read_party_table(spark, target_path)
 
 
@@ -49,9 +50,10 @@ def party_latest_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     return party_latest_upsert(spark, table(spark, folder, PARTY_APPLICATION), fresh_dir(spark, "party-latest"))
 
 
-def merge_link_batch(target_path: str, batch: DataFrame, cfg: Consolidation = DEFAULTS) -> None:
+def merge_link_batch(target_path: str, batch: DataFrame, cfg: Consolidation = DEFAULTS,
+                     buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge link rows into the current-link table (ranking columns kept)."""
-    merge_newest(target_path, L.link_rows_for_ranking(batch, cfg), L.LINK_KEY, L.link_rank())
+    merge_newest(target_path, L.link_rows_for_ranking(batch, cfg), L.LINK_KEY, L.link_rank(), buckets)
 
 
 def read_link_current(spark: SparkSession, target_path: str) -> DataFrame:
@@ -59,10 +61,10 @@ def read_link_current(spark: SparkSession, target_path: str) -> DataFrame:
 
 
 def link_current_upsert(spark: SparkSession, links: DataFrame, target_path: str,
-                        cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+                        cutoff: dt.datetime = DEFAULT_CUTOFF, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Build the current-link table from earlier arrivals, then merge the later ones."""
-    merge_link_batch(target_path, links.where(F.col("ingested_at") < F.lit(cutoff)))
-    merge_link_batch(target_path, links.where(F.col("ingested_at") >= F.lit(cutoff)))
+    merge_link_batch(target_path, links.where(F.col("ingested_at") < F.lit(cutoff)), buckets=buckets)
+    merge_link_batch(target_path, links.where(F.col("ingested_at") >= F.lit(cutoff)), buckets=buckets)
     return read_link_current(spark, target_path)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from partymerge.operators.merge import DEFAULT_BUCKETS
 from partymerge.plans.tables import PARTY_APPLICATION
 from partymerge.plans.upserts import merge_party_batch, read_party_table
 from partymerge.sources.storage import fresh_dir
@@ -14,7 +15,8 @@ from partymerge.streaming.files import stream_reader as _reader
 
 def start_party_latest_stream(spark: SparkSession, source_dir: str, file_glob: str, schema: StructType, target_path: str,
                               checkpoint_path: str, available_now: bool = True,
-                              max_files_per_trigger: int | None = None) -> StreamingQuery:
+                              max_files_per_trigger: int | None = None,
+                              buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     """Stream applications from the files of ``source_dir`` matching ``file_glob`` into the party table at ``target_path``.
 
     Every micro-batch is merged in place: a late application replaces the
@@ -23,7 +25,7 @@ def start_party_latest_stream(spark: SparkSession, source_dir: str, file_glob: s
     """
     stream = _reader(spark, schema, file_glob, max_files_per_trigger).parquet(source_dir)
     writer = (stream.writeStream
-              .foreachBatch(lambda batch, _batch_id: merge_party_batch(target_path, batch))
+              .foreachBatch(lambda batch, _batch_id: merge_party_batch(target_path, batch, buckets=buckets))
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
