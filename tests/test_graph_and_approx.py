@@ -95,3 +95,32 @@ def test_fanout_quantiles_within_rank_error(spark):
         at_most = sum(1 for f in fan if f <= v) / n
         below = sum(1 for f in fan if f < v) / n
         assert at_most >= frac - 0.01 and below <= frac + 0.01
+
+
+def _top_ancestors_brute(edges, vertices):
+    parents = {}
+    for child, parent in edges:
+        if child != parent:
+            parents.setdefault(child, set()).add(parent)
+    out = {}
+    for v in vertices:
+        seen, stack, tops = {v}, [v], set()
+        while stack:
+            x = stack.pop()
+            if not parents.get(x):
+                tops.add(x)
+            for p in parents.get(x, ()):
+                if p not in seen:
+                    seen.add(p)
+                    stack.append(p)
+        out[v] = (min(tops) if tops else None, not parents.get(v))
+    return out
+
+
+def test_ultimate_parent_on_odd_tables(spark):
+    lk = table(spark, data_dir("odd"), CUSTOMER_LINK)
+    pairs = [(r[0], r[1]) for r in lk.select("underlying_customer_id", "customer_id").collect()]
+    edges = [(u, c) for u, c in pairs if u is not None and c is not None]
+    vertices = {x for pair in pairs for x in pair if x is not None}
+    got = {r["customer_id"]: (r["ultimate_parent_id"], r["is_top"]) for r in graph.ultimate_parent(lk).collect()}
+    assert got == _top_ancestors_brute(edges, vertices)
