@@ -25,23 +25,28 @@ def _fingerprint(df: DataFrame, a: str, b: str) -> tuple[int, int]:
     return int(row["n"]), int(row["h"])
 
 
+# Edges are kept as (a, b) with a > b throughout: the inputs are oriented that
+# way and both star steps only ever link a vertex to a smaller one.
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
-    adj = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
-    low = adj.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (adj.where(F.col("v") > F.col("u")).join(low, "u")
-            .select(F.col("v").alias("a"), F.col("m").alias("b"))
+    """Link every vertex's larger neighbours to its smallest neighbour (or itself).
+
+    A vertex's smallest neighbour is the least ``b`` among its edges as ``a``;
+    its larger neighbours are the ``a`` of its edges as ``b``.
+    """
+    low = edges.groupBy(F.col("a").alias("u")).agg(F.min("b").alias("m"))
+    linked = edges.join(low, edges["b"] == low["u"], "left")
+    return (linked.select("a", F.coalesce(F.least("m", "b"), F.col("b")).alias("b"))
             .where(F.col("a") != F.col("b")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    adj = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
-    smaller = adj.where(F.col("v") < F.col("u"))
-    low = smaller.groupBy("u").agg(F.min("v").alias("m"))
-    moved = (smaller.join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    """Link every vertex and its smaller neighbours to the smallest of them."""
+    low = edges.groupBy("a").agg(F.min("b").alias("m"))
+    moved = (edges.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
              .where(F.col("a") != F.col("b")))
-    return moved.unionByName(low.select(F.col("u").alias("a"), F.col("m").alias("b"))).distinct()
+    return moved.unionByName(low.select("a", F.col("m").alias("b"))).distinct()
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int = 200) -> DataFrame:
