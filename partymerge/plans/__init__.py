@@ -2,6 +2,6 @@
 
 Each module exposes functions over DataFrames and, for every job, a
 ``*_job(spark, folder)`` that reads the job's tables from a folder of
-Parquet tables.  Modules ending in ``_SQL`` constants carry DuckDB SQL that
-states what the job returns, used by the tests as an independent check.
+Parquet tables.  Constants named ``*_SQL`` state in DuckDB SQL what a job
+returns; the tests run them as an independent check of the Spark plans.
 """

@@ -88,3 +88,17 @@ def test_manifest_of_catalog_tables(spark, tmp_path):
                                                              ("lnk_site_none.t1", "missing")]
     assert sorted(tuple(r) for r in out.select("instance", "underlying_customer_id", "manager_id").collect()) == \
         [("CORE_KL", "0002", None), ("CORE_KL", "2", "9")]
+
+
+def test_lag_paths_plan_as_intended(spark):
+    from pyspark.sql import functions as F
+    from partymerge.operators.sequence import lag_columns
+    # Made-up rows: one large group and many small ones.
+    df = spark.range(2000).select(F.when(F.col("id") < 1500, 0).otherwise(F.col("id") % 50).alias("g"),
+                                  F.col("id"), F.col("id").cast("string").alias("v"))
+    order = [F.col("id").asc()]
+    plain = _plan(lag_columns(df, "v", order, (1,), by=["g"]))
+    assert "hashpartitioning(g" in plain and "rangepartitioning" not in plain
+    chunked = lag_columns(df, "v", order, (1,), by=["g"], max_group_rows=100)
+    got = {r["id"]: r["v_lag1"] for r in chunked.collect()}
+    assert got[0] is None and got[1499] == "1498" and got[1550] == "1500"
