@@ -55,6 +55,7 @@ _RANK_FIELDS = ("approval_date_orig", "serial_number_orig", "region", "instance"
 
 
 def rank_order() -> list[Column]:
+    """Sort expressions ranking party records newest first."""
     return [F.col(c).desc_nulls_last() for c in _RANK_FIELDS]
 
 
