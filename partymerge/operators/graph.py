@@ -76,12 +76,20 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int
             .select("member_id", F.coalesce("group_id", "member_id").alias("group_id")))
 
 
+# The label table's lineage is cut (written out) every this many rounds.
+LABEL_REWRITE_ROUNDS = 4
+
+
 def top_ancestors(parent_edges: DataFrame, vertices: DataFrame, max_rounds: int = 500) -> DataFrame:
     """Smallest top-most ancestor of every vertex, following child -> parent edges.
 
     ``parent_edges`` has ``child`` and ``parent``; a vertex without parents is
     top-most and its own ancestor.  Vertices that reach no top-most vertex
     (only cycles above them) get NULL.  Returns ``id``, ``top_id``, ``is_top``.
+
+    Labels only ever decrease, so each round propagates just the labels that
+    improved in the previous round (semi-naive iteration): the work follows
+    the changes, and the rounds stop when nothing improves.
     """
     up = (parent_edges.where(F.col("child").isNotNull() & F.col("parent").isNotNull()
                              & (F.col("child") != F.col("parent")))
@@ -89,17 +97,22 @@ def top_ancestors(parent_edges: DataFrame, vertices: DataFrame, max_rounds: int
     up = materialize(up, "ancestors")
     ids = vertices.select("id").where(F.col("id").isNotNull()).distinct()
     has_parent = up.select(F.col("child").alias("id")).distinct()
-    tops = ids.join(has_parent, "id", "left_anti").select("id", F.col("id").alias("top_id"))
-    labels = materialize(tops, "ancestors")
-    before = _fingerprint(labels, "id", "top_id")
-    for _ in range(max_rounds):
-        reached = (up.join(labels.select(F.col("id").alias("parent"), "top_id"), "parent")
-                   .groupBy(F.col("child").alias("id")).agg(F.min("top_id").alias("top_id")))
-        labels = materialize(tops.unionByName(reached), "ancestors")
-        after = _fingerprint(labels, "id", "top_id")
-        if after == before:
+    tops = materialize(ids.join(has_parent, "id", "left_anti").select("id", F.col("id").alias("top_id")),
+                       "ancestors")
+    labels, changed = tops, tops
+    for round_no in range(1, max_rounds + 1):
+        offered = (up.join(changed.select(F.col("id").alias("parent"), "top_id"), "parent")
+                   .groupBy(F.col("child").alias("id")).agg(F.min("top_id").alias("offer")))
+        improved = (offered.join(labels, "id", "left")
+                    .where(F.col("top_id").isNull() | (F.col("offer") < F.col("top_id")))
+                    .select("id", F.col("offer").alias("top_id")))
+        improved = materialize(improved, "ancestors")
+        if improved.isEmpty():
             break
-        before = after
+        labels = labels.join(improved, "id", "left_anti").unionByName(improved)
+        if round_no % LABEL_REWRITE_ROUNDS == 0:
+            labels = materialize(labels, "ancestors")
+        changed = improved
     else:
         raise NoFixedPoint(f"ancestors did not settle in {max_rounds} rounds")
     top_ids = tops.select("id", F.lit(True).alias("is_top"))
