@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partymerge.operators.graph import connected_components, top_ancestors
-from partymerge.plans.tables import CUSTOMER_LINK, table
+from partymerge.functions.text import digits_value
+from partymerge.plans.ratings import RATING_LATEST_SQL, rating_latest
+from partymerge.plans.tables import CUSTOMER_LINK, MONTHLY_RATING, PARTY_APPLICATION, table
 
 
 def _vertices(links: DataFrame) -> DataFrame:
@@ -72,3 +74,42 @@ LINK_GROUP_SIZES_SQL = f"""
 SELECT group_size, count(*) AS group_count
 FROM (SELECT group_id, count(*) AS group_size FROM ({_GROUPS_SQL}) g GROUP BY group_id) s
 GROUP BY group_size"""
+
+
+def link_group_exposure(groups: DataFrame, party: DataFrame, latest_ratings: DataFrame) -> DataFrame:
+    """Per link group: members, members with a party application, and the top member's rating.
+
+    ``groups`` holds ``member_id``/``group_id`` (see :func:`link_groups`);
+    a member has a party record when some application's customer id (spaces
+    trimmed, digits) has its value.  The group's top member is its smallest
+    id (the ``group_id``); its latest usable rating comes from
+    ``latest_ratings`` (``customer_id``, ``yyyymm``, ``rating``), NULL when it
+    has none.  All joins are one row per id on at least one side.
+    """
+    party_ids = (party.select(digits_value("customer_id", strip_decimal_zero=False).alias("member_id"))
+                 .where(F.col("member_id").isNotNull()).distinct()
+                 .withColumn("_has_party", F.lit(1)))
+    sized = (groups.join(party_ids, "member_id", "left")
+             .groupBy("group_id")
+             .agg(F.count(F.lit(1)).alias("members"), F.count("_has_party").alias("members_with_party")))
+    top = latest_ratings.select(F.col("customer_id").alias("group_id"), F.col("yyyymm").alias("top_rating_month"),
+                                F.col("rating").alias("top_rating"))
+    return sized.join(top, "group_id", "left").select(
+        "group_id", "members", "members_with_party", "top_rating", "top_rating_month")
+
+
+def link_group_exposure_job(spark: SparkSession, folder: str) -> DataFrame:
+    return link_group_exposure(link_groups(table(spark, folder, CUSTOMER_LINK)),
+                               table(spark, folder, PARTY_APPLICATION),
+                               rating_latest(table(spark, folder, MONTHLY_RATING)))
+
+
+LINK_GROUP_EXPOSURE_SQL = f"""
+WITH g AS ({_GROUPS_SQL}),
+p AS (SELECT DISTINCT TRY_CAST(trim(customer_id, ' ') AS HUGEINT) AS member_id FROM party_application
+      WHERE regexp_full_match(trim(customer_id, ' '), '[0-9]+')),
+s AS (SELECT g.group_id, count(*) AS members, count(p.member_id) AS members_with_party
+      FROM g LEFT JOIN p ON p.member_id = g.member_id GROUP BY g.group_id),
+r AS ({RATING_LATEST_SQL})
+SELECT s.group_id, s.members, s.members_with_party, r.rating AS top_rating, r.yyyymm AS top_rating_month
+FROM s LEFT JOIN r ON r.customer_id = s.group_id"""

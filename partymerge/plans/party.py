@@ -631,3 +631,41 @@ s AS (SELECT name_norm, count(*) AS entry_count, count(DISTINCT instance) AS ins
       FROM e GROUP BY name_norm HAVING count(DISTINCT instance) >= 2)
 SELECT e.name_norm, e.instance, e.customer_id, s.entry_count, s.instance_count
 FROM e JOIN s ON s.name_norm = e.name_norm"""
+
+
+# ------------------------------------------------------- unique-key variant
+
+def party_current_view(sources: Sequence[DataFrame], cfg: Consolidation = DEFAULTS) -> DataFrame:
+    """The party table with migrated instance codes renamed *before* ranking.
+
+    Same columns, region rule and ranking as :func:`party_latest`, but old and
+    new codes of one customer compete in one group, so (instance,
+    customer_id) is unique — for consumers that need a key.  The region still
+    comes from the row as delivered.
+    """
+    rows = as_ranked_rows(union_sources(sources, cfg)).withColumn(
+        "instance", recode_exact_expr("instance", cfg.instance_renames))
+    return finish(rank_newest(rows), cfg)
+
+
+def party_current_view_job(spark: SparkSession, folder: str) -> DataFrame:
+    return party_current_view([table(spark, folder, PARTY_APPLICATION)])
+
+
+PARTY_CURRENT_VIEW_SQL = f"""
+SELECT region, instance, site_name, global_id, relationship_id, customer_id, customer_name,
+       approval_date_orig, serial_number_orig,
+       CAST(NULL AS DATE) AS effective_from, CAST(NULL AS DATE) AS effective_to,
+       CAST(NULL AS DATE) AS approval_date, CAST(NULL AS VARCHAR) AS serial_number
+FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY instance, customer_id
+      ORDER BY approval_date_orig DESC NULLS LAST, serial_number_orig DESC NULLS LAST,
+               region DESC NULLS LAST, site_name DESC NULLS LAST, global_id DESC NULLS LAST,
+               relationship_id DESC NULLS LAST, customer_name DESC NULLS LAST) AS rn
+  FROM (SELECT {_REGION_SQL} AS region,
+               CASE WHEN instance = 'CORE_KLX' THEN 'CORE_KL' ELSE instance END AS instance,
+               site_name, global_id, relationship_id, customer_id, customer_name,
+               approval_date AS approval_date_orig, serial_number AS serial_number_orig
+        FROM party_application) u
+) r WHERE rn = 1"""

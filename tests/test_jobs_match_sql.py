@@ -64,6 +64,8 @@ CASES = [
     (party.party_link_groups_job, party.PARTY_LINK_GROUPS_SQL),
     (ratings.rating_migrations_job, ratings.RATING_MIGRATIONS_SQL),
     (party.party_name_groups_job, party.PARTY_NAME_GROUPS_SQL),
+    (party.party_current_view_job, party.PARTY_CURRENT_VIEW_SQL),
+    (graph.link_group_exposure_job, graph.LINK_GROUP_EXPOSURE_SQL),
 ]
 
 
