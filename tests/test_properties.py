@@ -61,3 +61,50 @@ def test_backfill_never_changes_usable_values_or_reaches_past_three(spark, data)
             earlier = sorted((x for x in indexed if x[1] == c and (-x[2], x[0]) < (-o, i)),
                              key=lambda x: (-x[2], x[0]))[-3:]
             assert out[i] in [x[3] for x in earlier]
+
+
+def _digits_py(text):
+    if text is None:
+        return None
+    t = text.strip(" ")
+    if t.endswith(".0"):
+        t = t[:-2]
+    if not t or not all("0" <= ch <= "9" for ch in t):
+        return None
+    v = int(t)
+    return v if v < 2**63 else None
+
+
+id_texts = st.one_of(
+    st.none(),
+    st.text(alphabet=" 0123456789.x\t-", max_size=12),
+    st.integers(0, 2**64).map(str),
+    st.integers(0, 10**6).map(lambda i: f"{i:014d}"),
+    st.integers(0, 10**6).map(lambda i: f" {i}.0 "),
+)
+
+
+@SETTINGS
+@given(st.lists(id_texts, min_size=1, max_size=40))
+def test_digit_ids_parse_like_python(spark, texts):
+    from partymerge.functions.text import digits_value
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(digits_value("t")).collect()] == [_digits_py(t) for t in texts]
+
+
+months = st.builds(lambda y, m: f"{y:04d}{m:02d}", st.integers(1990, 2030), st.integers(1, 12))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.one_of(months, st.none(), st.just("20201")), st.one_of(months, st.none())),
+                min_size=1, max_size=20))
+def test_period_span_matches_month_arithmetic(spark, bounds):
+    from partymerge.operators.calendar import period_span
+    rows = [(i, s, e) for i, (s, e) in enumerate(bounds)]
+    got = {r["part_no"]: r["num_months"] for r in
+           period_span(spark.createDataFrame(rows, "part_no int, start_ym string, end_ym string")).collect()}
+    for i, s, e in rows:
+        if s is None or e is None or len(s) != 6 or len(e) != 6:
+            assert got[i] is None
+        else:
+            assert got[i] == (int(e[:4]) - int(s[:4])) * 12 + int(e[4:]) - int(s[4:]) + 1
