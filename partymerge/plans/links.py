@@ -8,9 +8,9 @@ text; the other jobs count, deduplicate and normalise those links.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partymerge.functions.dates import utc_date
@@ -26,7 +26,8 @@ LINK_COLUMNS = ("instance", "underlying_customer_id", "relationship_id", "custom
 LINK_ID_COLUMNS = ("underlying_customer_id", "relationship_id", "customer_id", "manager_id")
 LINK_KEY = ("instance", "underlying_customer_id", "relationship_id", "customer_id")
 
-def link_select() -> list:
+
+def link_select() -> list[Column | str]:
     """Per-source projection: ids become text before any union."""
     return ["instance", *[F.col(c).cast("string").alias(c) for c in LINK_ID_COLUMNS],
             "update_date", "update_time"]
@@ -41,10 +42,12 @@ def linked_customers_from(frames: Iterable[DataFrame], cfg: Consolidation = DEFA
         .select(*LINK_COLUMNS)
 
 
-def linked_customers(spark: SparkSession, sources: Iterable[str], reader=None,
+def linked_customers(spark: SparkSession, sources: Mapping[str, Sequence[str]] | Iterable[str], reader=None,
                      cfg: Consolidation = DEFAULTS) -> tuple[DataFrame | None, list[SkippedSource]]:
     """Read every listed link source that can be read and combine them.
 
+    ``sources`` is a list of table names or a ``{database: [tables]}``
+    manifest; ``reader`` resolves a name (catalog tables by default).
     Returns the combined links (``None`` when no source was readable) and the
     sources that were skipped as missing or lacking a column.
     """
