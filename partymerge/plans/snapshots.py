@@ -137,7 +137,8 @@ def snapshot_load_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 SNAPSHOT_LOAD_SUMMARY_SQL = """
 WITH s AS (SELECT *, upper(trim(load_status, ' ')) = 'SUCCESS' AS ok FROM audit_log WHERE detail_table IS NOT NULL),
-g AS (SELECT detail_table, row_count, row_number() OVER (PARTITION BY detail_table ORDER BY loaded_at DESC, audit_id DESC) AS rn
+g AS (SELECT detail_table, row_count,
+             row_number() OVER (PARTITION BY detail_table ORDER BY loaded_at DESC, audit_id DESC) AS rn
       FROM s WHERE ok)
 SELECT s.detail_table, count(*) AS loads, count(*) FILTER (WHERE ok) AS successful_loads,
        min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,

@@ -13,11 +13,13 @@ from partymerge.sources.storage import fresh_dir
 from partymerge.streaming.files import stream_reader as _reader
 
 
-def start_party_latest_stream(spark: SparkSession, source_dir: str, file_glob: str, schema: StructType, target_path: str,
-                              checkpoint_path: str, available_now: bool = True,
+def start_party_latest_stream(spark: SparkSession, source_dir: str, file_glob: str, schema: StructType,
+                              target_path: str, checkpoint_path: str, available_now: bool = True,
                               max_files_per_trigger: int | None = None,
                               buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
-    """Stream applications from the files of ``source_dir`` matching ``file_glob`` into the party table at ``target_path``.
+    """Stream applications from ``source_dir`` (files matching ``file_glob``) into the party table.
+
+    The table lives at ``target_path``; progress is kept at ``checkpoint_path``.
 
     Every micro-batch is merged in place: a late application replaces the
     stored record of its customer only when it ranks higher.  The merge is

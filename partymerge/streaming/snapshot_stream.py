@@ -23,8 +23,9 @@ def _refresh(batch: DataFrame, names_path: str, lookup_path: str, cfg: Consolida
     lookup.write.mode("overwrite").parquet(lookup_path)
 
 
-def start_snapshot_lookup_stream(spark: SparkSession, source_dir: str, file_glob: str, schema: StructType, names_path: str,
-                                 lookup_path: str, checkpoint_path: str, cfg: Consolidation = DEFAULTS,
+def start_snapshot_lookup_stream(spark: SparkSession, source_dir: str, file_glob: str, schema: StructType,
+                                 names_path: str, lookup_path: str, checkpoint_path: str,
+                                 cfg: Consolidation = DEFAULTS,
                                  available_now: bool = True,
                                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stream audit rows; keep the distinct snapshot names and rebuild the lookup per batch.
