@@ -102,3 +102,19 @@ def test_lag_paths_plan_as_intended(spark):
     chunked = lag_columns(df, "v", order, (1,), by=["g"], max_group_rows=100)
     got = {r["id"]: r["v_lag1"] for r in chunked.collect()}
     assert got[0] is None and got[1499] == "1498" and got[1550] == "1500"
+
+
+def test_link_source_report_over_a_manifest(spark):
+    from partymerge.plans.tables import CUSTOMER_LINK, CUSTOMER_LINK_LEGACY
+    from partymerge.plans.tables import table as read
+    lk, legacy = read(spark, SMALL, CUSTOMER_LINK), read(spark, SMALL, CUSTOMER_LINK_LEGACY)
+    some = lk.select("source_db", "source_table").first()
+    listed = [f"{some['source_db']}.{some['source_table']}", "nowhere.none"]   # second name made up for the test
+    manifest = spark.createDataFrame([(n,) for n in listed], "source string")
+    rows = {r["source"]: r for r in links.link_source_report(lk, legacy, manifest).collect()}
+    expected = lk.where((lk.source_db == some["source_db"]) & (lk.source_table == some["source_table"])).count()
+    assert (rows[listed[0]]["status"], rows[listed[0]]["reason"], rows[listed[0]]["row_count"]) == \
+        ("read", None, expected)
+    assert (rows["nowhere.none"]["status"], rows["nowhere.none"]["reason"], rows["nowhere.none"]["row_count"]) == \
+        ("skipped", "missing", None)
+    assert len(rows) == 2
