@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.errors import PySparkNotImplementedError
+from pyspark.errors import PySparkAttributeError
 from pyspark.sql import SparkSession
 
 
@@ -23,7 +23,7 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     try:
         sc = spark.sparkContext
-    except PySparkNotImplementedError:
+    except PySparkAttributeError:
         sc = None
     if sc is None:
         if not configured:
