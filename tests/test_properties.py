@@ -108,3 +108,18 @@ def test_period_span_matches_month_arithmetic(spark, bounds):
             assert got[i] is None
         else:
             assert got[i] == (int(e[:4]) - int(s[:4])) * 12 + int(e[4:]) - int(s[4:]) + 1
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from([1, 2, None]), st.one_of(st.none(), st.integers(0, 3)),
+                          st.sampled_from(["db_a", "db_b"]), st.sampled_from(["t1", "t2"])), max_size=40))
+def test_newest_per_key_with_mixed_directions(spark, data):
+    df = spark.createDataFrame(data, "k int, d int, db string, tb string").repartition(3)
+    order = [F.col("d").desc_nulls_last(), F.col("db").asc(), F.col("tb").asc()]
+    got = {r["k"]: (r["d"], r["db"], r["tb"]) for r in latest_per_key(df, ["k"], order).collect()}
+    expected = {}
+    for k, d, db, tb in data:
+        rank = (0 if d is not None else 1, -(d or 0), db, tb)
+        if k not in expected or rank < expected[k][0]:
+            expected[k] = (rank, (d, db, tb))
+    assert got == {k: v for k, (_, v) in expected.items()}
