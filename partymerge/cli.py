@@ -37,7 +37,9 @@ def describe(fn: Callable) -> str:
     """First docstring line of a job, or of the function it wraps."""
     module = sys.modules[fn.__module__]
     inner = getattr(module, fn.__name__.removesuffix("_job"), None)
-    doc = inspect.getdoc(fn) or (inspect.getdoc(inner) if inner is not None else None) or ""
+    own = inspect.getdoc(fn) or ""
+    wrapped = (inspect.getdoc(inner) if inner is not None else None) or ""
+    doc = wrapped if (not own or own.startswith("Read the tables from")) and wrapped else own
     return doc.splitlines()[0] if doc else ""
 
 

@@ -29,6 +29,7 @@ def link_groups(links: DataFrame) -> DataFrame:
 
 
 def link_groups_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`link_groups`."""
     return link_groups(table(spark, folder, CUSTOMER_LINK))
 
 
@@ -39,6 +40,7 @@ def link_group_sizes(groups: DataFrame) -> DataFrame:
 
 
 def link_group_sizes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`link_group_sizes`."""
     return link_group_sizes(link_groups_job(spark, folder))
 
 
@@ -54,6 +56,7 @@ def ultimate_parent(links: DataFrame) -> DataFrame:
 
 
 def ultimate_parent_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`ultimate_parent`."""
     return ultimate_parent(table(spark, folder, CUSTOMER_LINK))
 
 
@@ -99,6 +102,7 @@ def link_group_exposure(groups: DataFrame, party: DataFrame, latest_ratings: Dat
 
 
 def link_group_exposure_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`link_group_exposure`."""
     return link_group_exposure(link_groups(table(spark, folder, CUSTOMER_LINK)),
                                table(spark, folder, PARTY_APPLICATION),
                                rating_latest(table(spark, folder, MONTHLY_RATING)))

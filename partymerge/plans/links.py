@@ -96,6 +96,7 @@ def link_duplicate_rows(links: DataFrame) -> DataFrame:
 
 
 def link_duplicate_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`link_duplicate_rows`."""
     return link_duplicate_rows(linked_customers_job(spark, folder))
 
 
@@ -155,6 +156,7 @@ def link_current(links: DataFrame, cfg: Consolidation = DEFAULTS) -> DataFrame:
 
 
 def link_current_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`link_current`."""
     return link_current(table(spark, folder, CUSTOMER_LINK))
 
 
@@ -186,6 +188,7 @@ def legacy_links_normalized(legacy: DataFrame, cfg: Consolidation = DEFAULTS) ->
 
 
 def legacy_links_normalized_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`legacy_links_normalized`."""
     return legacy_links_normalized(table(spark, folder, CUSTOMER_LINK_LEGACY))
 
 
@@ -219,6 +222,7 @@ def link_id_variants(legacy: DataFrame) -> DataFrame:
 
 
 def link_id_variants_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`link_id_variants`."""
     return link_id_variants(table(spark, folder, CUSTOMER_LINK_LEGACY))
 
 
@@ -241,6 +245,7 @@ def customer_link_counts(links: DataFrame) -> DataFrame:
 
 
 def customer_link_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`customer_link_counts`."""
     return customer_link_counts(table(spark, folder, CUSTOMER_LINK))
 
 
@@ -268,6 +273,7 @@ def top_linked_customers(links: DataFrame, n: int = 20) -> DataFrame:
 
 
 def top_linked_customers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`top_linked_customers`."""
     return top_linked_customers(table(spark, folder, CUSTOMER_LINK))
 
 
@@ -289,6 +295,7 @@ def manager_portfolio(links: DataFrame) -> DataFrame:
 
 
 def manager_portfolio_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`manager_portfolio`."""
     return manager_portfolio(table(spark, folder, CUSTOMER_LINK))
 
 
@@ -308,6 +315,7 @@ def link_orphans(links: DataFrame, party: DataFrame) -> DataFrame:
 
 
 def link_orphans_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`link_orphans`."""
     return link_orphans(table(spark, folder, CUSTOMER_LINK), table(spark, folder, PARTY_APPLICATION))
 
 
@@ -329,6 +337,7 @@ def link_source_freshness(links: DataFrame) -> DataFrame:
 
 
 def link_source_freshness_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`link_source_freshness`."""
     return link_source_freshness(table(spark, folder, CUSTOMER_LINK))
 
 
@@ -349,6 +358,7 @@ def link_late_arrivals(links: DataFrame, late_after_days: int = 7) -> DataFrame:
 
 
 def link_late_arrivals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`link_late_arrivals`."""
     return link_late_arrivals(table(spark, folder, CUSTOMER_LINK))
 
 
@@ -370,6 +380,7 @@ def approx_distinct_customers_by_instance(links: DataFrame, cfg: Consolidation =
 
 
 def approx_distinct_customers_by_instance_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`approx_distinct_customers_by_instance`."""
     return approx_distinct_customers_by_instance(table(spark, folder, CUSTOMER_LINK))
 
 
@@ -382,6 +393,7 @@ def approx_link_fanout_quantiles(links: DataFrame, accuracy: int = 10000) -> Dat
 
 
 def approx_link_fanout_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`approx_link_fanout_quantiles`."""
     return approx_link_fanout_quantiles(table(spark, folder, CUSTOMER_LINK))
 
 
@@ -396,6 +408,7 @@ def instance_code_profile(party: DataFrame, links: DataFrame, legacy: DataFrame,
 
 
 def instance_code_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`instance_code_profile`."""
     return instance_code_profile(table(spark, folder, PARTY_APPLICATION), table(spark, folder, CUSTOMER_LINK),
                                  table(spark, folder, CUSTOMER_LINK_LEGACY))
 

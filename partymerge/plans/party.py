@@ -187,6 +187,7 @@ def party_latest_per_global_id(party: DataFrame) -> DataFrame:
 
 
 def party_latest_per_global_id_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`party_latest_per_global_id`."""
     return party_latest_per_global_id(table(spark, folder, PARTY_APPLICATION))
 
 
@@ -212,6 +213,7 @@ def global_id_crosswalk(party: DataFrame, cfg: Consolidation = DEFAULTS) -> Data
 
 
 def global_id_crosswalk_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`global_id_crosswalk`."""
     return global_id_crosswalk(table(spark, folder, PARTY_APPLICATION))
 
 
@@ -251,6 +253,7 @@ def party_name_changes(party: DataFrame) -> DataFrame:
 
 
 def party_name_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`party_name_changes`."""
     return party_name_changes(table(spark, folder, PARTY_APPLICATION))
 
 
@@ -280,6 +283,7 @@ def party_validity_intervals(party: DataFrame) -> DataFrame:
 
 
 def party_validity_intervals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`party_validity_intervals`."""
     return party_validity_intervals(table(spark, folder, PARTY_APPLICATION))
 
 
@@ -301,6 +305,7 @@ def party_latest_ties(party: DataFrame) -> DataFrame:
 
 
 def party_latest_ties_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`party_latest_ties`."""
     return party_latest_ties(table(spark, folder, PARTY_APPLICATION))
 
 
@@ -322,6 +327,7 @@ def party_recode_collisions(latest: DataFrame) -> DataFrame:
 
 
 def party_recode_collisions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`party_recode_collisions`."""
     return party_recode_collisions(party_latest_job(spark, folder))
 
 
@@ -338,6 +344,7 @@ def region_customer_counts(latest: DataFrame) -> DataFrame:
 
 
 def region_customer_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`region_customer_counts`."""
     return region_customer_counts(party_latest_job(spark, folder))
 
 
@@ -355,6 +362,7 @@ def application_monthly_counts(party: DataFrame) -> DataFrame:
 
 
 def application_monthly_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`application_monthly_counts`."""
     return application_monthly_counts(table(spark, folder, PARTY_APPLICATION))
 
 
@@ -374,6 +382,7 @@ def approx_distinct_global_ids_by_region(party: DataFrame, cfg: Consolidation =
 
 
 def approx_distinct_global_ids_by_region_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`approx_distinct_global_ids_by_region`."""
     return approx_distinct_global_ids_by_region(table(spark, folder, PARTY_APPLICATION))
 
 
@@ -387,6 +396,7 @@ def party_duplicate_copies(party: DataFrame) -> DataFrame:
 
 
 def party_duplicate_copies_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`party_duplicate_copies`."""
     return party_duplicate_copies(table(spark, folder, PARTY_APPLICATION))
 
 
@@ -411,6 +421,7 @@ def party_latest_in_period(party: DataFrame, periods: DataFrame, part_no: int,
 
 
 def party_latest_in_period_job(spark: SparkSession, folder: str, part_no: int = 9) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`party_latest_in_period`."""
     return party_latest_in_period(table(spark, folder, PARTY_APPLICATION),
                                   table(spark, folder, REPORTING_WINDOW), part_no)
 
@@ -449,6 +460,7 @@ def party_latest_as_of_periods(party: DataFrame, periods: DataFrame,
 
 
 def party_latest_as_of_periods_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`party_latest_as_of_periods`."""
     return party_latest_as_of_periods(table(spark, folder, PARTY_APPLICATION),
                                       table(spark, folder, REPORTING_WINDOW))
 
@@ -496,6 +508,7 @@ def party_link_enriched(latest: DataFrame, link_counts: DataFrame) -> DataFrame:
 
 
 def party_link_enriched_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`party_link_enriched`."""
     return party_link_enriched(party_latest_job(spark, folder),
                                customer_link_counts(table(spark, folder, CUSTOMER_LINK)))
 
@@ -533,6 +546,7 @@ def party_id_variants(party: DataFrame, cfg: Consolidation = DEFAULTS) -> DataFr
 
 
 def party_id_variants_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`party_id_variants`."""
     return party_id_variants(table(spark, folder, PARTY_APPLICATION))
 
 
@@ -575,6 +589,7 @@ def party_link_groups(latest: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def party_link_groups_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`party_link_groups`."""
     return party_link_groups(party_latest_job(spark, folder), link_groups(table(spark, folder, CUSTOMER_LINK)))
 
 
@@ -616,6 +631,7 @@ def party_name_groups(party: DataFrame, cfg: Consolidation = DEFAULTS) -> DataFr
 
 
 def party_name_groups_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`party_name_groups`."""
     return party_name_groups(table(spark, folder, PARTY_APPLICATION))
 
 
@@ -649,6 +665,7 @@ def party_current_view(sources: Sequence[DataFrame], cfg: Consolidation = DEFAUL
 
 
 def party_current_view_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`party_current_view`."""
     return party_current_view([table(spark, folder, PARTY_APPLICATION)])
 
 

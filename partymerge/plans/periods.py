@@ -38,6 +38,7 @@ def period_filter(ratings: DataFrame, periods: DataFrame, part_no: int,
 
 
 def period_filter_job(spark: SparkSession, folder: str, part_no: int = 1) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`period_filter`."""
     return period_filter(table(spark, folder, MONTHLY_RATING), table(spark, folder, REPORTING_WINDOW), part_no)
 
 

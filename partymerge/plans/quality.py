@@ -32,6 +32,7 @@ def party_profile(party: DataFrame) -> DataFrame:
 
 
 def party_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`party_profile`."""
     return party_profile(table(spark, folder, PARTY_APPLICATION))
 
 

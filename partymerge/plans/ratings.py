@@ -40,6 +40,7 @@ def rating_month_spine(ratings: DataFrame) -> DataFrame:
 
 
 def rating_month_spine_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`rating_month_spine`."""
     return rating_month_spine(table(spark, folder, MONTHLY_RATING))
 
 
@@ -55,6 +56,7 @@ def rating_lags(ratings: DataFrame, look_ahead: int = DEFAULTS.look_ahead) -> Da
 
 
 def rating_lags_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`rating_lags`."""
     return rating_lags(table(spark, folder, MONTHLY_RATING))
 
 
@@ -85,6 +87,7 @@ def rating_next_available(ratings: DataFrame, look_ahead: int = DEFAULTS.look_ah
 
 
 def rating_next_available_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`rating_next_available`."""
     return rating_next_available(table(spark, folder, MONTHLY_RATING))
 
 
@@ -98,6 +101,7 @@ def rating_backfill(ratings: DataFrame, look_ahead: int = DEFAULTS.look_ahead) -
 
 
 def rating_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`rating_backfill`."""
     return rating_backfill(table(spark, folder, MONTHLY_RATING))
 
 
@@ -135,6 +139,7 @@ def rating_month_lookup(ratings: DataFrame, look_ahead: int = DEFAULTS.look_ahea
 
 
 def rating_month_lookup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`rating_month_lookup`."""
     return rating_month_lookup(table(spark, folder, MONTHLY_RATING))
 
 
@@ -163,6 +168,7 @@ def rating_latest(ratings: DataFrame) -> DataFrame:
 
 
 def rating_latest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`rating_latest`."""
     return rating_latest(table(spark, folder, MONTHLY_RATING))
 
 
@@ -191,6 +197,7 @@ def rating_period_coverage(ratings: DataFrame, periods: DataFrame) -> DataFrame:
 
 
 def rating_period_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`rating_period_coverage`."""
     return rating_period_coverage(table(spark, folder, MONTHLY_RATING), table(spark, folder, REPORTING_WINDOW))
 
 
@@ -223,6 +230,7 @@ def rating_migrations(ratings: DataFrame) -> DataFrame:
 
 
 def rating_migrations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`rating_migrations`."""
     return rating_migrations(table(spark, folder, MONTHLY_RATING))
 
 

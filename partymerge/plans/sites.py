@@ -49,6 +49,7 @@ def site_rejections(sites: DataFrame, cfg: Consolidation = DEFAULTS) -> DataFram
 
 
 def site_rejections_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`site_rejections`."""
     return site_rejections(table(spark, folder, SITE_CODE))
 
 
@@ -71,6 +72,7 @@ def party_unknown_sites(party: DataFrame, sites: DataFrame, cfg: Consolidation =
 
 
 def party_unknown_sites_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`party_unknown_sites`."""
     return party_unknown_sites(table(spark, folder, PARTY_APPLICATION), table(spark, folder, SITE_CODE))
 
 

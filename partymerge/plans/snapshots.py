@@ -89,6 +89,7 @@ def snapshot_gaps(audit: DataFrame, cfg: Consolidation = DEFAULTS) -> DataFrame:
 
 
 def snapshot_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`snapshot_gaps`."""
     return snapshot_gaps(table(spark, folder, AUDIT_LOG))
 
 
@@ -108,6 +109,7 @@ def snapshot_month_conflicts(audit: DataFrame, cfg: Consolidation = DEFAULTS) ->
 
 
 def snapshot_month_conflicts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`snapshot_month_conflicts`."""
     return snapshot_month_conflicts(table(spark, folder, AUDIT_LOG))
 
 
@@ -132,6 +134,7 @@ def snapshot_load_summary(audit: DataFrame) -> DataFrame:
 
 
 def snapshot_load_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`snapshot_load_summary`."""
     return snapshot_load_summary(table(spark, folder, AUDIT_LOG))
 
 
@@ -156,6 +159,7 @@ def snapshot_lookup_for_period(audit: DataFrame, periods: DataFrame, part_no: in
 
 
 def snapshot_lookup_for_period_job(spark: SparkSession, folder: str, part_no: int = 12) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`snapshot_lookup_for_period`."""
     return snapshot_lookup_for_period(table(spark, folder, AUDIT_LOG), table(spark, folder, REPORTING_WINDOW),
                                       part_no)
 

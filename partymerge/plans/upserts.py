@@ -69,4 +69,5 @@ def link_current_upsert(spark: SparkSession, links: DataFrame, target_path: str,
 
 
 def link_current_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`link_current_upsert`."""
     return link_current_upsert(spark, table(spark, folder, CUSTOMER_LINK), fresh_dir(spark, "link-current"))
