@@ -65,3 +65,15 @@ def left_join_trimmed(left: DataFrame, right: DataFrame, keys: Sequence[str],
     renamed = right.withColumnsRenamed({k: f"{right_prefix}{k}" for k in keys})
     cond = [F.trim(left[k]) == F.trim(renamed[f"{right_prefix}{k}"]) for k in keys]
     return left.join(renamed, cond, "left")
+
+
+def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows with a table of one row per ``key``, so that a hot key can be split over tasks.
+
+    Adaptive execution splits a skewed join only if both sides are shuffled
+    for it.  A ``per_key`` that comes from an aggregation is already laid out
+    by the key and would not be shuffled again; the second join key, derived
+    from the first, asks for a layout of its own.
+    """
+    part = F.pmod(F.xxhash64(key), F.lit(1 << 20))
+    return rows.withColumn("_part", part).join(per_key.withColumn("_part", part), [key, "_part"], how).drop("_part")

@@ -11,7 +11,7 @@ import tempfile
 import uuid
 
 from pyspark.errors import PySparkAttributeError
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -45,7 +45,7 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df, label: str):
+def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared folder and read it back.
 
     Cuts the lineage like ``checkpoint()`` but computes the plan only once and
@@ -56,3 +56,9 @@ def materialize(df, label: str):
     path = fresh_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def materialize_measured(df: DataFrame, label: str, *metrics: Column) -> tuple[DataFrame, dict]:
+    """:func:`materialize`, with aggregates over the rows taken while they are written."""
+    seen = Observation()
+    return materialize(df.observe(seen, *metrics), label), seen.get
