@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from partymerge.llm.numbering import number_within
-from partymerge.llm.textbytes import NOT_SPACE, find_words, hash_ranges, text_slices
+from partymerge.llm.textbytes import NOT_SPACE, Texts, Words, find_words, hash_ranges, text_slices
 from partymerge.sources.storage import materialize
 
 CAPACITY = 2048
@@ -37,52 +37,77 @@ LENGTH_CLASSES = 256
 END_OF_DOCUMENT = 1
 #: The linear program ends once no pattern could save more than this share of the sequences.
 GAP = 0.002
-#: Distinct words whose token ids a Python worker remembers.
-WORDS_REMEMBERED = 1_000_000
+#: Distinct parts of words whose token ids a Python worker remembers (about 40 bytes each).
+PARTS_REMEMBERED = 3_000_000
+
+#: 1 for ASCII letters, 2 for ASCII characters that a letter never shares a token with, else 0.
+_KIND = np.array([1 if chr(b).isalpha() else 2 if 0x20 < b < 0x7F and b != ord("'") else 0 for b in range(128)] + [0] * 128,
+                 dtype=np.uint8)
 
 
 class WordTokens:
-    """Token ids of many texts, tokenising each distinct word once.
+    """Token ids of many texts, tokenising each distinct part of a word once.
 
-    The tokenizer drops white space and never joins what it separates, so a
-    text's ids are those of its words in order.
+    The tokenizer drops white space, puts letters and other characters into
+    different tokens, and ignores case.  So a text's ids are those of its parts
+    in order, and parts can be cut where an ASCII letter meets another ASCII
+    character (but an apostrophe, which may begin a contraction).
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.parts: dict[str, np.ndarray] = {}
+        self.marks = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
         self.keys = np.zeros(0, dtype=np.uint64)
         self.at = self.count = np.zeros(0, dtype=np.int64)
         self.ids = np.zeros(0, dtype=np.uint32)
-        self.parts.clear()
-
-    def _part(self, part: str) -> np.ndarray:
-        ids = self.parts.get(part)
-        if ids is None:
-            ids = self.parts[part] = np.array([t.id for t in self.tokenizer.model.tokenize(part)], dtype=np.uint32)
-        return ids
-
-    def _tokenize(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of each word; the normaliser and splitter run once over all words."""
-        special = any("<|" in w for w in words)
-        normal = "" if special else self.tokenizer.normalizer.normalize_str(" ".join(words))
-        ends = np.cumsum([len(w) + 1 for w in normal.split(" ")])
-        if special or len(ends) != len(words):
-            return [np.array(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
-        found: list[list[np.ndarray]] = [[] for _ in words]
-        parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)
-        for i, (part, _) in zip(np.searchsorted(ends, [span[0] for _, span in parts], side="right").tolist(), parts):
-            found[i].append(self._part(part))
-        none = np.zeros(0, dtype=np.uint32)
-        return [f[0] if len(f) == 1 else np.concatenate(f) if f else none for f in found]
+
+    def _tokenize(self, parts: list[bytes]) -> tuple[list[int], list[int]]:
+        """Ids of all parts in a row, and the number of ids of each."""
+        ids, count = [], []
+        tokenize = self.tokenizer.model.tokenize
+        plain = [p.isalpha() and p.islower() for p in parts]
+        odd = iter(self._tokenize_odd([p.decode() for p, own in zip(parts, plain) if not own]))
+        for part, own in zip(parts, plain):
+            found = [t.id for t in tokenize(part.decode())] if own else next(odd)
+            ids += found
+            count.append(len(found))
+        return ids, count
+
+    def _tokenize_odd(self, parts: list[str]) -> list[list[int]]:
+        """Ids of parts that are not just lower-case ASCII letters; normalised and split all at once."""
+        normal = self.tokenizer.normalizer.normalize_str(" ".join(parts))
+        ends = np.cumsum([len(p) + 1 for p in normal.split(" ")])
+        if len(ends) != len(parts) or any("<|" in p for p in parts):
+            return [e.ids for e in self.tokenizer.encode_batch(parts, add_special_tokens=False)]
+        found: list[list[int]] = [[] for _ in parts]
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+        tokenize = self.tokenizer.model.tokenize
+        for i, (piece, _) in zip(np.searchsorted(ends, [at[0] for _, at in split], side="right").tolist(), split):
+            found[i] += [t.id for t in tokenize(piece)]
+        return found
+
+    def of_texts(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and where each text's ids begin (one entry more than texts)."""
+        words, data = find_words(texts, NOT_SPACE), texts.data
+        if not any(mark in data.tobytes() for mark in self.marks):
+            # A capital before a non-ASCII byte stays, since both may form one character.
+            data = np.where(np.r_[data[1:], 0] < 0x80, texts.lowered().data, data).astype(np.uint8)
+            left, right = _KIND[data[:-1]], _KIND[data[1:]]
+            opens = np.r_[False, (left | right) == 3]
+            closes = opens.copy()
+            opens[words.start], closes[words.end] = True, True
+            start = np.flatnonzero(opens)
+            words = Words(start, np.flatnonzero(closes), np.searchsorted(start, texts.offsets))
+        ids, count = self.of(data, words.start, words.end)
+        return ids, np.r_[0, np.cumsum(count)][words.first]
 
     def of(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words in a row, and the number of ids of each word."""
+        """Ids of all byte ranges in a row, and the number of ids of each."""
         distinct, first, inverse = np.unique(hash_ranges(data, start, end), return_index=True, return_inverse=True)
-        if len(self.keys) > WORDS_REMEMBERED:
+        if len(self.keys) > PARTS_REMEMBERED:
             self._forget()
         place = np.searchsorted(self.keys, distinct)
         known = np.zeros(len(distinct), dtype=bool)
@@ -91,10 +116,9 @@ class WordTokens:
         if not known.all():
             new = first[~known]
             raw = data.tobytes()
-            ids = self._tokenize([raw[a:b].decode() for a, b in zip(start[new].tolist(), end[new].tolist())])
-            count = np.array([len(x) for x in ids], dtype=np.int64)
+            ids, count = self._tokenize([raw[a:b] for a, b in zip(start[new].tolist(), end[new].tolist())])
             at = len(self.ids) + np.cumsum(count) - count
-            self.ids = np.concatenate([self.ids, *ids])
+            self.ids = np.concatenate([self.ids, np.array(ids, dtype=np.uint32)])
             where = place[~known]
             self.keys = np.insert(self.keys, where, distinct[~known])
             self.at, self.count = np.insert(self.at, where, at), np.insert(self.count, where, count)
@@ -114,9 +138,7 @@ def _pieces(tokenizer_json: str, capacity: int, end_id: int):
         tokens = _TOKENS.get(key) or _TOKENS.setdefault(key, WordTokens(tokenizer_json))
         for batch in batches:
             for texts in text_slices(batch.column(1)):
-                words = find_words(texts, NOT_SPACE)
-                ids, count = tokens.of(texts.data, words.start, words.end)
-                ends = np.r_[0, np.cumsum(count)][words.first]
+                ids, ends = tokens.of_texts(texts)
                 doc, start, length, total, out = [], [], [], [], []
                 for i in range(texts.count):
                     own = np.append(ids[ends[i]:ends[i + 1]], np.uint32(end_id)).astype("<u4")
