@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_CHUNK = 100_000
+ROWS_PER_CHUNK = 4096
 
 
 def number_within(df: DataFrame, group: str, order: list[str], total: int, name: str = "position") -> DataFrame:
