@@ -68,8 +68,8 @@ def digits_value(c: Column | str, strip_decimal_zero: bool = True) -> Column:
     """
     t = F.trim(_col(c))
     if strip_decimal_zero:
-        t = F.regexp_replace(t, r"\.0$", "")
-    digits = F.when(t.rlike(r"^[0-9]+$"), F.regexp_replace(t, r"^0+(?=[0-9])", ""))
+        t = F.regexp_replace(t, r"\.0\z", "")
+    digits = F.when(t.rlike(r"^[0-9]+\z"), F.regexp_replace(t, r"^0+(?=[0-9])", ""))
     return digits.try_cast("decimal(38,0)").try_cast("bigint")
 
 

@@ -48,8 +48,8 @@ def period_span(df: DataFrame, start_col: str = "start_ym", end_col: str = "end_
     """
     s, e = F.col(start_col), F.col(end_col)
     ok = (F.length(s) == 6) & (F.length(e) == 6)
-    n = ((F.substring(e, 1, 4).cast("int") - F.substring(s, 1, 4).cast("int")) * 12
-         + (F.substring(e, 5, 2).cast("int") - F.substring(s, 5, 2).cast("int")) + 1)
+    n = ((F.substring(e, 1, 4).try_cast("int") - F.substring(s, 1, 4).try_cast("int")) * 12
+         + (F.substring(e, 5, 2).try_cast("int") - F.substring(s, 5, 2).try_cast("int")) + 1)
     return df.withColumns({
         "start_month": F.when(ok, month_start_from_yyyymm(s)),
         "end_month": F.when(ok, month_start_from_yyyymm(e)),

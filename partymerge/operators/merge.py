@@ -1,72 +1,39 @@
 """Merging new rows into a newest-row-per-key table stored as Parquet.
 
-The table is partitioned into hash buckets of the key.  A merge ranks the
-incoming rows per key, reads only the buckets they touch (partition
-pruning), re-ranks those buckets together with the incoming winners and
-rewrites just those buckets with dynamic partition overwrite.  Because
-"newest per key" is idempotent and order-independent, merging the same rows
-twice, or in any order, gives the same table as a full rebuild.
+Every batch writes the newest row of each of its keys to a folder of its own
+and touches no other, so a small batch costs a small write, and a stop in the
+middle of one leaves all earlier rows as they were.  Applying a batch again
+replaces only its own folder.  Readers rank the batches' rows together; since
+"newest per key" does not depend on order or repetition, the result is that of
+a full rebuild.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from partymerge.operators.dedupe import latest_per_key
 
-BUCKET = "_bucket"
 
-# Hash buckets of a new table; pass a larger number for large tables.
-DEFAULT_BUCKETS = 16
+def merge_newest(target_path: str, incoming: DataFrame, keys: Sequence[str], order: Sequence[Column], batch: int) -> None:
+    """Merge ``incoming`` into the newest-per-key table at ``target_path`` as number ``batch``.
 
-
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-        df.schema
-        return df
-    except AnalysisException as err:
-        if (err.getCondition() or "").startswith(("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")):
-            return None
-        raise
+    ``order`` ranks rows newest first and must be total.  Keys absent from
+    ``incoming`` keep their rows.  A batch may be empty, the first one too.
+    """
+    latest_per_key(incoming, keys, order).write.mode("overwrite").parquet(f"{target_path}/batch={batch}")
 
 
-def merge_newest(
-    target_path: str,
-    incoming: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    buckets: int = DEFAULT_BUCKETS,
-) -> None:
-    """Merge ``incoming`` into the newest-per-key table at ``target_path``.
+def read_merged(spark: SparkSession, target_path: str, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The merged table: the newest row of each key over all batches."""
+    return latest_per_key(spark.read.parquet(target_path).drop("batch"), keys, order)
 
-    ``order`` ranks rows newest first and must be total.  The table is
-    created on the first merge.  Keys absent from ``incoming`` keep their rows.
-    ``buckets`` must stay the same for the life of a table; size it to about
-    one gigabyte of table per bucket (a 1 TB table: about 1000 buckets).
-    """
-    spark = incoming.sparkSession
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    winners = latest_per_key(incoming, keys, order).withColumn(BUCKET, bucket)
-    current = _existing(spark, target_path)
-    if current is None:
-        merged = winners
-    else:
-        touched = incoming.select(bucket.alias(BUCKET)).distinct()
-        # At most ``buckets`` rows: a proven bound, so the broadcast is safe.
-        old = current.join(F.broadcast(touched), BUCKET, "left_semi").select(*winners.columns)
-        merged = latest_per_key(old.unionByName(winners), keys, order)
-    # Dynamic overwrite stages the new buckets and swaps them in at job
-    # commit, after every task has finished reading the old ones.  One writer
-    # per bucket keeps the table at one file per bucket.
-    (merged.repartition(F.col(BUCKET)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET).parquet(target_path))
 
+def compact(spark: SparkSession, target_path: str, new_path: str, keys: Sequence[str], order: Sequence[Column]) -> None:
+    """Write the merged table to ``new_path`` as one first batch, to be used instead once this returns.
 
-def read_merged(spark: SparkSession, target_path: str) -> DataFrame:
-    """The merged table without its bucket column."""
-    return spark.read.parquet(target_path).drop(BUCKET)
+    The old table stays as it is.  Later batches need numbers above 0.
+    """
+    read_merged(spark, target_path, keys, order).write.mode("errorifexists").parquet(f"{new_path}/batch=0")

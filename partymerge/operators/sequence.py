@@ -1,14 +1,11 @@
-"""Row lags within ordered groups, safe against very large groups.
+"""Row lags within ordered groups of any size.
 
 ``lag`` over ``Window.partitionBy(group)`` moves a whole group into one task,
-so one customer holding a third of the rows would stall the job.  The size
-of the largest group is checked first; when a group is too large the rows
-are instead range-partitioned on (group, order): the range partitioner
-samples the full sort key, so a large group is cut into many contiguous
-chunks of bounded size.  Lags are computed inside each chunk; the first rows
-of a chunk take their missing neighbours from the last rows of the preceding
-chunks of the same group, which travel through a small table holding at most
-``max(offsets)`` values per (chunk, group).
+so one customer holding a third of the rows would stall the job.  Here every
+group is cut into pieces by the value it is sorted by first (a month, a date).
+Lags are computed inside each piece; the first rows of a piece take their
+missing neighbours from the last rows of the pieces before it, which travel
+through a small table with at most ``max(offsets)`` values per piece.
 
 Ordering note: the lag of ``n`` is the value ``n`` rows *earlier* in the
 order.  With a descending month order, earlier rows are later months.
@@ -22,129 +19,62 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partymerge.functions.text import is_blank
-from partymerge.sources.storage import materialize
-
-_CHUNK = "__chunk"
-_POS = "__pos"
-_N = "__n"
-_TAIL = "__tail"
-_CARRY = "__carry"
-_GROUP = "__group"
-
-
-def _in_chunk_lag(i: int) -> str:
-    return f"__in_lag{i}"
-
-
-# Groups up to this many rows are windowed in one task each.
-DEFAULT_MAX_GROUP_ROWS = 5_000_000
-
-
-def largest_group(df: DataFrame, by: Sequence[str]) -> int:
-    """Row count of the largest ``by`` group (partial aggregation on the keys only)."""
-    if not by:
-        return df.count()
-    return df.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
 
 
 def lag_columns(
     df: DataFrame,
     column: str,
     order: Sequence[Column],
+    piece: str,
     offsets: Sequence[int] = (1, 2, 3),
     by: Sequence[str] = (),
     prefix: str | None = None,
-    max_group_rows: int | None = None,
 ) -> DataFrame:
     """Add ``{prefix}{n}`` = value of ``column`` ``n`` rows earlier within ``by``.
 
     NULL where no such row exists.  ``order`` holds sort expressions and should
-    be total within a group for a deterministic result.  ``by=()`` treats all
-    rows as one group.  When every group has at most ``max_group_rows`` rows
-    (default :data:`DEFAULT_MAX_GROUP_ROWS`) a plain window does the work (one
-    shuffle); otherwise the rows are cut into range-partitioned chunks so no
-    task holds a whole large group.
+    be total within a group for a deterministic result; the first one must sort
+    by the column ``piece``.  ``by=()`` treats all rows as one group.
     """
     prefix = prefix or f"{column}_lag"
-    by = list(by)
-    limit = DEFAULT_MAX_GROUP_ROWS if max_group_rows is None else max_group_rows
-    if largest_group(df, by) <= limit:
-        w = Window.partitionBy(*by).orderBy(*order)
-        return df.select("*", *[F.lag(column, n).over(w).alias(f"{prefix}{n}") for n in offsets])
-    return _chunked_lags(df, column, order, offsets, by, prefix)
-
-
-def _chunked_lags(
-    df: DataFrame, column: str, order: Sequence[Column], offsets: Sequence[int], by: list[str], prefix: str
-) -> DataFrame:
     k = max(offsets)
-    base_cols = df.columns
-
-    # One struct holds the group key: struct equality treats NULL fields as
-    # equal, so a NULL group key joins its carry like any other value.
-    gk = F.struct(*[F.col(b) for b in by]) if by else F.lit(0)
-    ranged = (df.repartitionByRange(*[F.col(b) for b in by], *order)
-                .withColumn(_CHUNK, F.spark_partition_id())
-                .withColumn(_GROUP, gk))
-    w_in = Window.partitionBy(_CHUNK, _GROUP).orderBy(*order)
-    w_all = w_in.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    x = ranged.select(
-        "*",
-        F.row_number().over(w_in).alias(_POS),
-        F.count(F.lit(1)).over(w_all).alias(_N),
-        *[F.lag(column, i).over(w_in).alias(_in_chunk_lag(i)) for i in range(1, k + 1)],
-    )
-    # The chunk ids come from one sampling of the range partitioner.  Both
-    # the rows and the chunk tails must see the same ids, and a lost executor
-    # must not re-derive them from another sample, so the chunked rows are
-    # written once to the shared folder and read back.
-    x = materialize(x, "lag-chunks")
-
-    # Last k rows of every (chunk, group), nearest first, as structs so a NULL
-    # value is told apart from a missing row.
-    tail_parts = [
-        F.max(F.when(F.col(_POS) == F.col(_N) - (j - 1), F.struct(F.col(column).alias("v"))))
-        for j in range(1, k + 1)
-    ]
-    tails = (x.where(F.col(_POS) > F.col(_N) - k)
-               .groupBy(_CHUNK, _GROUP)
-               .agg(F.filter(F.array(*tail_parts), lambda s: s.isNotNull()).alias(_TAIL)))
-    w_chunks = Window.partitionBy(_GROUP).orderBy(_CHUNK)
-    empty = F.slice(F.col(_TAIL), 1, 0)
-    carry = tails.select(
-        F.col(_CHUNK).alias("__c_chunk"), F.col(_GROUP).alias("__c_group"),
-        F.slice(F.concat(*[F.coalesce(F.lag(_TAIL, i).over(w_chunks), empty) for i in range(1, k + 1)]),
-                1, k).alias(_CARRY),
-    )
-
-    # Only the first k rows of a chunk can reach into earlier chunks, so only
-    # they meet the carry table; all other rows keep their in-chunk lags.
-    cond = (F.col(_CHUNK) == F.col("__c_chunk")) & (F.col(_GROUP) == F.col("__c_group"))
-    heads = x.where(F.col(_POS) <= k).join(carry, cond, "left")
-    head_lags = {}
-    for n in offsets:
-        from_carry = F.get(F.col(_CARRY), F.lit(n) - F.col(_POS)).getField("v")
-        head_lags[f"{prefix}{n}"] = F.when(F.col(_POS) > n, F.col(_in_chunk_lag(n))).otherwise(from_carry)
-    rest = x.where(F.col(_POS) > k).select(
-        *base_cols, *[F.col(_in_chunk_lag(n)).alias(f"{prefix}{n}") for n in offsets])
-    return rest.unionByName(heads.select(*base_cols, *[v.alias(name) for name, v in head_lags.items()]))
+    # Structs with equal NULL fields are equal, so NULL keys behave like any other.
+    rows = df.withColumn("_piece", F.struct(F.struct(F.lit(0), *by).alias("group"), F.col(piece).alias("at")))
+    inside = Window.partitionBy("_piece").orderBy(*order)
+    rows = rows.select("*", F.row_number().over(inside).alias("_pos"),
+                       F.lead(F.lit(1), k).over(inside).isNull().alias("_last"),
+                       *[F.lag(column, i).over(inside).alias(f"_lag{i}") for i in range(1, k + 1)])
+    # The last rows of each piece, nearest first, as structs so a NULL value is told apart from a missing row.
+    tails = (rows.where("_last").groupBy("_piece")
+             .agg(F.sort_array(F.collect_list(F.struct("_pos", F.col(column).alias("value"))), asc=False).alias("_tail"))
+             .select("_piece", "_tail", F.col("_piece.group").alias("_group"), F.col("_piece.at").alias(piece)))
+    pieces = Window.partitionBy("_group").orderBy(order[0])
+    none = F.slice("_tail", 1, 0)
+    before = F.concat(*[F.coalesce(F.lag("_tail", i).over(pieces), none) for i in range(1, k + 1)])
+    carried = tails.select("_piece", F.slice(before, 1, k).alias("_before"))
+
+    def lagged(n: int) -> Column:
+        return F.when(F.col("_pos") > n, F.col(f"_lag{n}")).otherwise(F.get("_before", F.lit(n) - F.col("_pos"))["value"])
+
+    return (rows.join(carried, "_piece", "left")
+            .select(*df.columns, *[lagged(n).alias(f"{prefix}{n}") for n in offsets]))
 
 
 def next_available(
     df: DataFrame,
     column: str,
     order: Sequence[Column],
+    piece: str,
     out: str,
     limit: int = 3,
     by: Sequence[str] = (),
-    max_group_rows: int | None = None,
 ) -> DataFrame:
     """Add ``out``: nearest non-blank value among the ``limit`` preceding rows.
 
     The row's own value is never used; NULL when none of them qualifies.
     """
     prefix = f"__na_{column}_"
-    lagged = lag_columns(df, column, order, range(1, limit + 1), by, prefix, max_group_rows)
+    lagged = lag_columns(df, column, order, piece, range(1, limit + 1), by, prefix)
     picks = [F.when(~is_blank(F.col(f"{prefix}{i}")), F.col(f"{prefix}{i}")) for i in range(1, limit + 1)]
     return (lagged.withColumn(out, F.coalesce(*picks))
                   .drop(*[f"{prefix}{i}" for i in range(1, limit + 1)]))
@@ -154,10 +84,10 @@ def bounded_backfill(
     df: DataFrame,
     column: str,
     order: Sequence[Column],
+    piece: str,
     limit: int = 3,
     by: Sequence[str] = (),
     next_col: str | None = None,
-    max_group_rows: int | None = None,
 ) -> DataFrame:
     """Replace a blank value with the nearest non-blank one at most ``limit`` rows earlier.
 
@@ -166,7 +96,7 @@ def bounded_backfill(
     With ``next_col`` the donor column is kept under that name.
     """
     nxt = next_col or f"__next_{column}"
-    filled = next_available(df, column, order, nxt, limit, by, max_group_rows)
+    filled = next_available(df, column, order, piece, nxt, limit, by)
     filled = filled.withColumn(
         column, F.when(is_blank(F.col(column)) & F.col(nxt).isNotNull(), F.col(nxt)).otherwise(F.col(column)))
     return filled if next_col else filled.drop(nxt)

@@ -23,8 +23,7 @@ from partymerge.functions.text import (
     not_blank,
     recode_exact_expr,
 )
-from partymerge.operators.broadcast import broadcast_if_small
-from partymerge.operators.combine import union_all
+from partymerge.operators.combine import join_per_key, union_all
 from partymerge.operators.dedupe import latest_per_key, with_position
 from partymerge.operators.filters import filter_date_in_months, window_bounds
 from partymerge.operators.projection import typed_null_columns
@@ -242,7 +241,7 @@ def party_name_changes(party: DataFrame) -> DataFrame:
     versions = _versions(party).select(
         "instance", "customer_id", "approval_date",
         F.struct(F.col("customer_name").alias("name")).alias("_version"))
-    lagged = lag_columns(versions, "_version", [F.col("approval_date").asc()], (1,),
+    lagged = lag_columns(versions, "_version", [F.col("approval_date").asc()], "approval_date", (1,),
                          by=["instance", "customer_id"], prefix="_prev")
     prev = F.col("_prev1")
     return (lagged.where(prev.isNotNull()
@@ -275,7 +274,7 @@ WHERE k > 1 AND previous_name IS DISTINCT FROM customer_name"""
 def party_validity_intervals(party: DataFrame) -> DataFrame:
     """Each version's validity: from its approval date to the day before the next one."""
     versions = _versions(party).select("instance", "customer_id", "approval_date", "serial_number")
-    lagged = lag_columns(versions, "approval_date", [F.col("approval_date").desc()], (1,),
+    lagged = lag_columns(versions, "approval_date", [F.col("approval_date").desc()], "approval_date", (1,),
                          by=["instance", "customer_id"], prefix="_next")
     return lagged.select(
         "instance", "customer_id", F.col("approval_date").alias("effective_from"),
@@ -438,21 +437,31 @@ def party_latest_as_of_periods(party: DataFrame, periods: DataFrame,
     Rows are first reduced to the newest per (key, approval month), with the
     pre-shuffle top-1 limit.  A running maximum over each key's months (a
     window bounded by the calendar, so a busy customer cannot skew it) gives
-    the winner as known after each month; every month then joins exactly the
-    windows that end before the key's next active month.  The work is
-    proportional to the output, never to windows times rows.
+    the winner as known after each month.  Windows are numbered by their end;
+    each month's winner holds from the first window that ends in or after the
+    month to the one before the key's next month, so the work is proportional
+    to the output, never to windows times rows.
     """
     ranked_rows = as_ranked_rows(union_sources([party.where(F.col("approval_date").isNotNull())], cfg))
     ranked_rows = ranked_rows.withColumn("_ym", yyyymm_of_date("approval_date_orig"))
     per_month = latest_per_key(ranked_rows, [*PARTY_KEY, "_ym"], rank_order())
+    # One row per reporting window, a dimension of a few dozen rows.
+    numbered = _windows(periods).where(F.col("end_ym").isNotNull()).select(
+        "part_no", F.col("end_ym").alias("_end"),
+        F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("end_ym", "part_no")).alias("_window"))
+    months = (party.select(yyyymm_of_date("approval_date").alias("_ym")).distinct()
+              .join(numbered, F.col("_end") >= F.col("_ym"))
+              .groupBy("_ym").agg(F.min("_window").alias("_first"), F.max("_window").alias("_last")))
     by_month = Window.partitionBy(*PARTY_KEY).orderBy("_ym")
     # Descending with NULLs last on every field is what ``max`` of a struct
     # gives, since NULL fields compare lowest.
     best = F.max(F.struct(*_RANK_FIELDS)).over(by_month.rowsBetween(Window.unboundedPreceding, 0))
-    running = per_month.select("_ym", F.lead("_ym").over(by_month).alias("_next"), best.alias("_best"))
-    windows = _windows(periods).select("part_no", F.col("end_ym").alias("_end"))
-    covers = (F.col("_end") >= F.col("_ym")) & (F.col("_next").isNull() | (F.col("_end") < F.col("_next")))
-    expanded = running.join(broadcast_if_small(windows), covers)
+    # A month after every window has no first one, and none after it has.
+    running = (per_month.join(months, "_ym", "left")
+               .select("_first", "_last", F.lead("_first").over(by_month).alias("_next"), best.alias("_best"))
+               .withColumn("_to", F.coalesce(F.col("_next") - 1, F.col("_last"))).where("_first <= _to"))
+    expanded = (running.select("_best", F.explode(F.sequence("_first", "_to")).alias("_window"))
+                .join(numbered, "_window"))
     winner = [F.col("_best").getField(c).alias(c) for c in RANKED_COLUMNS]
     return expanded.select("part_no", *winner).select(
         "part_no", "region", recode_exact_expr("instance", cfg.instance_renames).alias("instance"),
@@ -484,6 +493,20 @@ FROM (
 
 # ---------------------------------------------------------------- link sizes
 
+def _join_by_number(latest: DataFrame, per_customer: DataFrame, number: str) -> DataFrame:
+    """Left join party records with rows of numeric customers, by the value of their id.
+
+    An id without a numeric value matches nothing; it gets a hash in place of
+    the number, so that such records spread over all tasks.
+    """
+    value = digits_value("customer_id", strip_decimal_zero=False)
+    keyed = latest.select("instance", "customer_id", "serial_number_orig",
+                          F.coalesce(value, F.xxhash64("instance", "customer_id", "serial_number_orig")).alias("_num"),
+                          value.isNotNull().alias("_numeric"))
+    return keyed.join(per_customer.withColumn("_is_number", F.lit(1) == F.lit(1)),
+                      (F.col("_num") == F.col(number)) & (F.col("_numeric") == F.col("_is_number")), "left")
+
+
 def party_link_enriched(latest: DataFrame, link_counts: DataFrame) -> DataFrame:
     """Party records with the link rows and distinct underlying customers of their id.
 
@@ -492,19 +515,10 @@ def party_link_enriched(latest: DataFrame, link_counts: DataFrame) -> DataFrame:
     """
     counts = link_counts.select(F.col("customer_id").alias("_link_customer"), "link_rows",
                                 "distinct_underlying")
-    keyed = latest.select("instance", "customer_id", "serial_number_orig",
-                          digits_value("customer_id", strip_decimal_zero=False).alias("_num"))
-    # Ids without a numeric value can never match; they bypass the join so
-    # that their NULL keys do not all hash into one task.
-    joined = keyed.where(F.col("_num").isNotNull()).join(counts, F.col("_num") == F.col("_link_customer"), "left")
-    unmatched = keyed.where(F.col("_num").isNull()).select(
+    return _join_by_number(latest, counts, "_link_customer").select(
         "instance", "customer_id", "serial_number_orig",
-        F.lit(None).cast("bigint").alias("link_rows"), F.lit(None).cast("bigint").alias("distinct_underlying"))
-    both = joined.select("instance", "customer_id", "serial_number_orig", "link_rows",
-                         "distinct_underlying").unionByName(unmatched)
-    return both.select("instance", "customer_id", "serial_number_orig",
-                       F.coalesce("link_rows", F.lit(0)).cast("bigint").alias("link_rows"),
-                       F.coalesce("distinct_underlying", F.lit(0)).cast("bigint").alias("distinct_underlying"))
+        F.coalesce("link_rows", F.lit(0)).cast("bigint").alias("link_rows"),
+        F.coalesce("distinct_underlying", F.lit(0)).cast("bigint").alias("distinct_underlying"))
 
 
 def party_link_enriched_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -573,19 +587,9 @@ def party_link_groups(latest: DataFrame, groups: DataFrame) -> DataFrame:
     """
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     members = groups.join(sizes, "group_id").select(F.col("member_id").alias("_member"), "group_id", "group_size")
-    keyed = latest.select("instance", "customer_id", "serial_number_orig",
-                          digits_value("customer_id", strip_decimal_zero=False).alias("_num"))
-    # Ids without a numeric value bypass the join (their NULL keys would all
-    # hash into one task).
-    matched = (keyed.where(F.col("_num").isNotNull())
-               .join(members, F.col("_num") == F.col("_member"), "left")
-               .select("instance", "customer_id", "serial_number_orig", "group_id", "group_size"))
-    unmatched = keyed.where(F.col("_num").isNull()).select(
-        "instance", "customer_id", "serial_number_orig",
-        F.lit(None).cast("bigint").alias("group_id"), F.lit(None).cast("bigint").alias("group_size"))
-    return (matched.unionByName(unmatched)
-            .select("instance", "customer_id", "serial_number_orig", "group_id",
-                    F.coalesce("group_size", F.lit(0)).cast("bigint").alias("group_size")))
+    return _join_by_number(latest, members, "_member").select(
+        "instance", "customer_id", "serial_number_orig", "group_id",
+        F.coalesce("group_size", F.lit(0)).cast("bigint").alias("group_size"))
 
 
 def party_link_groups_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -615,8 +619,7 @@ def party_name_groups(party: DataFrame, cfg: Consolidation = DEFAULTS) -> DataFr
     once with its group's entry and instance counts — the input identifier
     matching needs, in output linear in the entries rather than one row per
     pair.  The group counts are partial aggregations joined back on the
-    name, a many-to-one join that adaptive execution splits when one name is
-    very common.
+    name in a join that Spark can split when one name is very common.
     """
     usable = party.where(not_blank("instance") & not_blank("customer_id") & not_blank("customer_name"))
     entries = usable.select(
@@ -626,7 +629,7 @@ def party_name_groups(party: DataFrame, cfg: Consolidation = DEFAULTS) -> DataFr
     stats = (entries.groupBy("name_norm")
              .agg(F.count(F.lit(1)).alias("entry_count"), F.countDistinct("instance").alias("instance_count"))
              .where(F.col("instance_count") >= 2))
-    return entries.join(stats, "name_norm").select(
+    return join_per_key(entries, stats, "name_norm").select(
         "name_norm", "instance", "customer_id", "entry_count", "instance_count")
 
 

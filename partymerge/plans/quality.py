@@ -64,16 +64,10 @@ def split_quarantine(party: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_quarantine(party: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write the clean and the quarantined rows as two Parquet tables.
-
-    The reasons are computed once and checkpointed, so both outputs come
-    from the same evaluation of the checks.
-    """
-    checked = quarantine_reasons(party).checkpoint(eager=True)
-    checked.where(F.size("reasons") == 0).drop("reasons").write.mode("errorifexists").parquet(clean_path)
-    checked.where(F.size("reasons") > 0).select(
-        "source_name", "serial_number", "instance", "customer_id", "approval_date", "reasons"
-    ).write.mode("errorifexists").parquet(quarantine_path)
+    """Write the clean and the quarantined rows as two Parquet tables."""
+    clean, quarantined = split_quarantine(party)
+    clean.write.mode("errorifexists").parquet(clean_path)
+    quarantined.write.mode("errorifexists").parquet(quarantine_path)
 
 
 def party_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:

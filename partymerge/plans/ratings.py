@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from partymerge.functions.dates import month_end
 from partymerge.functions.text import is_blank, not_blank
-from partymerge.operators.broadcast import broadcast_if_small
 from partymerge.operators.calendar import month_spine
 from partymerge.operators.dedupe import latest_per_key
 from partymerge.operators.sequence import bounded_backfill, lag_columns, next_available
@@ -29,7 +28,7 @@ READING_COLUMNS = ("rating_id", "customer_id", "yyyymm", "rating")
 
 def valid_readings(ratings: DataFrame) -> DataFrame:
     """Readings whose month is exactly six ASCII digits, with ``yyyy`` and ``mm``."""
-    return (ratings.where(F.col("yyyymm").rlike(r"^[0-9]{6}$"))
+    return (ratings.where(F.col("yyyymm").rlike(r"^[0-9]{6}\z"))
             .withColumn("yyyy", F.substring("yyyymm", 1, 4))
             .withColumn("mm", F.substring("yyyymm", 5, 2)))
 
@@ -51,7 +50,7 @@ FROM monthly_rating CROSS JOIN range(1, 13) t(i) WHERE regexp_full_match(yyyymm,
 
 def rating_lags(ratings: DataFrame, look_ahead: int = DEFAULTS.look_ahead) -> DataFrame:
     """Each reading with the raw ratings of the next readings in time."""
-    return lag_columns(ratings.select(*READING_COLUMNS), "rating", reading_order(),
+    return lag_columns(ratings.select(*READING_COLUMNS), "rating", reading_order(), "yyyymm",
                        range(1, look_ahead + 1), by=["customer_id"], prefix="rating_lag")
 
 
@@ -82,7 +81,7 @@ FROM ({_LAGS_SQL}) l"""
 
 def rating_next_available(ratings: DataFrame, look_ahead: int = DEFAULTS.look_ahead) -> DataFrame:
     """Each reading with the nearest usable rating among the next readings."""
-    return next_available(ratings.select(*READING_COLUMNS), "rating", reading_order(), "next_rating",
+    return next_available(ratings.select(*READING_COLUMNS), "rating", reading_order(), "yyyymm", "next_rating",
                           look_ahead, by=["customer_id"])
 
 
@@ -96,7 +95,7 @@ RATING_NEXT_AVAILABLE_SQL = _NEXT_SQL
 
 def rating_backfill(ratings: DataFrame, look_ahead: int = DEFAULTS.look_ahead) -> DataFrame:
     """Blank readings filled from the nearest later usable reading (original values only)."""
-    return bounded_backfill(ratings.select(*READING_COLUMNS), "rating", reading_order(), look_ahead,
+    return bounded_backfill(ratings.select(*READING_COLUMNS), "rating", reading_order(), "yyyymm", look_ahead,
                             by=["customer_id"])
 
 
@@ -115,22 +114,21 @@ FROM ({_NEXT_SQL}) n"""
 def rating_month_lookup(ratings: DataFrame, look_ahead: int = DEFAULTS.look_ahead) -> DataFrame:
     """Per customer, every month of observed years with its reading and gap fill.
 
-    Months without a reading come from the calendar by an anti-join against
-    the distinct reading months (both sides at most one row per key), so a
-    customer with many readings never skews a join.
+    The months that a customer's readings leave out in a year are found where
+    that year's months are gathered (at most twelve), without a join.
     """
     readings = valid_readings(ratings).select("customer_id", "yyyy", "mm", "rating_id", "rating")
-    calendar = month_spine(readings, "yyyy", by=["customer_id"])
+    months = [f"{m:02d}" for m in range(1, 13)]
     # A reading's year is observed by definition, so it lies in the calendar
     # exactly when its month is a real month: a filter, not a join.
-    in_calendar = readings.where(F.col("mm").isin([f"{m:02d}" for m in range(1, 13)]))
-    empty_months = (calendar.join(readings.select("customer_id", "yyyy", "mm").distinct(),
-                                  ["customer_id", "yyyy", "mm"], "left_anti")
-                    .select("customer_id", "yyyy", "mm", F.lit(None).cast("bigint").alias("rating_id"),
+    in_calendar = readings.where(F.col("mm").isin(months))
+    missing = F.array_except(F.array(*map(F.lit, months)), F.collect_set("mm"))
+    empty_months = (readings.groupBy("customer_id", "yyyy").agg(missing.alias("mm"))
+                    .select("customer_id", "yyyy", F.explode("mm").alias("mm"), F.lit(None).cast("bigint").alias("rating_id"),
                             F.lit(None).cast("string").alias("rating")))
     rows = in_calendar.unionByName(empty_months)
     order = [F.col("yyyy").desc(), F.col("mm").desc(), F.col("rating_id").asc_nulls_first()]
-    rows = next_available(rows, "rating", order, "next_rating", look_ahead, by=["customer_id"])
+    rows = next_available(rows, "rating", order, "yyyy", "next_rating", look_ahead, by=["customer_id"])
     filled = (F.when(not_blank("rating"), F.col("rating"))
               .when(F.col("next_rating").isNotNull(), F.col("next_rating"))
               .otherwise(F.col("rating")))
@@ -183,12 +181,14 @@ WHERE rn = 1"""
 def rating_period_coverage(ratings: DataFrame, periods: DataFrame) -> DataFrame:
     """Per reporting window: customers with a usable rating and usable readings.
 
-    Readings join the small window table by broadcast (no shuffle of the
-    readings); every window gets a row, with zeros when nothing falls in it.
+    Only the distinct month texts are compared with the windows; readings then
+    join them by month.  Every window gets a row, with zeros when nothing falls in it.
     """
     windows = periods.select("part_no", "start_ym", "end_ym")
     usable = ratings.where(~is_blank("rating")).select("customer_id", "yyyymm")
-    hits = usable.join(broadcast_if_small(windows), F.col("yyyymm").between(F.col("start_ym"), F.col("end_ym")))
+    months = (ratings.select("yyyymm").distinct()
+              .join(windows, F.col("yyyymm").between(F.col("start_ym"), F.col("end_ym"))).select("yyyymm", "part_no"))
+    hits = usable.join(months, "yyyymm")
     counts = hits.groupBy("part_no").agg(F.countDistinct("customer_id").alias("customers"),
                                          F.count(F.lit(1)).alias("readings"))
     return (windows.select("part_no").join(counts, "part_no", "left")
@@ -221,7 +221,7 @@ def rating_migrations(ratings: DataFrame) -> DataFrame:
     """
     usable = valid_readings(ratings).where(not_blank("rating")).select(
         "customer_id", "yyyymm", "rating_id", F.struct(F.col("rating").alias("r")).alias("_reading"))
-    lagged = lag_columns(usable, "_reading", [F.col("yyyymm").asc(), F.col("rating_id").asc()], (1,),
+    lagged = lag_columns(usable, "_reading", [F.col("yyyymm").asc(), F.col("rating_id").asc()], "yyyymm", (1,),
                          by=["customer_id"], prefix="_prev")
     prev = F.col("_prev1").getField("r")
     return (lagged.where(F.col("_prev1").isNotNull() & (prev != F.col("_reading").getField("r")))

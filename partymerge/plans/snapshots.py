@@ -30,7 +30,7 @@ def snapshot_names(audit: DataFrame, marker: str = DEFAULTS.snapshot_marker) ->
     never create calendar years.
     """
     names = filter_contains(audit, "detail_table", marker).select(F.col("detail_table").alias("name")).distinct()
-    return period_from_suffix(names, "name").where(F.col("yyyy").rlike(r"^[0-9]{4}$")).select("name", "yyyy", "mm")
+    return period_from_suffix(names, "name").where(F.col("yyyy").rlike(r"^[0-9]{4}\z")).select("name", "yyyy", "mm")
 
 
 def lookup_rows(names: DataFrame, look_ahead: int = DEFAULTS.look_ahead) -> DataFrame:
@@ -40,7 +40,7 @@ def lookup_rows(names: DataFrame, look_ahead: int = DEFAULTS.look_ahead) -> Data
     joined = left_join_trimmed(calendar, claimed, ["yyyy", "mm"], right_prefix="n_")
     rows = coalesce_keys(joined, {"yyyy": ("yyyy", "n_yyyy"), "mm": ("mm", "n_mm")}).select("own_name", "yyyy", "mm")
     order = [F.col("yyyy").desc(), F.col("mm").desc(), F.col("own_name").asc_nulls_first()]
-    rows = next_available(rows, "own_name", order, "next_snapshot", look_ahead)
+    rows = next_available(rows, "own_name", order, "yyyy", "next_snapshot", look_ahead)
     rows = add_month_end(rows, "yyyy", "mm")
     return rows.withColumn("snapshot_name", F.coalesce("own_name", "next_snapshot"))
 

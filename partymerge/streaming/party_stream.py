@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from partymerge.operators.merge import DEFAULT_BUCKETS
 from partymerge.plans.tables import PARTY_APPLICATION
 from partymerge.plans.upserts import merge_party_batch, read_party_table
 from partymerge.sources.storage import fresh_dir
@@ -15,19 +14,18 @@ from partymerge.streaming.files import stream_reader as _reader
 
 def start_party_latest_stream(spark: SparkSession, source_dir: str, file_glob: str, schema: StructType,
                               target_path: str, checkpoint_path: str, available_now: bool = True,
-                              max_files_per_trigger: int | None = None,
-                              buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+                              max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stream applications from ``source_dir`` (files matching ``file_glob``) into the party table.
 
     The table lives at ``target_path``; progress is kept at ``checkpoint_path``.
 
-    Every micro-batch is merged in place: a late application replaces the
-    stored record of its customer only when it ranks higher.  The merge is
-    idempotent, so a batch replayed after a restart leaves the table as is.
+    A late application replaces its customer's record only when it ranks
+    higher.  A micro-batch replayed after a stop replaces its own rows only, so
+    no row is lost or counted twice.
     """
     stream = _reader(spark, schema, file_glob, max_files_per_trigger).parquet(source_dir)
     writer = (stream.writeStream
-              .foreachBatch(lambda batch, _batch_id: merge_party_batch(target_path, batch, buckets=buckets))
+              .foreachBatch(lambda batch, number: merge_party_batch(target_path, batch, number))
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

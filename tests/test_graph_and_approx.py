@@ -58,6 +58,18 @@ def test_ultimate_parent_with_chains_branches_and_cycles(spark):
                    5: (None, False), 6: (None, False), 7: (None, False), 8: (8, True)}
 
 
+def test_deep_chains_settle_in_few_rounds(spark, monkeypatch):
+    from partymerge.operators import graph as steps
+    stored, write = [], steps.materialize_measured
+    monkeypatch.setattr(steps, "materialize_measured", lambda *a: stored.append(a[1]) or write(*a))
+    # A made-up chain of 2,000 links under customer 0, and a cycle with a tail.
+    rows = [(i, i + 1) for i in range(2000)] + [(9001, 9002), (9002, 9001), (9002, 9003)]
+    df = spark.createDataFrame(rows, "customer_id long, underlying_customer_id long")
+    got = {r["customer_id"]: r["ultimate_parent_id"] for r in graph.ultimate_parent(df).collect()}
+    assert got == {i: 0 for i in range(2001)} | {9001: None, 9002: None, 9003: None}
+    assert len(stored) <= 15
+
+
 def _within(est, exact, frac=0.05):
     return abs(est - exact) <= math.ceil(frac * exact)
 

@@ -1,4 +1,4 @@
-"""In-place merges and streams end equal to a full rebuild, and replays change nothing."""
+"""Merges and streams end equal to a full rebuild, and replays change nothing."""
 
 from __future__ import annotations
 
@@ -8,9 +8,11 @@ import os
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from pyspark.sql import functions as F
 
+from partymerge.operators.merge import compact
 from partymerge.plans import links, party, snapshots, upserts
 from partymerge.plans.tables import AUDIT_LOG, CUSTOMER_LINK, PARTY_APPLICATION, table
 from partymerge.streaming.link_stream import start_linked_customers_stream
@@ -28,15 +30,37 @@ def test_party_upsert_equals_rebuild_and_is_idempotent(spark, tmp_path):
     merged = upserts.party_latest_upsert(spark, apps, target)
     expected = party.party_latest([apps]).collect()
     assert_same_bag(merged, expected)
-    upserts.merge_party_batch(target, apps.where(F.col("ingested_at") >= F.lit(upserts.DEFAULT_CUTOFF)))
+    upserts.merge_party_batch(target, apps.where(F.col("ingested_at") >= F.lit(upserts.DEFAULT_CUTOFF)), 1)
     assert_same_bag(upserts.read_party_table(spark, target), expected)
+    compact(spark, target, f"{target}-2", party.PARTY_KEY, party.rank_order())
+    assert_same_bag(upserts.read_party_table(spark, f"{target}-2"), expected)
+
+
+def test_stopped_and_empty_batches(spark, tmp_path):
+    apps = table(spark, ODD, PARTY_APPLICATION)
+    early = apps.where(F.col("ingested_at") < F.lit(upserts.DEFAULT_CUTOFF))
+    late = apps.where(F.col("ingested_at") >= F.lit(upserts.DEFAULT_CUTOFF))
+    target = str(tmp_path / "party")
+    upserts.merge_party_batch(target, apps.where("false"), 0)
+    assert upserts.read_party_table(spark, target).count() == 0
+    upserts.merge_party_batch(target, early, 1)
+    before = upserts.read_party_table(spark, target).collect()
+    # A merge that stops half way: one task's rows fail after others were written.
+    broken = late.withColumn("serial_number", F.when(F.col("serial_number") == late.agg(F.max("serial_number")).first()[0],
+                                                     F.raise_error(F.lit("stopped"))).otherwise(F.col("serial_number")))
+    with pytest.raises(Exception, match="stopped"):
+        upserts.merge_party_batch(target, broken, 2)
+    assert_same_bag(upserts.read_party_table(spark, target), before)
+    for _ in range(2):
+        upserts.merge_party_batch(target, late, 2)
+    assert_same_bag(upserts.read_party_table(spark, target), party.party_latest([apps]).collect())
 
 
 def test_link_upsert_in_reverse_order(spark, tmp_path):
     rows = table(spark, ODD, CUSTOMER_LINK)
     target = str(tmp_path / "links")
-    upserts.merge_link_batch(target, rows.where(F.col("ingested_at") >= F.lit(upserts.DEFAULT_CUTOFF)))
-    upserts.merge_link_batch(target, rows.where(F.col("ingested_at") < F.lit(upserts.DEFAULT_CUTOFF)))
+    upserts.merge_link_batch(target, rows.where(F.col("ingested_at") >= F.lit(upserts.DEFAULT_CUTOFF)), 0)
+    upserts.merge_link_batch(target, rows.where(F.col("ingested_at") < F.lit(upserts.DEFAULT_CUTOFF)), 1)
     assert_same_bag(upserts.read_link_current(spark, target), links.link_current(rows).collect())
 
 

@@ -107,14 +107,9 @@ def test_distinct_sort_position_and_views(spark):
     assert out.first()["n"] == 2
 
 
-def test_broadcast_only_when_small_and_window_bounds(spark):
+def test_window_bounds(spark):
     import pytest
-    from partymerge.operators.broadcast import broadcast_if_small
     from partymerge.operators.filters import window_bounds
-    small, big = spark.range(5), spark.range(50)
-    plan_small = spark.range(1000).join(broadcast_if_small(small, 10), "id")._jdf.queryExecution().optimizedPlan().toString()
-    plan_big = spark.range(1000).join(broadcast_if_small(big, 10), "id")._jdf.queryExecution().optimizedPlan().toString()
-    assert "broadcast" in plan_small.lower() and "broadcast" not in plan_big.lower()
     w = spark.createDataFrame([(1, "201606", "201612"), (2, "201701", "201706"), (2, "201707", "201712")],
                               "part_no int, start_ym string, end_ym string")
     assert window_bounds(w, 1) == ("201606", "201612")

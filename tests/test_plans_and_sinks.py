@@ -90,18 +90,41 @@ def test_manifest_of_catalog_tables(spark, tmp_path):
         [("CORE_KL", "0002", None), ("CORE_KL", "2", "9")]
 
 
-def test_lag_paths_plan_as_intended(spark):
+def test_planning_lags_runs_no_job(spark):
+    from partymerge.plans import ratings
+    rows = spark.createDataFrame([(1, 1, "202101", "3"), (2, 1, "202102", "4")],
+                                 "rating_id long, customer_id long, yyyymm string, rating string")
+    spark.sparkContext.setJobGroup("planning", "only planned")
+    lagged = ratings.rating_lags(rows)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+    assert {r["rating_id"]: r["rating_lag1"] for r in lagged.collect()} == {1: "4", 2: None}
+
+
+@pytest.mark.parametrize("step", ["hub", "name"])
+def test_a_hot_key_is_split(spark, step):
+    """Made-up rows in which one key holds most rows: Spark must deal them to several tasks."""
     from pyspark.sql import functions as F
-    from partymerge.operators.sequence import lag_columns
-    # Made-up rows: one large group and many small ones.
-    df = spark.range(2000).select(F.when(F.col("id") < 1500, 0).otherwise(F.col("id") % 50).alias("g"),
-                                  F.col("id"), F.col("id").cast("string").alias("v"))
-    order = [F.col("id").asc()]
-    plain = _plan(lag_columns(df, "v", order, (1,), by=["g"]))
-    assert "hashpartitioning(g" in plain and "rangepartitioning" not in plain
-    chunked = lag_columns(df, "v", order, (1,), by=["g"], max_group_rows=100)
-    got = {r["id"]: r["v_lag1"] for r in chunked.collect()}
-    assert got[0] is None and got[1499] == "1498" and got[1550] == "1500"
+    from partymerge.operators.graph import _large_star
+    from partymerge.plans.party import party_name_groups
+    low = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+           "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.autoBroadcastJoinThreshold": "-1",
+           "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "64k"}
+    before = {k: spark.conf.get(k, None) for k in low}
+    try:
+        for k, v in low.items():
+            spark.conf.set(k, v)
+        many = spark.range(0, 60_000, 1, 12)
+        if step == "hub":
+            out = _large_star(many.select((F.col("id") + 10).alias("a"), F.when(F.col("id") % 10 > 0, 1).otherwise(F.col("id")).alias("b")))
+        else:
+            out = party_name_groups(many.select(
+                F.concat(F.lit("I"), F.col("id") % 3).alias("instance"), F.col("id").cast("string").alias("customer_id"),
+                F.when(F.col("id") % 10 > 0, "Same Name").otherwise(F.col("id").cast("string")).alias("customer_name")))
+        out.collect()
+        assert "skew=true" in out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def test_link_source_report_over_a_manifest(spark):

@@ -53,7 +53,7 @@ def test_backfill_never_changes_usable_values_or_reaches_past_three(spark, data)
     indexed = [(i, c, o, v) for i, (c, o, v) in enumerate(data)]
     df = spark.createDataFrame(indexed, "id long, c int, o int, v string")
     order = [F.col("o").desc(), F.col("id").asc()]
-    out = {r["id"]: r["v"] for r in bounded_backfill(df, "v", order, 3, by=["c"], max_group_rows=0).collect()}
+    out = {r["id"]: r["v"] for r in bounded_backfill(df, "v", order, "o", 3, by=["c"]).collect()}
     for i, c, o, v in indexed:
         if v is not None and v.strip(" ") != "":
             assert out[i] == v
@@ -77,7 +77,7 @@ def _digits_py(text):
 
 id_texts = st.one_of(
     st.none(),
-    st.text(alphabet=" 0123456789.x\t-", max_size=12),
+    st.text(alphabet=" 0123456789.x\t\n-", max_size=12),
     st.integers(0, 2**64).map(str),
     st.integers(0, 10**6).map(lambda i: f"{i:014d}"),
     st.integers(0, 10**6).map(lambda i: f" {i}.0 "),

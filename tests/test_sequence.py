@@ -2,8 +2,8 @@
 
 All rows are made up for the test.
 
-The rows are spread over many range partitions, with one group much larger
-than the others, so lags must cross chunk boundaries correctly.
+One group is much larger than the others, and many pieces hold fewer rows than
+the lags reach back, so lags must cross several pieces.
 """
 
 from __future__ import annotations
@@ -48,29 +48,25 @@ def _rows(seed, n=600):
     return rows
 
 
-@pytest.mark.parametrize("seed, max_group_rows", [(1, 0), (2, 0), (3, 0), (4, 10_000)])
-def test_lags_cross_chunks(spark, seed, max_group_rows):
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_lags_cross_pieces(spark, seed):
     rows = _rows(seed)
     df = spark.createDataFrame(rows, "id long, grp long, ord long, val string").repartition(7)
     order = [F.col("ord").desc(), F.col("id").asc()]
     got = {r["id"]: [r["val_lag1"], r["val_lag2"], r["val_lag3"]]
-           for r in lag_columns(df, "val", order, (1, 2, 3), by=["grp"],
-                                         max_group_rows=max_group_rows).collect()}
+           for r in lag_columns(df, "val", order, "ord", (1, 2, 3), by=["grp"]).collect()}
     exp = _brute(rows, 3)
     assert got == {i: v[0] for i, v in exp.items()}
 
 
-@pytest.mark.parametrize("max_group_rows", [0, 10_000])
-def test_next_available_and_backfill(spark, max_group_rows):
+def test_next_available_and_backfill(spark):
     rows = _rows(9)
     df = spark.createDataFrame(rows, "id long, grp long, ord long, val string")
     order = [F.col("ord").desc(), F.col("id").asc()]
     exp = _brute(rows, 3)
-    nxt = {r["id"]: r["nxt"] for r in next_available(df, "val", order, "nxt", 3, by=["grp"],
-                                                                max_group_rows=max_group_rows).collect()}
+    nxt = {r["id"]: r["nxt"] for r in next_available(df, "val", order, "ord", "nxt", 3, by=["grp"]).collect()}
     assert nxt == {i: v[1] for i, v in exp.items()}
-    filled = {r["id"]: r["val"] for r in bounded_backfill(df, "val", order, 3, by=["grp"],
-                                                                   max_group_rows=max_group_rows).collect()}
+    filled = {r["id"]: r["val"] for r in bounded_backfill(df, "val", order, "ord", 3, by=["grp"]).collect()}
     assert filled == {i: v[2] for i, v in exp.items()}
 
 
@@ -78,6 +74,5 @@ def test_lags_without_groups(spark):
     rows = [(i, 0, i % 17, str(i)) for i in range(300)]
     df = spark.createDataFrame(rows, "id long, grp long, ord long, val string")
     got = {r["id"]: r["val_lag2"] for r in
-           lag_columns(df, "val", [F.col("ord").desc(), F.col("id").asc()], (2,),
-                       max_group_rows=0).collect()}
+           lag_columns(df, "val", [F.col("ord").desc(), F.col("id").asc()], "ord", (2,)).collect()}
     assert got == {i: v[0][1] for i, v in _brute(rows, 3).items()}
