@@ -21,7 +21,6 @@ from partymerge.plans import snapshots as N
 from partymerge.plans.config import DEFAULTS, Consolidation
 from partymerge.plans.tables import AUDIT_LOG, CUSTOMER_LINK, CUSTOMER_LINK_LEGACY, PARTY_APPLICATION, SITE_CODE, table
 from partymerge.sources.sinks import publish_table, register_view
-from partymerge.sources.storage import fresh_dir
 
 RUN_SCHEMA = T.StructType([
     T.StructField("output_name", T.StringType(), False),
@@ -71,8 +70,13 @@ def consolidation_run(
     return spark.createDataFrame(rows, RUN_SCHEMA)
 
 
-def consolidation_run_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the consolidation on the folder's tables, publishing into a new run folder."""
+def consolidation_run_job(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Run the consolidation on the folder's tables, publishing into ``location``.
+
+    The default is the folder ``consolidation`` in the session's warehouse.
+    A later run replaces the tables there.
+    """
+    location = location or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/consolidation"
     return consolidation_run(
         spark,
         [table(spark, folder, PARTY_APPLICATION)],
@@ -80,7 +84,7 @@ def consolidation_run_job(spark: SparkSession, folder: str) -> DataFrame:
         L.folder_reader(folder),
         table(spark, folder, AUDIT_LOG),
         table(spark, folder, SITE_CODE),
-        Targets(location=fresh_dir(spark, "consolidation")),
+        Targets(location=location),
     )
 
 
