@@ -1,8 +1,14 @@
 """Run a consolidation job on a folder of Parquet tables from the command line.
 
     python -m partymerge party_latest /data/consolidation --output /data/out/party_latest
+    python -m partymerge --catalog tables.json
     python -m partymerge --list
 
+``--catalog`` runs the consolidation from catalog tables to catalog tables.
+Its JSON file has the keys ``party_tables``, ``link_tables`` (a list of names,
+or lists by database), ``audit_table`` and ``site_table``, and optionally
+``targets`` with ``party_table``, ``link_table``, ``lookup_view``,
+``sites_view`` and ``location``.
 Without ``--output`` the first rows are printed.  The session comes from
 ``SparkSession.builder.getOrCreate()``, so ``spark-submit`` settings apply.
 """
@@ -11,15 +17,16 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from partymerge.plans import graph, links, party, periods, quality, ratings, run, sites, snapshots, upserts
+from partymerge.plans import graph, links, matching, party, periods, quality, ratings, run, sites, snapshots, upserts
 from partymerge.streaming import link_stream, party_stream, snapshot_stream
 
-_MODULES = (party, links, snapshots, sites, ratings, periods, quality, graph, run, upserts,
+_MODULES = (party, links, matching, snapshots, sites, ratings, periods, quality, graph, run, upserts,
             party_stream, link_stream, snapshot_stream)
 
 
@@ -43,14 +50,30 @@ def describe(fn: Callable) -> str:
     return doc.splitlines()[0] if doc else ""
 
 
+def deliver(result: DataFrame, output: str | None) -> int:
+    """Write the result to ``output``, or print its first rows."""
+    if output:
+        result.write.mode("errorifexists").parquet(output)
+    else:
+        result.show(20, truncate=False)
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m partymerge", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("folder", nargs="?", help="folder holding <table>.parquet files")
     parser.add_argument("--output", help="write the result here as Parquet (must not exist)")
+    parser.add_argument("--catalog", metavar="FILE", help="consolidate the catalog tables that this JSON file names")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     available = jobs()
+    if args.catalog:
+        with open(args.catalog, encoding="utf-8") as f:
+            names = json.load(f)
+        targets = run.Targets(**names.pop("targets", {}))
+        spark = SparkSession.builder.appName("partymerge-catalog").getOrCreate()
+        return deliver(run.catalog_consolidation_run(spark, run.CatalogSources(**names), targets), args.output)
     if args.list or not args.job:
         for name, fn in available.items():
             print(f"{name:40s} {describe(fn)}")
@@ -58,12 +81,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available or not args.folder:
         parser.error(f"unknown job {args.job!r} or missing folder; see --list")
     spark = SparkSession.builder.appName(f"partymerge-{args.job}").getOrCreate()
-    result = available[args.job](spark, args.folder)
-    if args.output:
-        result.write.mode("errorifexists").parquet(args.output)
-    else:
-        result.show(20, truncate=False)
-    return 0
+    return deliver(available[args.job](spark, args.folder), args.output)
 
 
 if __name__ == "__main__":

@@ -59,18 +59,21 @@ def canonical_instance(c: Column | str, mapping: Mapping[str, str]) -> Column:
     return recode_exact_expr(F.trim(_col(c)), mapping)
 
 
-def digits_value(c: Column | str, strip_decimal_zero: bool = True) -> Column:
-    """Decimal value of an id spelled as text, or NULL when it is no number.
+def digits_text(c: Column | str, strip_decimal_zero: bool = True) -> Column:
+    """Number that an id spells, as digits without leading zeros, or NULL when it is no number.
 
     Surrounding spaces are removed and, optionally, one trailing ``.0``; what
-    remains must be one or more ASCII digits.  Leading zeros are ignored.  The
-    result is a ``bigint``; values beyond its range become NULL.
+    remains must be one or more ASCII digits, of any length.
     """
     t = F.trim(_col(c))
     if strip_decimal_zero:
         t = F.regexp_replace(t, r"\.0\z", "")
-    digits = F.when(t.rlike(r"^[0-9]+\z"), F.regexp_replace(t, r"^0+(?=[0-9])", ""))
-    return digits.try_cast("decimal(38,0)").try_cast("bigint")
+    return F.when(t.rlike(r"^[0-9]+\z"), F.regexp_replace(t, r"^0+(?=[0-9])", ""))
+
+
+def digits_value(c: Column | str, strip_decimal_zero: bool = True) -> Column:
+    """:func:`digits_text` as a ``bigint``; values beyond its range become NULL."""
+    return digits_text(c, strip_decimal_zero).try_cast("decimal(38,0)").try_cast("bigint")
 
 
 def normalized_name(c: Column | str) -> Column:

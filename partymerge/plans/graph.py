@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from partymerge.operators.graph import connected_components, top_ancestors
 from partymerge.functions.text import digits_value
-from partymerge.plans.ratings import RATING_LATEST_SQL, rating_latest
+from partymerge.plans.ratings import RATING_CLASSES, RATING_LATEST_SQL, rating_latest
 from partymerge.plans.tables import CUSTOMER_LINK, MONTHLY_RATING, PARTY_APPLICATION, table
 
 
@@ -117,3 +117,38 @@ s AS (SELECT g.group_id, count(*) AS members, count(p.member_id) AS members_with
 r AS ({RATING_LATEST_SQL})
 SELECT s.group_id, s.members, s.members_with_party, r.rating AS top_rating, r.yyyymm AS top_rating_month
 FROM s LEFT JOIN r ON r.customer_id = s.group_id"""
+
+
+def link_group_ratings(groups: DataFrame, latest_ratings: DataFrame) -> DataFrame:
+    """Per link group: how many members have each rating class, and the worst class among them.
+
+    ``groups`` holds ``member_id``/``group_id``, ``latest_ratings`` one
+    ``rating`` per ``customer_id``.  Members without a rating count only in
+    ``members``; ratings outside the classes count in ``other_ratings`` and are
+    never the worst.  Both join sides have one row per customer.
+    """
+    rated = groups.join(latest_ratings.select(F.col("customer_id").alias("member_id"), "rating"), "member_id", "left")
+    rank = F.array_position(F.array(*map(F.lit, RATING_CLASSES)), F.col("rating"))
+    counts = {f"class_{c.lower()}": F.count_if(F.col("rating") == c) for c in RATING_CLASSES}
+    worst = F.max(F.when(rank > 0, F.struct(rank.alias("rank"), "rating")))
+    return (rated.groupBy("group_id")
+            .agg(F.count(F.lit(1)).alias("members"), F.count("rating").alias("rated_members"),
+                 worst["rating"].alias("worst_rating"), *[n.alias(name) for name, n in counts.items()],
+                 F.count_if(rank == 0).alias("other_ratings")))
+
+
+def link_group_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`link_group_ratings`."""
+    return link_group_ratings(link_groups(table(spark, folder, CUSTOMER_LINK)),
+                              rating_latest(table(spark, folder, MONTHLY_RATING)))
+
+
+_CLASS_COUNTS_SQL = ", ".join(f"count(*) FILTER (WHERE rating = '{c}') AS class_{c.lower()}" for c in RATING_CLASSES)
+
+LINK_GROUP_RATINGS_SQL = f"""
+WITH m AS (SELECT g.group_id, r.rating, TRY_CAST(replace(r.rating, 'D', '11') AS INTEGER) AS level
+           FROM ({_GROUPS_SQL}) g LEFT JOIN ({RATING_LATEST_SQL}) r ON r.customer_id = g.member_id),
+k AS (SELECT group_id, rating, CASE WHEN rating IN {RATING_CLASSES} THEN level END AS level FROM m)
+SELECT group_id, count(*) AS members, count(rating) AS rated_members, arg_max(rating, level) AS worst_rating,
+       {_CLASS_COUNTS_SQL}, count(rating) - count(level) AS other_ratings
+FROM k GROUP BY group_id"""

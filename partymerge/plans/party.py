@@ -49,13 +49,13 @@ PLACEHOLDERS = {"effective_from": "date", "effective_to": "date",
 
 # Newest first: approval date, then serial number, then every other column,
 # all descending with NULLs last, so the winner is deterministic.
-_RANK_FIELDS = ("approval_date_orig", "serial_number_orig", "region", "instance", "site_name",
+RANK_FIELDS = ("approval_date_orig", "serial_number_orig", "region", "instance", "site_name",
                 "global_id", "relationship_id", "customer_id", "customer_name")
 
 
 def rank_order() -> list[Column]:
     """Sort expressions ranking party records newest first."""
-    return [F.col(c).desc_nulls_last() for c in _RANK_FIELDS]
+    return [F.col(c).desc_nulls_last() for c in RANK_FIELDS]
 
 
 def region_select(cfg: Consolidation = DEFAULTS) -> list[Column | str]:
@@ -111,7 +111,7 @@ _REGION_SQL = """CASE
     WHEN site_name IN ('Morvane (Hub)', 'Morvane (Stand Alone)') THEN 'ZONE_N'
     ELSE instance END"""
 
-_RANKED_SQL = f"""
+RANKED_SQL = f"""
 SELECT region, instance, site_name, global_id, relationship_id, customer_id, customer_name,
        approval_date_orig, serial_number_orig
 FROM (
@@ -134,7 +134,7 @@ SELECT region, CASE WHEN instance = 'CORE_KLX' THEN 'CORE_KL' ELSE instance END
 PARTY_LATEST_SQL = f"""{_FINISH_SQL},
        CAST(NULL AS DATE) AS effective_from, CAST(NULL AS DATE) AS effective_to,
        CAST(NULL AS DATE) AS approval_date, CAST(NULL AS VARCHAR) AS serial_number
-FROM ({_RANKED_SQL.format(source="party_application")}) w"""
+FROM ({RANKED_SQL.format(source="party_application")}) w"""
 
 
 # ---------------------------------------------------------------- ordered export
@@ -426,7 +426,7 @@ def party_latest_in_period_job(spark: SparkSession, folder: str, part_no: int =
 
 
 PARTY_LATEST_IN_PERIOD_SQL = f"""{_FINISH_SQL}
-FROM ({_RANKED_SQL.format(source='''(SELECT p.* FROM party_application p, reporting_window w
+FROM ({RANKED_SQL.format(source='''(SELECT p.* FROM party_application p, reporting_window w
       WHERE w.part_no = 9 AND strftime(p.approval_date, '%Y%m') BETWEEN w.start_ym AND w.end_ym)''')}) x"""
 
 
@@ -455,7 +455,7 @@ def party_latest_as_of_periods(party: DataFrame, periods: DataFrame,
     by_month = Window.partitionBy(*PARTY_KEY).orderBy("_ym")
     # Descending with NULLs last on every field is what ``max`` of a struct
     # gives, since NULL fields compare lowest.
-    best = F.max(F.struct(*_RANK_FIELDS)).over(by_month.rowsBetween(Window.unboundedPreceding, 0))
+    best = F.max(F.struct(*RANK_FIELDS)).over(by_month.rowsBetween(Window.unboundedPreceding, 0))
     # A month after every window has no first one, and none after it has.
     running = (per_month.join(months, "_ym", "left")
                .select("_first", "_last", F.lead("_first").over(by_month).alias("_next"), best.alias("_best"))

@@ -9,7 +9,7 @@ large share of the readings does not end up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partymerge.functions.dates import month_end
@@ -20,9 +20,15 @@ from partymerge.operators.sequence import bounded_backfill, lag_columns, next_av
 from partymerge.plans.config import DEFAULTS
 from partymerge.plans.tables import MONTHLY_RATING, REPORTING_WINDOW, table
 
+# Rating classes from best to worst; D is default.
+RATING_CLASSES = ("1", "2", "3", "4", "5", "6", "7", "8", "9", "10", "D")
+
+
 def reading_order() -> list:
     """Month descending (malformed-but-present before NULL), then rating id."""
     return [F.col("yyyymm").desc_nulls_last(), F.col("rating_id").asc()]
+
+
 READING_COLUMNS = ("rating_id", "customer_id", "yyyymm", "rating")
 
 
@@ -210,8 +216,6 @@ LEFT JOIN (SELECT customer_id, yyyymm FROM monthly_rating
 GROUP BY w.part_no"""
 
 
-
-
 def rating_migrations(ratings: DataFrame) -> DataFrame:
     """Changes between consecutive usable ratings of each customer (rating migrations).
 
@@ -241,3 +245,48 @@ SELECT customer_id, yyyymm, rating_id, previous_rating, rating FROM (
   FROM monthly_rating
   WHERE regexp_full_match(yyyymm, '[0-9]{6}') AND rating IS NOT NULL AND length(trim(rating, ' ')) > 0) t
 WHERE previous_rating IS NOT NULL AND previous_rating <> rating"""
+
+
+def rating_transition_matrix(ratings: DataFrame) -> DataFrame:
+    """How the customers of each rating class are rated one year later.
+
+    A customer's rating for a year is that of its last reading in the year
+    that names one of the :data:`RATING_CLASSES`.  ``to_rating`` is NULL for
+    customers without a rating in the following year; the latest rated year
+    has no following one yet and is left out.  Each yearly rating is counted
+    once as a start and offered once as the year before's outcome, so one
+    aggregation pairs them without a join.
+    """
+    yearly = latest_per_key(
+        valid_readings(ratings).where(F.col("rating").isin(*RATING_CLASSES))
+        .select("customer_id", F.col("yyyy").cast("int").alias("year"), "yyyymm", "rating_id", "rating"),
+        ["customer_id", "year"], [F.col("yyyymm").desc(), F.col("rating_id").desc()])
+    ends = F.array(F.struct(F.col("year").alias("from_year"), F.col("rating").alias("start"),
+                            F.lit(None).cast("string").alias("end")),
+                   F.struct((F.col("year") - 1).alias("from_year"), F.lit(None).cast("string").alias("start"),
+                            F.col("rating").alias("end")))
+    moves = (yearly.select("customer_id", F.inline(ends))
+             .groupBy("customer_id", "from_year").agg(F.max("start").alias("from_rating"), F.max("end").alias("to_rating"))
+             .where(F.col("from_rating").isNotNull()))
+    counts = moves.groupBy("from_year", "from_rating", "to_rating").agg(F.count(F.lit(1)).alias("customers"))
+    # At most 11 x 12 rows a year are left here.
+    total = F.sum("customers").over(Window.partitionBy("from_year", "from_rating"))
+    return (counts.withColumn("_latest", F.max("from_year").over(Window.partitionBy()))
+            .withColumn("share", F.col("customers") / total)
+            .where(F.col("from_year") < F.col("_latest")).drop("_latest"))
+
+
+def rating_transition_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`rating_transition_matrix`."""
+    return rating_transition_matrix(table(spark, folder, MONTHLY_RATING))
+
+
+RATING_TRANSITION_MATRIX_SQL = """
+WITH y AS (
+  SELECT customer_id, CAST(substr(yyyymm, 1, 4) AS INTEGER) AS year, rating FROM monthly_rating
+  WHERE regexp_full_match(yyyymm, '[0-9]{6}') AND rating IN ('1', '2', '3', '4', '5', '6', '7', '8', '9', '10', 'D')
+  QUALIFY row_number() OVER (PARTITION BY customer_id, substr(yyyymm, 1, 4) ORDER BY yyyymm DESC, rating_id DESC) = 1)
+SELECT *, customers / sum(customers) OVER (PARTITION BY from_year, from_rating) AS share
+FROM (SELECT a.year AS from_year, a.rating AS from_rating, b.rating AS to_rating, count(*) AS customers
+      FROM y a LEFT JOIN y b ON b.customer_id = a.customer_id AND b.year = a.year + 1
+      WHERE a.year < (SELECT max(year) FROM y) GROUP BY ALL) t"""

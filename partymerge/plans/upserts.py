@@ -69,3 +69,51 @@ def link_current_upsert(spark: SparkSession, links: DataFrame, target_path: str,
 def link_current_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     """Read the tables from ``folder`` and run :func:`link_current_upsert`."""
     return link_current_upsert(spark, table(spark, folder, CUSTOMER_LINK), fresh_dir(spark, "link-current"))
+
+
+#: Columns whose difference makes a customer record a changed one.
+COMPARED_COLUMNS = ("region", "site_name", "global_id", "relationship_id", "customer_name", "approval_date_orig",
+                    "serial_number_orig")
+
+
+def party_publish_changes(applications: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF,
+                          cfg: Consolidation = DEFAULTS) -> DataFrame:
+    """Customer records that applications arriving from ``cutoff`` on add or change.
+
+    Compares, per instance and customer id as delivered, the newest
+    application before the cutoff with the newest one overall.  Both are found
+    in one aggregation, which each task starts on its own rows.
+    """
+    record = F.struct(*[F.col(c) for c in P.RANK_FIELDS])  # the greatest one is the newest record
+    rows = applications.select(*P.region_select(cfg), F.col("ingested_at") < F.lit(cutoff)).toDF(
+        "region", *P.PARTY_SOURCE_COLUMNS, "_early").withColumnsRenamed(
+        {"approval_date": "approval_date_orig", "serial_number": "serial_number_orig"})
+    states = rows.groupBy(*P.PARTY_KEY).agg(F.max(F.when(F.col("_early"), record)).alias("old"), F.max(record).alias("new"))
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in COMPARED_COLUMNS]))
+    added = F.col("old").isNull()
+    return states.select(
+        *P.PARTY_KEY, F.when(added, "added").otherwise("changed").alias("change"),
+        F.when(added, F.array().cast("array<string>")).otherwise(differing).alias("changed_columns"),
+        F.col("old.serial_number_orig").alias("old_serial_number"),
+        F.col("new.serial_number_orig").alias("new_serial_number"),
+    ).where((F.col("change") == "added") | (F.size("changed_columns") > 0))
+
+
+def party_publish_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`party_publish_changes`."""
+    return party_publish_changes(table(spark, folder, PARTY_APPLICATION))
+
+
+_EARLY_SQL = "(SELECT * FROM party_application WHERE ingested_at < TIMESTAMPTZ '2024-01-01 00:00:00+00')"
+_DIFFERING_SQL = ", ".join(f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in COMPARED_COLUMNS)
+
+PARTY_PUBLISH_CHANGES_SQL = f"""
+WITH o AS (SELECT *, true AS known FROM ({P.RANKED_SQL.format(source=_EARLY_SQL)}) a),
+n AS ({P.RANKED_SQL.format(source="party_application")}),
+d AS (SELECT n.instance, n.customer_id, o.known, list_filter([{_DIFFERING_SQL}], lambda x: x IS NOT NULL) AS names,
+             o.serial_number_orig AS old_serial_number, n.serial_number_orig AS new_serial_number
+      FROM n LEFT JOIN o ON o.instance IS NOT DISTINCT FROM n.instance AND o.customer_id IS NOT DISTINCT FROM n.customer_id)
+SELECT instance, customer_id, CASE WHEN known THEN 'changed' ELSE 'added' END AS change,
+       CASE WHEN known THEN names ELSE [] END AS changed_columns, old_serial_number, new_serial_number
+FROM d WHERE known IS NULL OR len(names) > 0"""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from partymerge.plans import graph, links, party, periods, quality, ratings, sites, snapshots
+from partymerge.plans import graph, links, matching, party, periods, quality, ratings, sites, snapshots, upserts
 from tests.rows import assert_same_bag
 
 CASES = [
@@ -66,6 +66,10 @@ CASES = [
     (party.party_name_groups_job, party.PARTY_NAME_GROUPS_SQL),
     (party.party_current_view_job, party.PARTY_CURRENT_VIEW_SQL),
     (graph.link_group_exposure_job, graph.LINK_GROUP_EXPOSURE_SQL),
+    (graph.link_group_ratings_job, graph.LINK_GROUP_RATINGS_SQL),
+    (ratings.rating_transition_matrix_job, ratings.RATING_TRANSITION_MATRIX_SQL),
+    (matching.customer_global_id_match_job, matching.CUSTOMER_GLOBAL_ID_MATCH_SQL),
+    (upserts.party_publish_changes_job, upserts.PARTY_PUBLISH_CHANGES_SQL),
 ]
 
 
