@@ -1,6 +1,7 @@
 """Run a consolidation job on a folder of Parquet tables from the command line.
 
     python -m partymerge party_latest /data/consolidation --output /data/out/party_latest
+    python -m partymerge linked_customers /data/consolidation --table out.linked_customers
     python -m partymerge --catalog tables.json
     python -m partymerge --list
 
@@ -9,7 +10,9 @@ Its JSON file has the keys ``party_tables``, ``link_tables`` (a list of names,
 or lists by database), ``audit_table`` and ``site_table``, and optionally
 ``targets`` with ``party_table``, ``link_table``, ``lookup_view``,
 ``sites_view`` and ``location``.
-Without ``--output`` the first rows are printed.  The session comes from
+``--output`` writes a new Parquet folder (``party_quarantine``: the usable and
+the quarantined rows, ``party_latest_ordered``: files in report order) and
+``--table`` replaces a catalog table.  Without them the first rows are printed.  The session comes from
 ``SparkSession.builder.getOrCreate()``, so ``spark-submit`` settings apply.
 """
 
@@ -24,12 +27,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from partymerge.plans import graph, links, matching, party, periods, quality, ratings, run, sites, snapshots, upserts
+from partymerge.sources.sinks import publish_table
 from partymerge.streaming import link_stream, party_stream, snapshot_stream
 
 _MODULES = (party, links, matching, snapshots, sites, ratings, periods, quality, graph, run, upserts,
             party_stream, link_stream, snapshot_stream)
 
 
+#: Jobs whose output is more than their result's rows.
+EXPORTS = {"party_quarantine": quality.export_party_quarantine,
+           "party_latest_ordered": party.export_party_latest_ordered}
+
+
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every ``*_job(spark, folder)`` function of the job modules, by job name."""
     found = {}
@@ -64,6 +73,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("folder", nargs="?", help="folder holding <table>.parquet files")
     parser.add_argument("--output", help="write the result here as Parquet (must not exist)")
+    parser.add_argument("--table", metavar="NAME", help="replace this catalog table with the result")
     parser.add_argument("--catalog", metavar="FILE", help="consolidate the catalog tables that this JSON file names")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -81,7 +91,14 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available or not args.folder:
         parser.error(f"unknown job {args.job!r} or missing folder; see --list")
     spark = SparkSession.builder.appName(f"partymerge-{args.job}").getOrCreate()
-    return deliver(available[args.job](spark, args.folder), args.output)
+    if args.output and args.job in EXPORTS:
+        EXPORTS[args.job](spark, args.folder, args.output)
+        return 0
+    result = available[args.job](spark, args.folder)
+    if args.table:
+        publish_table(result, args.table)
+        return 0
+    return deliver(result, args.output)
 
 
 if __name__ == "__main__":

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from partymerge.functions.dates import utc_date
 from partymerge.functions.text import canonical_instance, digits_value, recode_trimmed_expr
 from partymerge.operators.combine import union_by_name
-from partymerge.operators.dedupe import distinct_rows, latest_per_key
+from partymerge.operators.dedupe import distinct_rows, distinct_values, latest_per_key, sort_rows
+from partymerge.operators.recode import recode_trimmed
 from partymerge.plans.config import DEFAULTS, Consolidation
 from partymerge.plans.tables import CUSTOMER_LINK, CUSTOMER_LINK_LEGACY, PARTY_APPLICATION, table
 from partymerge.sources.tables import SkippedSource, read_folder_table, scan_many_tolerant
@@ -38,8 +39,7 @@ def linked_customers_from(frames: Iterable[DataFrame], cfg: Consolidation = DEFA
     unioned = union_by_name(list(frames))
     if unioned is None:
         return None
-    return unioned.withColumn("instance", recode_trimmed_expr("instance", cfg.instance_renames)) \
-        .select(*LINK_COLUMNS)
+    return recode_trimmed(unioned, "instance", cfg.instance_renames).select(*LINK_COLUMNS)
 
 
 def linked_customers(spark: SparkSession, sources: Mapping[str, Sequence[str]] | Iterable[str], reader=None,
@@ -121,7 +121,7 @@ def link_source_report(links: DataFrame, legacy: DataFrame, manifest: DataFrame)
     reported as skipped because it is missing.
     """
     counts = link_source_names(links, legacy).groupBy("source").agg(F.count(F.lit(1)).alias("row_count"))
-    listed = manifest.select("source").distinct()
+    listed = distinct_values(manifest, "source")
     joined = listed.join(counts, "source", "left")
     read = F.col("row_count").isNotNull()
     return joined.select(
@@ -145,8 +145,7 @@ LINK_STATE_COLUMNS = (*LINK_KEY, "manager_id", "update_date", "update_time", "in
 
 def link_rows_for_ranking(links: DataFrame, cfg: Consolidation = DEFAULTS) -> DataFrame:
     """Link rows with the instance renamed and only the columns ranking needs."""
-    return links.withColumn("instance", recode_trimmed_expr("instance", cfg.instance_renames)) \
-        .select(*LINK_STATE_COLUMNS)
+    return recode_trimmed(links, "instance", cfg.instance_renames).select(*LINK_STATE_COLUMNS)
 
 
 def link_current(links: DataFrame, cfg: Consolidation = DEFAULTS) -> DataFrame:
@@ -264,11 +263,12 @@ def _fanout(links: DataFrame) -> DataFrame:
 def top_linked_customers(links: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` customers with the most distinct underlying customers.
 
-    ``orderBy(...).limit(n)`` runs as a per-partition top-n merged once, so
+    A sort with a limit runs as a per-partition top-n merged once, so
     only ``n`` rows per partition ever move.
     """
-    top = _fanout(links).orderBy(F.col("distinct_underlying").desc(), F.col("customer_id").asc()).limit(n)
-    w = Window.orderBy(F.col("distinct_underlying").desc(), F.col("customer_id").asc())
+    order = [F.col("distinct_underlying").desc(), F.col("customer_id").asc()]
+    top = sort_rows(_fanout(links), order).limit(n)
+    w = Window.orderBy(*order)
     return top.select(F.row_number().over(w).alias("rank"), "customer_id", "distinct_underlying")
 
 
@@ -373,7 +373,7 @@ GROUP BY source_db, source_table"""
 def approx_distinct_customers_by_instance(links: DataFrame, cfg: Consolidation = DEFAULTS,
                                           rsd: float = 0.01) -> DataFrame:
     """Estimated distinct customers and underlying customers per (renamed) instance."""
-    return (links.withColumn("instance", recode_trimmed_expr("instance", cfg.instance_renames))
+    return (recode_trimmed(links, "instance", cfg.instance_renames)
             .groupBy("instance")
             .agg(F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
                  F.approx_count_distinct("underlying_customer_id", rsd).alias("approx_underlying")))

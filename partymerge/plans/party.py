@@ -16,17 +16,12 @@ from pyspark.sql import functions as F
 
 from partymerge.functions.dates import first_of_month, yyyymm_of_date
 from partymerge.functions.regions import classify_expr
-from partymerge.functions.text import (
-    canonical_instance,
-    digits_value,
-    normalized_name,
-    not_blank,
-    recode_exact_expr,
-)
+from partymerge.functions.text import canonical_instance, digits_value, normalized_name, not_blank, recode_exact_expr
 from partymerge.operators.combine import join_per_key, union_all
 from partymerge.operators.dedupe import latest_per_key, with_position
 from partymerge.operators.filters import filter_date_in_months, window_bounds
-from partymerge.operators.projection import typed_null_columns
+from partymerge.operators.projection import project_rename_drop, typed_null_columns
+from partymerge.operators.recode import classify_with_fallback, recode_exact
 from partymerge.operators.sequence import lag_columns
 from partymerge.plans.config import DEFAULTS, Consolidation
 from partymerge.plans.graph import LINK_GROUPS_SQL, link_groups
@@ -75,10 +70,9 @@ def union_sources(sources: Sequence[DataFrame], cfg: Consolidation = DEFAULTS) -
 
 def as_ranked_rows(unioned: DataFrame) -> DataFrame:
     """Rename approval date and serial to their ``_orig`` names; drop status."""
-    return unioned.select(
-        "region", "instance", "site_name", "global_id", "relationship_id", "customer_id",
-        "customer_name", F.col("approval_date").alias("approval_date_orig"),
-        F.col("serial_number").alias("serial_number_orig"))
+    return project_rename_drop(
+        unioned, keep=["region", *PARTY_SOURCE_COLUMNS], drop=["application_status"],
+        rename={"approval_date": "approval_date_orig", "serial_number": "serial_number_orig"})
 
 
 def rank_newest(rows: DataFrame) -> DataFrame:
@@ -88,9 +82,7 @@ def rank_newest(rows: DataFrame) -> DataFrame:
 
 def finish(ranked: DataFrame, cfg: Consolidation = DEFAULTS, placeholders: bool = True) -> DataFrame:
     """Rename migrated instance codes (exact match) and append the placeholders."""
-    out = ranked.select(
-        "region", recode_exact_expr("instance", cfg.instance_renames).alias("instance"),
-        *RANKED_COLUMNS[2:])
+    out = recode_exact(ranked.select(*RANKED_COLUMNS), "instance", cfg.instance_renames)
     return typed_null_columns(out, PLACEHOLDERS) if placeholders else out
 
 
@@ -164,6 +156,11 @@ def write_ordered_export(ordered: DataFrame, path: str) -> None:
         .write.mode("errorifexists").parquet(path)
 
 
+def export_party_latest_ordered(spark: SparkSession, folder: str, output: str) -> None:
+    """Write the ordered export to ``output``, which must not exist."""
+    write_ordered_export(party_latest_ordered_job(spark, folder), output)
+
+
 PARTY_LATEST_ORDERED_SQL = f"""
 SELECT row_number() OVER (ORDER BY instance ASC NULLS FIRST, customer_id ASC NULLS FIRST,
          approval_date_orig DESC NULLS LAST, serial_number_orig DESC NULLS LAST,
@@ -374,8 +371,7 @@ FROM party_application GROUP BY 1, 2"""
 def approx_distinct_global_ids_by_region(party: DataFrame, cfg: Consolidation = DEFAULTS,
                                          rsd: float = 0.01) -> DataFrame:
     """Estimated distinct group-wide ids per region (HyperLogLog++, ~1% error)."""
-    return (party.select(classify_expr("site_name", cfg.region_rules, "instance").alias("region"),
-                         "global_id")
+    return (classify_with_fallback(party, "site_name", cfg.region_rules, "instance", "region")
             .groupBy("region")
             .agg(F.approx_count_distinct("global_id", rsd).alias("approx_parties")))
 
@@ -662,8 +658,7 @@ def party_current_view(sources: Sequence[DataFrame], cfg: Consolidation = DEFAUL
     customer_id) is unique — for consumers that need a key.  The region still
     comes from the row as delivered.
     """
-    rows = as_ranked_rows(union_sources(sources, cfg)).withColumn(
-        "instance", recode_exact_expr("instance", cfg.instance_renames))
+    rows = recode_exact(as_ranked_rows(union_sources(sources, cfg)), "instance", cfg.instance_renames)
     return finish(rank_newest(rows), cfg)
 
 

@@ -70,6 +70,11 @@ def write_quarantine(party: DataFrame, clean_path: str, quarantine_path: str) ->
     quarantined.write.mode("errorifexists").parquet(quarantine_path)
 
 
+def export_party_quarantine(spark: SparkSession, folder: str, output: str) -> None:
+    """Write the usable applications to ``output/clean`` and the others to ``output/quarantine``."""
+    write_quarantine(table(spark, folder, PARTY_APPLICATION), f"{output}/clean", f"{output}/quarantine")
+
+
 def party_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
     """Applications that cannot form a customer key or be dated, with the reasons."""
     return split_quarantine(table(spark, folder, PARTY_APPLICATION))[1]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partymerge.functions.text import is_blank
+from partymerge.operators.dedupe import distinct_values
 from partymerge.operators.filters import filter_not_blank, filter_not_equal, filter_prefix
 from partymerge.plans.config import DEFAULTS, Consolidation
 from partymerge.plans.tables import PARTY_APPLICATION, SITE_CODE, table
@@ -67,7 +68,7 @@ def party_unknown_sites(party: DataFrame, sites: DataFrame, cfg: Consolidation =
     """Booking sites of applications that are not an active site, with their use count."""
     used = (party.where(F.col("site_name").isNotNull())
             .groupBy("site_name").agg(F.count(F.lit(1)).alias("row_count")))
-    live = active_sites(sites, cfg).select("site_name").distinct()
+    live = distinct_values(active_sites(sites, cfg), "site_name")
     return used.join(live, "site_name", "left_anti")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from partymerge.operators.calendar import add_month_end, month_spine, period_from_suffix
 from partymerge.operators.combine import left_join_trimmed
+from partymerge.operators.dedupe import distinct_values
 from partymerge.operators.projection import coalesce_keys
 from partymerge.operators.filters import filter_contains, window_bounds
 from partymerge.operators.sequence import next_available
@@ -29,7 +30,7 @@ def snapshot_names(audit: DataFrame, marker: str = DEFAULTS.snapshot_marker) ->
     Names whose year part is not four digits are dropped, so junk suffixes
     never create calendar years.
     """
-    names = filter_contains(audit, "detail_table", marker).select(F.col("detail_table").alias("name")).distinct()
+    names = distinct_values(filter_contains(audit, "detail_table", marker), "detail_table").toDF("name")
     return period_from_suffix(names, "name").where(F.col("yyyy").rlike(r"^[0-9]{4}\z")).select("name", "yyyy", "mm")
 
 
