@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from partymerge import cli
-from partymerge.plans import links, party, quality, ratings, snapshots
+from partymerge.plans import links, party, quality, ratings, sites, snapshots
 from partymerge.plans.tables import PARTY_APPLICATION, table
 from tests.conftest import data_dir
 from tests.rows import assert_same_bag
@@ -132,6 +134,90 @@ def test_window_coverage_compares_months_as_text(spark):
     assert_same_bag(ratings.rating_period_coverage(spark.createDataFrame(rows, RATINGS), windows), [(1, 1, 1), (2, 1, 2), (3, 0, 0)])
 
 
+def test_link_counts_per_customer_and_manager(spark):
+    def row(customer, under, relation, manager):
+        return ("I", under, relation, customer, manager, None, None, T(2020, 1, 1), "db", "t")
+    rows = spark.createDataFrame([row(1, 10, 5, 7), row(1, 10, 5, 7), row(1, 11, None, None), row(2, None, 6, 7), row(None, 12, 6, 8),
+                                  row(3, 10, 5, 7), row(3, 11, 5, 7)], LINKS)
+    assert_same_bag(links.customer_link_counts(rows), [(1, 3, 2, 1), (2, 1, 0, 1), (3, 2, 2, 1)])
+    assert_same_bag(links.manager_portfolio(rows), [(7, 5, 3, 2), (8, 1, 0, 1)])
+    assert_same_bag(links.top_linked_customers(rows, 2), [(1, 1, 2), (2, 3, 2)])
+    known = applications(spark, {"customer_id": " 001 "}, {"customer_id": "2x"}, {"customer_id": None}, {"customer_id": "3.0"})
+    assert_same_bag(links.link_orphans(rows, known), [(2, 1), (3, 2)])
+
+
+def test_freshness_per_site_table(spark):
+    rows = [("I", 1, 1, 1, 1, d, None, T(2020, 1, 1), "db", t) for t, d in (("a", D(2020, 1, 1)), ("a", None), ("b", None))]
+    found = links.link_source_freshness(spark.createDataFrame(rows, LINKS))
+    assert_same_bag(found.drop("last_ingested_at"), [("db", "a", 2, D(2020, 1, 1), 1), ("db", "b", 1, None, 1)])
+
+
+def test_repeated_links_equal_in_every_column(spark):
+    rows = spark.createDataFrame([("I", "1", None, "2", "3", None, "7:5")] * 3 + [("I", "01", None, "2", "3", None, "7:5")],
+                                 "instance string, underlying_customer_id string, relationship_id string, customer_id string, "
+                                 "manager_id string, update_date date, update_time string")
+    assert_same_bag(links.link_duplicate_rows(rows), [("I", "1", None, "2", "3", None, "7:5", 3)])
+
+
+def test_ids_of_legacy_links(spark):
+    texts = ["7", "007", " 7.0", "7.0.0", "7 0", "-7", "", None, "\u0667", "8", "8", "7\n"]
+    rows = (spark.createDataFrame([(t,) for t in texts], "customer_id string")
+            .select("customer_id", *(F.lit("1").alias(c) for c in ("underlying_customer_id", "relationship_id", "manager_id")),
+                    F.lit(" CORE_KLX").alias("instance"), F.lit("t").alias("source_table"), F.lit("x").alias("branch_code"),
+                    F.lit(None).cast("date").alias("update_date"), F.lit("7:5").alias("update_time")))
+    found = links.legacy_links_normalized(rows)
+    assert "branch_code" not in found.columns
+    assert {r.instance for r in found.collect()} == {"CORE_KL"}
+    assert_same_bag(found.select("customer_id"), [(v,) for v in (7, 7, 7, None, None, None, None, None, None, 8, 8, None)])
+    assert_same_bag(links.link_id_variants(rows), [(7, 3, [" 7.0", "007", "7"])])
+
+
+def test_party_counts(spark):
+    latest = spark.createDataFrame([("Z", "I", "1"), ("Z", "I", "1"), ("Z", "J", None), (None, None, "01")],
+                                   "region string, instance string, customer_id string")
+    assert_same_bag(party.region_customer_counts(latest), [("Z", 3, 1), (None, 1, 1)])
+    assert_same_bag(party.party_recode_collisions(latest), [("I", "1", 2)])
+    rows = applications(spark, {"source_name": "a", "approval_date": D(2020, 2, 29), "serial_number": "s", "application_status": "F"},
+                        {"source_name": "a", "approval_date": D(2020, 2, 1), "serial_number": "s", "application_status": "f"},
+                        {"source_name": "b", "serial_number": "s"}, {"source_name": "b", "serial_number": "s "})
+    assert_same_bag(party.application_monthly_counts(rows), [("a", D(2020, 2, 1), 2, 1), ("b", None, 2, 2)])
+    assert_same_bag(party.party_duplicate_copies(rows), [("s", 3, 2, 2)])
+
+
+def test_newest_record_per_group_wide_id(spark):
+    def row(party_id, instance, day, serial, name=None):
+        return {"global_id": party_id, "instance": instance, "approval_date": day, "serial_number": serial, "customer_name": name}
+    rows = applications(spark, row("G1", "CORE_KLX", D(2020, 1, 2), "s1"), row("G1", "I", D(2020, 1, 2), "s09"), row("G1", "J", None, "s9"),
+                        row("G2", None, None, None, "b"), row("G2", None, None, None, "c"), row(None, "I", D(2022, 1, 1), "s"))
+    assert_same_bag(party.party_latest_per_global_id(rows), [
+        ("G1", "CORE_KLX", None, None, D(2020, 1, 2), "s1"), ("G2", None, None, "c", None, None)])
+
+
+def test_gaps_and_conflicts_of_snapshots(spark):
+    mark = "CRD_HIST_SNAP_"
+    names = [mark + "202001", mark + "202006", mark + "B_202006", mark + "202006", "db." + mark + "202006 ", mark + "202013", None]
+    audit = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "audit_id long, detail_table string")
+    assert_same_bag(snapshots.snapshot_month_conflicts(audit), [
+        ("2020", "06", 3, [mark + "202006", mark + "B_202006", "db." + mark + "202006 "])])
+    gaps = {r.mm: r.status for r in snapshots.snapshot_gaps(audit).collect()}
+    assert gaps == {m: "filled" if m in ("03", "04", "05") else "missing"
+                    for m in ("02", "03", "04", "05", "07", "08", "09", "10", "11", "12")}
+
+
+def test_sites_that_no_active_row_names(spark):
+    used = applications(spark, *({"site_name": s} for s in ("A", "A ", "B", "B", None)))
+    known = spark.createDataFrame([("CORE_1", "A", "r"), ("CORE_1", "B", " ")], "instance string, site_name string, root_name string")
+    for column in sites.SITE_COLUMNS:
+        if column not in known.columns:
+            known = known.withColumn(column, F.lit("x"))
+    assert_same_bag(sites.party_unknown_sites(used, known), [("A ", 1), ("B", 2)])
+
+
+def test_latest_usable_rating(spark):
+    rows = [(1, 1, "202001", "3"), (2, 1, "202002", " "), (3, 1, "20203", "4"), (5, 2, "202001", "\t"), (4, 2, "202001", "1"), (6, 3, None, "1")]
+    assert_same_bag(ratings.rating_latest(spark.createDataFrame(rows, RATINGS)), [(1, "202001", "3", 1), (2, "202001", "\t", 5)])
+
+
 def test_exports_and_tables_from_the_command_line(spark, tmp_path):
     folder = data_dir("odd")
     out = str(tmp_path / "checked")
