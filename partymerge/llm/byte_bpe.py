@@ -2,12 +2,10 @@
 
 A text is split into words by ``SPLIT``; inside a word, the two neighbouring
 pieces whose union has the lowest rank are merged until no union has one.
-Merging in the order of ranks comes to the same, so a word is encoded by one
-fold in built-in Spark functions (:func:`encode_word`): the merges that can
-occur in it are looked up in a literal map of ranks, sorted, and applied one
-after the other.  Within the fold every token is one character, so that a merge
-is a plain ``replace`` and the order of characters is that of ranks.  The map is
-keyed by hash; a merge that comes along by a collision finds nothing to replace.
+Merging in the order of ranks comes to the same, so Spark encodes a word by
+folding the merges that can occur in it, sorted by rank, over its single bytes
+(:func:`merged`).  A literal map gives the pair that each rank replaces.  Within
+the fold every token is one character, so that a merge is a plain ``replace``.
 
 Most text consists of few distinct words.  The most frequent ones, at most
 ``KNOWN_WORDS`` however large the table, are encoded once and handed to the
@@ -18,13 +16,14 @@ stands.  Nothing but the counts of distinct words is shuffled.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import re
-import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,11 +38,8 @@ KNOWN_WORDS = 300_000
 KNOWN_WORD_BYTES = 64
 #: Distinct words that a task counts before it passes the counts on.
 WORDS_COUNTED = 300_000
-BUCKETS = 1 << 17
 #: Token 0 as a character; none of the characters from here on is a surrogate.
 FIRST_TOKEN = 0x10000
-#: Begins a word that is still to be encoded among strings of token characters.
-RAW = "\0"
 WORDS_PER_PIECE = 10_000
 #: Tasks that encode the known words.
 ENCODING_TASKS = 24
@@ -100,38 +96,27 @@ def merged_pair(token: bytes, ranks: dict[bytes, int]) -> tuple[bytes, bytes]:
 
 
 class Vocabulary:
-    """The ranks of one vocabulary as literals for Spark expressions.
+    """The ranks of one vocabulary, with a character for every token.
 
     ``ranks`` must number all 256 single bytes, and every other token after the two that it is merged from.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
-        character = {token: chr(FIRST_TOKEN + rank) for token, rank in ranks.items()}
-        self.longest = max(map(len, ranks))
-        self.single_bytes = "".join(character[bytes([b])] for b in range(256))
-        size = max(ranks.values()) + 1
-        self._hashed, self._pairs, self._bytes = [""] * BUCKETS, [""] * size, [""] * size
+        self.ranks, self.longest = ranks, max(map(len, ranks))
+        self.pairs = [""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
-            self._bytes[rank] = token.hex()
             if len(token) > 1:
-                self._hashed[zlib.crc32(token) % BUCKETS] += character[token]
-                self._pairs[rank] = "".join(character[part] for part in merged_pair(token, ranks))
+                self.pairs[rank] = "".join(chr(FIRST_TOKEN + ranks[part]) for part in merged_pair(token, ranks))
 
-    def tokens_like(self, part: Column) -> Column:
-        """The merged tokens whose bytes have the hash of ``part``: the one that equals it, and perhaps others."""
-        return F.get(_literal(self._hashed), (F.crc32(part) % BUCKETS).cast("int"))
+    def single_bytes(self, word: str) -> str:
+        """The tokens of a word before any merge."""
+        return "".join(chr(FIRST_TOKEN + self.ranks[bytes((b,))]) for b in word.encode())
 
-    def pair(self, token: Column) -> Column:
-        """The two tokens that a merged one replaces."""
-        return F.get(_literal(self._pairs), F.ascii(token) - FIRST_TOKEN)
-
-    def token_bytes(self, rank: Column) -> Column:
-        """Hexadecimal digits of the token with this id; null if there is none."""
-        return F.get(_literal(self._bytes), rank)
-
-
-def _literal(values: list[str]) -> Column:
-    return F.split(F.lit(",".join(values)), ",")
+    def merges(self, word: str) -> str:
+        """All merged tokens that a word holds, by rank."""
+        data, ranks = word.encode(), self.ranks
+        parts = (data[i:j] for i in range(len(data)) for j in range(i + 2, min(len(data), i + self.longest) + 1))
+        return "".join(chr(FIRST_TOKEN + rank) for rank in sorted({ranks[part] for part in parts if part in ranks}))
 
 
 @lru_cache(maxsize=4)
@@ -139,27 +124,26 @@ def read_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(read_ranks(path))
 
 
-def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once."""
-    return F.transform(F.array(value), use)[0]
-
+def _literal(values: list[str]) -> Column:
+    return F.split(F.lit(",".join(values)), ",")
 
-def encode_word(word: Column, vocabulary: Vocabulary) -> Column:
-    """The tokens of one word, as a string with one character for each."""
-    singles = F.translate(F.decode(word.cast("binary"), "ISO-8859-1"), "".join(map(chr, range(256))), vocabulary.single_bytes)
 
-    def possible_merges(data: Column) -> Column:
-        def of_length(length: Column) -> Column:
-            starts = F.sequence(F.lit(1), F.octet_length(data) - length + 1)
-            return F.array_join(F.transform(starts, lambda at: vocabulary.tokens_like(F.substring(data, at, length))), "")
+def merged(tokens: Column, merges: Column, vocabulary: Vocabulary) -> Column:
+    """``tokens`` after applying ``merges`` one after the other."""
+    pairs = _literal(vocabulary.pairs)
+    return F.when(merges == "", tokens).otherwise(F.aggregate(
+        F.split(merges, ""), tokens, lambda done, token: F.replace(done, F.get(pairs, F.ascii(token) - FIRST_TOKEN), token)))
 
-        lengths = F.sequence(F.lit(2), F.least(F.octet_length(data), F.lit(vocabulary.longest)))
-        found = F.split(F.array_join(F.transform(lengths, of_length), ""), "")
-        return F.sort_array(F.array_distinct(F.filter(found, lambda token: token != "")))
 
-    folded = F.aggregate(_bind(word.cast("binary"), possible_merges), singles,
-                         lambda tokens, token: F.replace(tokens, vocabulary.pair(token), token))
-    return F.when(F.octet_length(word) < 2, singles).otherwise(folded)
+def _start_words(vocabulary: Vocabulary):
+    """Single bytes and possible merges of each word."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch.column(0).to_pylist()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(map(vocabulary.single_bytes, words), pa.string()),
+                 pa.array(map(vocabulary.merges, words), pa.string())], ["word", "tokens", "merges"])
+    return run
 
 
 def _count_words(patterns: tuple[str, str]):
@@ -179,26 +163,29 @@ def _count_words(patterns: tuple[str, str]):
     return run
 
 
-def _known_tokens(patterns: tuple[str, str], known: dict[str, str]):
-    """Each text as strings of tokens, and between them the words that are not known."""
-    def pieces(words: list[str]) -> Iterator[str]:
-        for low in range(0, len(words), WORDS_PER_PIECE):
-            part = words[low:low + WORDS_PER_PIECE]
-            tokens = [known.get(word) for word in part]
-            at = 0
-            while None in tokens[at:]:
-                unknown = tokens.index(None, at)
-                yield "".join(tokens[at:unknown])
-                yield RAW + part[unknown]
-                at = unknown + 1
-            yield "".join(tokens[at:])
-
+def _start_texts(patterns: tuple[str, str], known: dict[str, str], vocabulary: Vocabulary):
+    """Each text as pieces of tokens: known words in one piece, every other word in its own with its merges."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = splitter(patterns)
         for batch in batches:
-            found = [[p for p in pieces(split(text.as_py())) if p] for text in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.string())), *batch.columns[1:]],
-                                             ["_pieces", *batch.schema.names[1:]])
+            tokens, merges, offsets = [], [], [0]
+            for text in batch.column(0):
+                words = split(text.as_py())
+                for low in range(0, len(words), WORDS_PER_PIECE):
+                    part = words[low:low + WORDS_PER_PIECE]
+                    found = [known.get(word) for word in part]
+                    at = 0
+                    for i in [i for i, done in enumerate(found) if done is None]:
+                        tokens += "".join(found[at:i]), vocabulary.single_bytes(part[i])
+                        merges += "", vocabulary.merges(part[i])
+                        at = i + 1
+                    tokens.append("".join(found[at:]))
+                    merges.append("")
+                offsets.append(len(tokens))
+            pieces = pa.StructArray.from_arrays([pa.array(tokens, pa.string()), pa.array(merges, pa.string())], ["tokens", "merges"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pieces), *batch.columns[1:]],
+                ["_pieces", *batch.schema.names[1:]])
     return run
 
 
@@ -227,26 +214,61 @@ def encode_texts(docs: DataFrame, ranks_path: str, keep: tuple[str, ...] = ("doc
                         .groupBy("word").agg(F.sum("count").alias("count")), "words")
     frequent = most_frequent(words.where(F.octet_length("word") <= KNOWN_WORD_BYTES), known_words)
     known = dict(frequent.select("word").repartition(ENCODING_TASKS)
-                 .select("word", encode_word(F.col("word"), vocabulary)).collect())
+                 .mapInArrow(_start_words(vocabulary), "word string, tokens string, merges string")
+                 .select("word", merged(F.col("tokens"), F.col("merges"), vocabulary)).collect())
 
     kept = "".join(f", `{name}` {docs.schema[name].dataType.simpleString()}" for name in keep)
-    pieces = docs.select("text", *keep).mapInArrow(_known_tokens(patterns, known), f"_pieces array<string>{kept}")
-    tokens = F.transform("_pieces", lambda piece: F.when(
-        piece.startswith(RAW), encode_word(F.substring(piece, 2, 1 << 30), vocabulary)).otherwise(piece))
-    ids = F.flatten(F.transform(tokens, lambda piece: F.transform(F.split(piece, ""), lambda c: F.ascii(c) - FIRST_TOKEN)))
-    return pieces.select(*keep, ids.alias("tokens"))
+    pieces = docs.select("text", *keep).mapInArrow(
+        _start_texts(patterns, known, vocabulary), f"_pieces array<struct<tokens: string, merges: string>>{kept}")
+    tokens = F.array_join(F.transform("_pieces", lambda piece: merged(piece["tokens"], piece["merges"], vocabulary)), "")
+    return pieces.select(tokens.alias("_tokens"), *keep).mapInArrow(_token_ids, f"tokens array<int>{kept}").select(*keep, "tokens")
+
+
+def _token_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ids of the tokens that each string's characters stand for."""
+    for batch in batches:
+        found = [np.frombuffer(tokens.as_py().encode("utf-32-le"), dtype=np.int32) - FIRST_TOKEN for tokens in batch.column(0)]
+        offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*found, offsets[:0]])))
+        yield pa.RecordBatch.from_arrays([ids, *batch.columns[1:]], ["tokens", *batch.schema.names[1:]])
+
+
+class Decoder:
+    """Turns token ids back into the bytes of their text."""
+
+    def __init__(self, ranks_path: str):
+        self._pieces = {rank: token for token, rank in read_ranks(ranks_path).items()}
+
+    def __call__(self, ids: list[int]) -> bytes:
+        """The tokens' bytes one after the other; an id without a token raises a KeyError."""
+        return b"".join(map(self._pieces.__getitem__, ids))
+
+
+def decode_tokens(encoded: DataFrame, ranks_path: str, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The text of every row's ``tokens``, as ``data`` (binary) after the columns named in ``keep``; null stays null."""
+    decode = Decoder(ranks_path)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data = [decode(ids.as_py()) if ids.is_valid else None for ids in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(data, pa.binary())], [*batch.schema.names[1:], "data"])
+    kept = "".join(f"`{name}` {encoded.schema[name].dataType.simpleString()}, " for name in keep)
+    return encoded.select("tokens", *keep).mapInArrow(run, f"{kept}data binary")
 
 
-def decode_tokens(tokens: Column, ranks_path: str) -> Column:
-    """The bytes that an array of token ids stands for; null for an array that holds an unknown id."""
-    pieces = F.transform(tokens, read_vocabulary(ranks_path).token_bytes)
-    return F.when(~F.exists(pieces, lambda piece: piece.isNull()), F.unhex(F.array_join(pieces, "")))
+def _id_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``tokens`` with their number and the SHA-256 of their decimal digits."""
+    for batch in batches:
+        digests = [hashlib.sha256(" ".join(map(str, ids.as_py())).encode()).hexdigest() for ids in batch.column(1)]
+        sizes = batch.column(1).value_lengths().cast(pa.int64())
+        yield pa.RecordBatch.from_arrays([*batch.columns, sizes, pa.array(digests, pa.string())],
+                                         ["doc_id", "tokens", "n_tokens", "ids_sha256"])
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: number of byte-level tokens, SHA-256 of their ids and of the bytes they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    encoded = encode_texts(spark.read.parquet(f"{folder}/documents.parquet"), path)
-    return encoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"),
-                          F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                          F.sha2(decode_tokens(F.col("tokens"), path), 256).alias("decoded_sha256"))
+    encoded = encode_texts(spark.read.parquet(f"{folder}/documents.parquet"), path).mapInArrow(
+        _id_digests, "doc_id long, tokens array<int>, n_tokens long, ids_sha256 string")
+    columns = ("doc_id", "n_tokens", "ids_sha256")
+    return decode_tokens(encoded, path, columns).select(*columns, F.sha2("data", 256).alias("decoded_sha256"))

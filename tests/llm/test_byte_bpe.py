@@ -7,9 +7,8 @@ import random
 
 import pytest
 import tiktoken
-from pyspark.sql import functions as F
 
-from partymerge.llm.byte_bpe import decode_tokens, encode_texts, merged_pair, read_ranks
+from partymerge.llm.byte_bpe import Decoder, decode_tokens, encode_texts, merged_pair, read_ranks
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -30,8 +29,8 @@ def test_ids_are_those_of_the_library_and_decode_to_the_text(spark, file, known_
     library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
     texts = _texts()
     rows = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, tokens int")
-    found = (encode_texts(rows.repartition(3), path, known_words=known_words)
-             .withColumn("data", decode_tokens(F.col("tokens"), path)).collect())
+    encoded = encode_texts(rows.repartition(3), path, known_words=known_words)
+    found = decode_tokens(encoded, path, ("doc_id", "tokens")).collect()
     assert len(found) == len(texts)
     for row in found:
         text = texts[row.doc_id] or ""
@@ -39,11 +38,13 @@ def test_ids_are_those_of_the_library_and_decode_to_the_text(spark, file, known_
         assert bytes(row.data).decode() == text
 
 
-def test_no_rows_and_unknown_ids(spark, no_documents):
+def test_no_rows_and_no_tokens(spark, no_documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     assert encode_texts(no_documents, path).count() == 0
-    ids = spark.createDataFrame([([70_000],), ([],), (None,)], "ids array<int>")
-    assert [r[0] for r in ids.select(decode_tokens(F.col("ids"), path)).collect()] == [None, b"", None]
+    ids = spark.createDataFrame([(1, []), (2, None)], "doc_id long, tokens array<int>")
+    assert {r.doc_id: r.data for r in decode_tokens(ids, path).collect()} == {1: b"", 2: None}
+    with pytest.raises(KeyError):
+        Decoder(path)([70_000])
 
 
 def test_ranks_without_the_parts_of_a_token_are_refused():
