@@ -20,7 +20,7 @@ import hashlib
 import os
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -41,6 +41,8 @@ WORDS_COUNTED = 300_000
 #: Token 0 as a character; none of the characters from here on is a surrogate.
 FIRST_TOKEN = 0x10000
 WORDS_PER_PIECE = 10_000
+#: Texts whose pieces a task holds at a time.
+ROWS_PER_SLICE = 1000
 #: Tasks that encode the known words.
 ENCODING_TASKS = 24
 
@@ -108,15 +110,29 @@ class Vocabulary:
             if len(token) > 1:
                 self.pairs[rank] = "".join(chr(FIRST_TOKEN + ranks[part]) for part in merged_pair(token, ranks))
 
+        self._single_bytes = {b: chr(FIRST_TOKEN + ranks[bytes((b,))]) for b in range(256)}
+
     def single_bytes(self, word: str) -> str:
         """The tokens of a word before any merge."""
-        return "".join(chr(FIRST_TOKEN + self.ranks[bytes((b,))]) for b in word.encode())
+        return word.encode().decode("latin-1").translate(self._single_bytes)
 
     def merges(self, word: str) -> str:
         """All merged tokens that a word holds, by rank."""
-        data, ranks = word.encode(), self.ranks
-        parts = (data[i:j] for i in range(len(data)) for j in range(i + 2, min(len(data), i + self.longest) + 1))
-        return "".join(chr(FIRST_TOKEN + rank) for rank in sorted({ranks[part] for part in parts if part in ranks}))
+        data = word.encode()
+        found = set(map(self.ranks.get, map(data.__getitem__, _parts(len(data), self.longest))))
+        return "".join([chr(FIRST_TOKEN + rank) for rank in sorted(found - {None})])
+
+
+def _parts(size: int, longest: int) -> Iterable[slice]:
+    """Every part of 2 to ``longest`` of so many bytes."""
+    if size <= KNOWN_WORD_BYTES:
+        return _short_parts(size, longest)
+    return (slice(i, j) for i in range(size) for j in range(i + 2, min(size, i + longest) + 1))
+
+
+@lru_cache(maxsize=None)
+def _short_parts(size: int, longest: int) -> list[slice]:
+    return [slice(i, j) for i in range(size) for j in range(i + 2, min(size, i + longest) + 1)]
 
 
 @lru_cache(maxsize=4)
@@ -167,7 +183,7 @@ def _start_texts(patterns: tuple[str, str], known: dict[str, str], vocabulary: V
     """Each text as pieces of tokens: known words in one piece, every other word in its own with its merges."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = splitter(patterns)
-        for batch in batches:
+        for batch in (batch.slice(low, ROWS_PER_SLICE) for batch in batches for low in range(0, batch.num_rows, ROWS_PER_SLICE)):
             tokens, merges, offsets = [], [], [0]
             for text in batch.column(0):
                 words = split(text.as_py())
@@ -256,19 +272,23 @@ def decode_tokens(encoded: DataFrame, ranks_path: str, keep: tuple[str, ...] = (
     return encoded.select("tokens", *keep).mapInArrow(run, f"{kept}data binary")
 
 
-def _id_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``tokens`` with their number and the SHA-256 of their decimal digits."""
-    for batch in batches:
-        digests = [hashlib.sha256(" ".join(map(str, ids.as_py())).encode()).hexdigest() for ids in batch.column(1)]
-        sizes = batch.column(1).value_lengths().cast(pa.int64())
-        yield pa.RecordBatch.from_arrays([*batch.columns, sizes, pa.array(digests, pa.string())],
-                                         ["doc_id", "tokens", "n_tokens", "ids_sha256"])
+def _digests(decode: Decoder):
+    """Number of ids, and SHA-256 of their decimal digits and of the decoded bytes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests = [[], []]
+            for row in batch.column(1):
+                ids = row.as_py()
+                for found, data in zip(digests, (" ".join(map(str, ids)).encode(), decode(ids))):
+                    found.append(hashlib.sha256(data).hexdigest())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1).value_lengths().cast(pa.int64()), *(pa.array(d, pa.string()) for d in digests)],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+    return run
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: number of byte-level tokens, SHA-256 of their ids and of the bytes they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    encoded = encode_texts(spark.read.parquet(f"{folder}/documents.parquet"), path).mapInArrow(
-        _id_digests, "doc_id long, tokens array<int>, n_tokens long, ids_sha256 string")
-    columns = ("doc_id", "n_tokens", "ids_sha256")
-    return decode_tokens(encoded, path, columns).select(*columns, F.sha2("data", 256).alias("decoded_sha256"))
+    encoded = encode_texts(spark.read.parquet(f"{folder}/documents.parquet"), path)
+    return encoded.mapInArrow(_digests(Decoder(path)), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
