@@ -12,11 +12,6 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-# Error conditions that mean "this source is not there or lacks a column".
-# Anything else (bad casts, catalog outages, corrupt files) is raised.
-_SKIPPABLE_PREFIXES = ("TABLE_OR_VIEW_NOT_FOUND", "UNRESOLVED_COLUMN", "PATH_NOT_FOUND", "SCHEMA_NOT_FOUND")
-
-
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """Whole catalog table by name; a missing table raises."""
     return spark.table(name)
@@ -36,13 +31,15 @@ class SkippedSource:
     detail: str
 
 
-def _skip_reason(err: AnalysisException) -> str | None:
-    cond = err.getCondition() or ""
-    if cond.startswith("UNRESOLVED_COLUMN"):
-        return "missing_column"
-    if cond.startswith(_SKIPPABLE_PREFIXES):
-        return "missing"
-    return None
+def _is_absent(spark: SparkSession, name: str, err: AnalysisException, in_catalog: bool) -> bool:
+    """Whether a source that failed to open does not exist, rather than being damaged.
+
+    A view whose own table, column or path is gone fails with the same error as
+    an unknown name, so the catalog is asked whether it knows the name.
+    """
+    if in_catalog:
+        return not spark.catalog.tableExists(name)
+    return err.getCondition() == "PATH_NOT_FOUND"
 
 
 def manifest_names(manifest: Mapping[str, Sequence[str]] | Iterable[str]) -> list[str]:
@@ -58,27 +55,39 @@ def scan_many_tolerant(
     columns: Sequence[Column | str],
     reader: Callable[[SparkSession, str], DataFrame] | None = None,
 ) -> tuple[list[tuple[str, DataFrame]], list[SkippedSource]]:
-    """Read and project every listed source, skipping the unreadable ones.
+    """Read and project every listed source, skipping those that are absent.
 
     ``columns`` is applied to each source separately (so per-source casts run
-    before any union).  A source that does not exist, or lacks one of the
-    projected columns, is skipped whole and reported; every other error is
-    raised so that partial data is never published silently.  The projection's
-    schema is resolved eagerly, which covers both classic and Connect sessions.
+    before any union).  A source is skipped whole, and reported, if the catalog
+    does not know it or if it can be read but lacks one of the columns.  Every
+    other error is raised, a damaged source's too, so that partial data is never
+    published silently.  ``reader`` resolves names outside the catalog; for it,
+    a source is absent if its path is.
     """
     read = reader or scan_table
     frames: list[tuple[str, DataFrame]] = []
     skipped: list[SkippedSource] = []
+
+    def skip(name: str, reason: str, err: AnalysisException) -> None:
+        log.warning("skipping source %s: %s", name, reason)
+        skipped.append(SkippedSource(name, reason, str(err).splitlines()[0]))
+
     for name in manifest_names(manifest):
         try:
-            df = read(spark, name).select(*columns)
-            df.schema  # resolve now, inside the try
+            source = read(spark, name)
+            source.schema  # Spark Connect finds errors only here
+        except AnalysisException as err:
+            if not _is_absent(spark, name, err, reader is None):
+                raise
+            skip(name, "missing", err)
+            continue
+        try:
+            df = source.select(*columns)
+            df.schema
         except AnalysisException as err:
-            reason = _skip_reason(err)
-            if reason is None:
+            if not (err.getCondition() or "").startswith("UNRESOLVED_COLUMN"):
                 raise
-            log.warning("skipping source %s: %s", name, reason)
-            skipped.append(SkippedSource(name, reason, str(err).splitlines()[0]))
+            skip(name, "missing_column", err)
             continue
         frames.append((name, df))
     return frames, skipped

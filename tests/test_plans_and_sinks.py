@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from partymerge.plans import links, party, ratings, sites
 from partymerge.plans.quality import write_quarantine
@@ -90,6 +91,32 @@ def test_manifest_of_catalog_tables(spark, tmp_path):
         [("CORE_KL", "0002", None), ("CORE_KL", "2", "9")]
 
 
+@pytest.mark.parametrize("damage", ["table", "column", "path"])
+def test_a_damaged_link_source_stops_the_run(spark, tmp_path, damage):
+    """A listed view whose own table, column or files are gone is damaged, not absent."""
+    cols = "instance string, underlying_customer_id long, relationship_id long, customer_id long, manager_id int, update_date date, update_time string"
+    spark.sql("CREATE DATABASE IF NOT EXISTS lnk_damaged")
+    for name in ("good", "view_" + damage, "base_" + damage):
+        spark.sql(f"DROP VIEW IF EXISTS lnk_damaged.{name}" if name.startswith("view") else f"DROP TABLE IF EXISTS lnk_damaged.{name}")
+    rows = spark.createDataFrame([("CORE_KL", 2, 3, 1, 9, None, None)], cols)
+    rows.write.option("path", str(tmp_path / "good")).saveAsTable("lnk_damaged.good")
+    base, view = f"lnk_damaged.base_{damage}", f"lnk_damaged.view_{damage}"
+    if damage == "path":
+        rows.write.parquet(str(tmp_path / "files"))
+        spark.sql(f"CREATE VIEW {view} AS SELECT * FROM parquet.`{tmp_path}/files`")
+        (tmp_path / "files").rename(tmp_path / "moved")
+    else:
+        rows.write.option("path", str(tmp_path / "base")).saveAsTable(base)
+        spark.sql(f"CREATE VIEW {view} AS SELECT * FROM {base}")
+        spark.sql(f"DROP TABLE {base}")
+        if damage == "column":
+            rows.drop("manager_id").write.option("path", str(tmp_path / "new")).saveAsTable(base)
+    with pytest.raises(AnalysisException):
+        links.linked_customers(spark, ["lnk_damaged.good", view])
+    _, skipped = links.linked_customers(spark, ["lnk_damaged.good", "lnk_damaged.none"])
+    assert [(s.source, s.reason) for s in skipped] == [("lnk_damaged.none", "missing")]
+
+
 def test_planning_lags_runs_no_job(spark):
     from partymerge.plans import ratings
     rows = spark.createDataFrame([(1, 1, "202101", "3"), (2, 1, "202102", "4")],
