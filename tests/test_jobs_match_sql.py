@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from partymerge.plans import graph, links, matching, party, periods, quality, ratings, sites, snapshots, upserts
+from partymerge.plans import graph, links, matching, party, periods, quality, rating_history, ratings, sites, snapshots, upserts
 from tests.rows import assert_same_bag
 
 CASES = [
@@ -70,6 +70,9 @@ CASES = [
     (ratings.rating_transition_matrix_job, ratings.RATING_TRANSITION_MATRIX_SQL),
     (matching.customer_global_id_match_job, matching.CUSTOMER_GLOBAL_ID_MATCH_SQL),
     (upserts.party_publish_changes_job, upserts.PARTY_PUBLISH_CHANGES_SQL),
+    (rating_history.application_rating_as_of_job, rating_history.APPLICATION_RATING_AS_OF_SQL),
+    (rating_history.rating_coverage_spans_job, rating_history.RATING_COVERAGE_SPANS_SQL),
+    (rating_history.validity_default_overlap_job, rating_history.VALIDITY_DEFAULT_OVERLAP_SQL),
 ]
 
 
