@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partymerge.functions.text import canonical_instance, digits_text, normalized_name, not_blank
+from partymerge.operators.combine import join_per_key
 from partymerge.plans.config import DEFAULTS, Consolidation
 from partymerge.plans.links import LINKED_CUSTOMERS_SQL, linked_customers_job
 from partymerge.plans.party import PARTY_LATEST_SQL, party_latest_job
@@ -108,3 +109,89 @@ def party_name_near_matches(party: DataFrame) -> DataFrame:
 def party_name_near_matches_job(spark: SparkSession, folder: str) -> DataFrame:
     """Read the tables from ``folder`` and run :func:`party_name_near_matches`."""
     return party_name_near_matches(table(spark, folder, PARTY_APPLICATION))
+
+
+def _least_shared(a: Column, b: Column, share: tuple[int, int]) -> Column:
+    """Words that two sets of ``a`` and ``b`` words must share for ``share`` (a fraction) of all their words."""
+    part, whole = share
+    return F.ceil((a + b) * part / F.lit(part + whole)).cast("int")
+
+
+def _similar_word_sets(sets: DataFrame, share: tuple[int, int]) -> DataFrame:
+    """Pairs of different word sets, ``a`` and ``b``, that share enough of their words, with both counts.
+
+    The words of a set stand in one order, rarest first.  Two sets that share
+    enough words have their first common word near the front of both: at most
+    as far back as each may have words that the other lacks.  So sets meet only
+    by the words at their fronts, together with both sizes; common words stand
+    at the back and bring nothing together unless a name has no others.
+    """
+    part, whole = share
+    words = sets.select("id", F.explode("words").alias("word"))
+    frequency = words.groupBy("word").agg(F.count(F.lit(1)).alias("sets"))
+    ordered = materialize(
+        join_per_key(words, frequency, "word").groupBy("id")
+        .agg(F.transform(F.sort_array(F.collect_list(F.struct("sets", "word"))), lambda w: w["word"]).alias("words"))
+        .withColumn("size", F.size("words")), "names")
+
+    def fronts(name: str, own: str, other: str, low: Column, high: Column) -> DataFrame:
+        """Every set with each size that a partner may have, and each word by which they can meet."""
+        sized = (ordered.where(low <= high)
+                 .select(F.col("id").alias(name), F.col("words").alias(f"{name}_words"), F.col("size").alias(own),
+                         F.explode(F.sequence(low, high)).alias(other)))
+        front = F.col(own) - _least_shared(F.col(own), F.col(other), share) + 1
+        return sized.select("*", F.explode(F.slice(f"{name}_words", F.lit(1), front)).alias("word"))
+
+    size = F.col("size")
+    larger = fronts("a", "more", "fewer", F.ceil(size * part / F.lit(whole)).cast("int"), size)
+    smaller = fronts("b", "fewer", "more", size, F.floor(size * whole / F.lit(part)).cast("int"))
+    shared = F.array_intersect("a_words", "b_words")
+    met = (larger.join(smaller, ["word", "more", "fewer"])
+           .where((F.col("more") > F.col("fewer")) | (F.col("a") < F.col("b")))
+           .withColumn("shared", shared).where(F.get("shared", F.lit(0)) == F.col("word")))  # each pair once, by its first common word
+    both = F.size("shared")
+    every = F.col("more") + F.col("fewer") - both
+    return met.where(both * whole >= every * part).select("a", "b", both.alias("shared_words"), every.alias("all_words"))
+
+
+#: Share of their words that two names must have in common, as a fraction.
+LEAST_WORDS_SHARED = (4, 5)
+
+
+def party_name_token_matches(party: DataFrame, share: tuple[int, int] = LEAST_WORDS_SHARED) -> DataFrame:
+    """Pairs of customer names that share most of their words, in any order.
+
+    Finds reordered and extended names, whatever their length.  Names are
+    compared without regard to case, extra spaces and repeated words; those with
+    the same words are matched as one set first, so each set is compared once.
+    """
+    names = party.select(normalized_name("customer_name").alias("name")).where(not_blank("name")).distinct()
+    words = F.array_sort(F.array_distinct(F.split("name", " ")))
+    names = materialize(names.select("name", F.array_join(words, " ").alias("id"), words.alias("words")), "names")
+    pairs = _similar_word_sets(names.select("id", "words").distinct(), share)
+    in_set = names.select("id", "name")
+    across = (pairs.join(in_set.toDF("a", "name_1"), "a").join(in_set.toDF("b", "name_2"), "b")
+              .select("name_1", "name_2", "shared_words", "all_words"))
+    size = F.size("words")
+    same = (names.select("id", F.col("name").alias("name_1"), size.alias("shared_words"), size.alias("all_words"))
+            .join(in_set.withColumnRenamed("name", "name_2"), "id").where("name_1 < name_2")
+            .select("name_1", "name_2", "shared_words", "all_words"))
+    return across.unionByName(same).select(
+        F.least("name_1", "name_2").alias("name_a"), F.greatest("name_1", "name_2").alias("name_b"),
+        F.col("shared_words").cast("bigint"), F.col("all_words").cast("bigint"))
+
+
+def party_name_token_matches_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`party_name_token_matches`."""
+    return party_name_token_matches(table(spark, folder, PARTY_APPLICATION))
+
+
+PARTY_NAME_TOKEN_MATCHES_SQL = """
+WITH n AS (SELECT DISTINCT regexp_replace(trim(lower(customer_name), ' '), ' +', ' ', 'g') AS name
+           FROM party_application WHERE trim(customer_name, ' ') <> ''),
+w AS (SELECT name, list_distinct(string_split(name, ' ')) AS words FROM n),
+p AS (SELECT a.name AS name_a, b.name AS name_b, len(list_intersect(a.words, b.words)) AS shared_words,
+             len(a.words) + len(b.words) AS both_words
+      FROM w a JOIN w b ON a.name < b.name AND 4 * len(a.words) <= 5 * len(b.words) AND 4 * len(b.words) <= 5 * len(a.words))
+SELECT name_a, name_b, shared_words, both_words - shared_words AS all_words
+FROM p WHERE 5 * shared_words >= 4 * (both_words - shared_words)"""
