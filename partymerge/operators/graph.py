@@ -137,3 +137,55 @@ def top_ancestors(parent_edges: DataFrame, vertices: DataFrame) -> DataFrame:
     below = ends.join(labels.select(F.col("id").alias("end"), "top_id"), "end").select("id", "top_id")
     return (ids.join(labels.unionByName(below), "id", "left").join(tops.select("id", F.lit(True).alias("is_top")), "id", "left")
             .select("id", "top_id", F.coalesce("is_top", F.lit(False)).alias("is_top")))
+
+
+def _least_above(edges: DataFrame) -> DataFrame:
+    """Per vertex of ``a`` -> ``b``: ``least``, the smallest vertex that leads to it, itself included.
+
+    A vertex takes the smallest label of the vertices just above it, and that
+    which its own label has by now; the latter shortens long paths.
+    """
+    labels = materialize(edges.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("least", F.col("id")), "circles")
+    while True:
+        offers = (join_per_key(edges, labels.withColumnRenamed("id", "a"), "a")
+                  .groupBy(F.col("b").alias("id")).agg(F.min("least").alias("offer")))
+        ahead = join_per_key(labels, labels.select(F.col("id").alias("least"), F.col("least").alias("further")), "least")
+        new = F.least("further", "offer")
+        labels, seen = materialize_measured(
+            ahead.join(offers, "id", "left").select("id", new.alias("least"), (new < F.col("least")).alias("changed")),
+            "circles", F.count_if("changed").alias("changed"))
+        labels = labels.drop("changed")
+        if not seen["changed"]:
+            return labels
+
+
+def circle_groups(edges: DataFrame) -> DataFrame:
+    """Vertices that can reach each other along ``a`` -> ``b``: ``member_id`` and ``group_id``, the group's smallest.
+
+    Only vertices that share a group with another one are returned.  Every
+    vertex looks for the smallest vertex that leads to it and the smallest one
+    that it leads to.  If both are the same, it lies on a circle with that one.
+    All members of a group find the same two, so the search goes on only along
+    edges whose ends agree on both, without the groups found.
+    """
+    left = edges.where("a is not null and b is not null and a != b").select("a", "b").distinct()
+    groups = None
+    while True:
+        # A vertex that nothing leads to, or that leads nowhere, is on no circle.
+        inner = left.select(F.col("a").alias("id")).intersect(left.select(F.col("b").alias("id")))
+        for end in ("a", "b"):
+            left = join_per_key(left, inner.withColumnRenamed("id", end), end)
+        left, size = materialize_measured(left.select("a", "b"), "circles", F.count(F.lit(1)).alias("edges"))
+        if not size["edges"]:
+            break
+        below = _least_above(left.select(F.col("b").alias("a"), F.col("a").alias("b"))).withColumnRenamed("least", "below")
+        found = materialize(_least_above(left).join(below, "id"), "circles")
+        group = found.where("least = below").select("id", "least")
+        groups = group if groups is None else groups.unionByName(group)
+        rest = found.where("least != below").select("id", F.struct("least", "below").alias("both"))
+        left = (join_per_key(join_per_key(left, rest.toDF("a", "both_a"), "a"), rest.toDF("b", "both_b"), "b")
+                .where("both_a = both_b").select("a", "b"))
+    if groups is None:
+        return edges.sparkSession.createDataFrame([], "member_id long, group_id long")
+    several = groups.groupBy("least").count().where("count > 1").select("least")
+    return join_per_key(groups, several, "least").select(F.col("id").alias("member_id"), F.col("least").alias("group_id"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partymerge.operators.graph import connected_components, top_ancestors
+from partymerge.operators.graph import circle_groups, connected_components, top_ancestors
 from partymerge.functions.text import digits_value
 from partymerge.plans.ratings import RATING_CLASSES, RATING_LATEST_SQL, rating_latest
 from partymerge.plans.tables import CUSTOMER_LINK, MONTHLY_RATING, PARTY_APPLICATION, table
@@ -152,3 +152,28 @@ k AS (SELECT group_id, rating, CASE WHEN rating IN {RATING_CLASSES} THEN level E
 SELECT group_id, count(*) AS members, count(rating) AS rated_members, arg_max(rating, level) AS worst_rating,
        {_CLASS_COUNTS_SQL}, count(rating) - count(level) AS other_ratings
 FROM k GROUP BY group_id"""
+
+
+def link_cycles(links: DataFrame) -> DataFrame:
+    """Customers that own each other in a circle, each with its group's smallest member and size.
+
+    Above such a customer there may be no top-most one, so its links need a
+    check.  Circles that touch or contain one another are one group.
+    """
+    groups = circle_groups(links.select(F.col("customer_id").alias("a"), F.col("underlying_customer_id").alias("b")))
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("members"))
+    return groups.join(sizes, "group_id").select("member_id", F.col("group_id").alias("cycle_id"), "members")
+
+
+def link_cycles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`link_cycles`."""
+    return link_cycles(table(spark, folder, CUSTOMER_LINK))
+
+
+LINK_CYCLES_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT customer_id AS a, underlying_customer_id AS b FROM customer_link
+                     WHERE customer_id <> underlying_customer_id),
+r AS (SELECT a, b FROM e UNION SELECT r.a, e.b FROM r JOIN e ON e.a = r.b),
+c AS (SELECT x.a AS member_id, least(x.a, min(x.b)) AS cycle_id
+      FROM r x JOIN r y ON y.a = x.b AND y.b = x.a WHERE x.a <> x.b GROUP BY x.a)
+SELECT member_id, cycle_id, count(*) OVER (PARTITION BY cycle_id) AS members FROM c"""

@@ -70,6 +70,7 @@ CASES = [
     (ratings.rating_transition_matrix_job, ratings.RATING_TRANSITION_MATRIX_SQL),
     (matching.customer_global_id_match_job, matching.CUSTOMER_GLOBAL_ID_MATCH_SQL),
     (upserts.party_publish_changes_job, upserts.PARTY_PUBLISH_CHANGES_SQL),
+    (graph.link_cycles_job, graph.LINK_CYCLES_SQL),
     (matching.party_name_token_matches_job, matching.PARTY_NAME_TOKEN_MATCHES_SQL),
     (rating_history.application_rating_as_of_job, rating_history.APPLICATION_RATING_AS_OF_SQL),
     (rating_history.rating_coverage_spans_job, rating_history.RATING_COVERAGE_SPANS_SQL),
