@@ -19,7 +19,7 @@ from partymerge.operators.combine import union_by_name
 from partymerge.operators.dedupe import distinct_rows, distinct_values, latest_per_key, sort_rows
 from partymerge.operators.recode import recode_trimmed
 from partymerge.plans.config import DEFAULTS, Consolidation
-from partymerge.plans.tables import CUSTOMER_LINK, CUSTOMER_LINK_LEGACY, PARTY_APPLICATION, table
+from partymerge.plans.tables import CUSTOMER_LINK, CUSTOMER_LINK_DELIVERY, CUSTOMER_LINK_LEGACY, PARTY_APPLICATION, table
 from partymerge.sources.tables import SkippedSource, read_folder_table, scan_many_tolerant
 
 LINK_COLUMNS = ("instance", "underlying_customer_id", "relationship_id", "customer_id",
@@ -420,3 +420,82 @@ FROM (SELECT 'party_application' AS table_name, instance FROM party_application
       UNION ALL SELECT 'customer_link', instance FROM customer_link
       UNION ALL SELECT 'customer_link_legacy', instance FROM customer_link_legacy) t
 GROUP BY table_name, instance"""
+
+
+# ------------------------------------------------------------- portfolio report
+
+def link_portfolio_subtotals(links: DataFrame, cfg: Consolidation = DEFAULTS) -> DataFrame:
+    """Links and distinct customers by instance, by relationship manager, by both and in total.
+
+    ``level`` names what a row is grouped by.  It tells a subtotal, whose other
+    columns are NULL, from a group of links without an instance or manager.
+    Links are counted per customer before the groups are formed, so a customer
+    with a large share of them is one row in each.
+    """
+    per_customer = (links.select(recode_trimmed_expr("instance", cfg.instance_renames).alias("instance"), "manager_id", "customer_id")
+                    .groupBy("instance", "manager_id", "customer_id").agg(F.count(F.lit(1)).alias("links")))
+    by_instance, by_manager = F.grouping("instance") == 0, F.grouping("manager_id") == 0
+    level = (F.when(by_instance & by_manager, "instance_manager").when(by_instance, "instance")
+             .when(by_manager, "manager").otherwise("total"))
+    return (per_customer.cube("instance", "manager_id")
+            .agg(level.alias("level"), F.sum("links").alias("link_rows"), F.countDistinct("customer_id").alias("distinct_customers"))
+            .select("level", "instance", "manager_id", "link_rows", "distinct_customers"))
+
+
+def link_portfolio_subtotals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`link_portfolio_subtotals`."""
+    return link_portfolio_subtotals(table(spark, folder, CUSTOMER_LINK))
+
+
+LINK_PORTFOLIO_SUBTOTALS_SQL = """
+WITH l AS (SELECT CASE WHEN trim(instance, ' ') = 'CORE_KLX' THEN 'CORE_KL' ELSE instance END AS instance, manager_id, customer_id
+           FROM customer_link)
+SELECT 'total' AS level, NULL AS instance, NULL AS manager_id, count(*) AS link_rows, count(DISTINCT customer_id) AS distinct_customers FROM l
+UNION ALL SELECT 'instance', instance, NULL, count(*), count(DISTINCT customer_id) FROM l GROUP BY instance
+UNION ALL SELECT 'manager', NULL, manager_id, count(*), count(DISTINCT customer_id) FROM l GROUP BY manager_id
+UNION ALL SELECT 'instance_manager', instance, manager_id, count(*), count(DISTINCT customer_id) FROM l GROUP BY instance, manager_id"""
+
+
+# ------------------------------------------------------------- next delivery
+
+SITE_TABLE = ("source_db", "source_table")
+
+
+def link_table_changes(links: DataFrame, delivery: DataFrame, cfg: Consolidation = DEFAULTS) -> DataFrame:
+    """Published links that a delivery of whole site tables adds or removes, with the number of copies.
+
+    A delivered site table replaces all that was published of it; the others
+    stay and cancel out.  Every old row of a replaced table counts -1 and every
+    delivered row +1, so copies are compared, not just links, and a link that
+    moves to another site table is no change.
+    """
+    replaced = links.join(delivery.select(*SITE_TABLE).distinct(), list(SITE_TABLE), "left_semi")
+
+    def published(rows: DataFrame, copies: int) -> DataFrame:
+        return linked_customers_from([rows.select(*link_select())], cfg).withColumn("copies", F.lit(copies))
+    change = F.col("copies")
+    return (published(replaced, -1).unionByName(published(delivery, 1)).groupBy(*LINK_COLUMNS).agg(F.sum("copies").alias("copies"))
+            .where(change != 0)
+            .select(*LINK_COLUMNS, F.when(change > 0, "added").otherwise("removed").alias("change"), F.abs(change).alias("copies")))
+
+
+def link_table_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`link_table_changes`."""
+    return link_table_changes(table(spark, folder, CUSTOMER_LINK), table(spark, folder, CUSTOMER_LINK_DELIVERY))
+
+
+_PUBLISHED_SQL = """
+SELECT CASE WHEN trim(instance, ' ') = 'CORE_KLX' THEN 'CORE_KL' ELSE instance END AS instance,
+       CAST(underlying_customer_id AS VARCHAR) AS underlying_customer_id, CAST(relationship_id AS VARCHAR) AS relationship_id,
+       CAST(customer_id AS VARCHAR) AS customer_id, CAST(manager_id AS VARCHAR) AS manager_id, update_date, update_time"""
+
+LINK_TABLE_CHANGES_SQL = f"""
+WITH before AS ({_PUBLISHED_SQL}, count(*) AS n FROM customer_link GROUP BY ALL),
+after AS ({_PUBLISHED_SQL}, count(*) AS n FROM (
+            SELECT {', '.join(SITE_TABLE + LINK_COLUMNS)} FROM customer_link
+            WHERE (source_db, source_table) NOT IN (SELECT source_db, source_table FROM customer_link_delivery)
+            UNION ALL SELECT {', '.join(SITE_TABLE + LINK_COLUMNS)} FROM customer_link_delivery) t GROUP BY ALL),
+d AS (SELECT {', '.join(LINK_COLUMNS)}, sum(n) AS n
+      FROM (SELECT * FROM after UNION ALL SELECT * REPLACE (-n AS n) FROM before) u GROUP BY ALL)
+SELECT {', '.join(LINK_COLUMNS)}, CASE WHEN n > 0 THEN 'added' ELSE 'removed' END AS change, CAST(abs(n) AS BIGINT) AS copies
+FROM d WHERE n <> 0"""

@@ -14,6 +14,7 @@ from partymerge.sources.tables import read_folder_table
 PARTY_APPLICATION = "party_application"
 CUSTOMER_LINK = "customer_link"
 CUSTOMER_LINK_LEGACY = "customer_link_legacy"
+CUSTOMER_LINK_DELIVERY = "customer_link_delivery"
 AUDIT_LOG = "audit_log"
 SITE_CODE = "site_code"
 REPORTING_WINDOW = "reporting_window"

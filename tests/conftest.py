@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("party_application", "customer_link", "customer_link_legacy", "audit_log", "site_code",
+TABLES = ("party_application", "customer_link", "customer_link_legacy", "customer_link_delivery", "audit_log", "site_code",
           "reporting_window", "monthly_rating")
 
 

@@ -70,6 +70,8 @@ CASES = [
     (ratings.rating_transition_matrix_job, ratings.RATING_TRANSITION_MATRIX_SQL),
     (matching.customer_global_id_match_job, matching.CUSTOMER_GLOBAL_ID_MATCH_SQL),
     (upserts.party_publish_changes_job, upserts.PARTY_PUBLISH_CHANGES_SQL),
+    (links.link_portfolio_subtotals_job, links.LINK_PORTFOLIO_SUBTOTALS_SQL),
+    (links.link_table_changes_job, links.LINK_TABLE_CHANGES_SQL),
     (graph.link_cycles_job, graph.LINK_CYCLES_SQL),
     (matching.party_name_token_matches_job, matching.PARTY_NAME_TOKEN_MATCHES_SQL),
     (rating_history.application_rating_as_of_job, rating_history.APPLICATION_RATING_AS_OF_SQL),
