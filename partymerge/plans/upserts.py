@@ -23,15 +23,15 @@ from partymerge.sources.storage import fresh_dir
 DEFAULT_CUTOFF = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def merge_party_batch(target_path: str, batch: DataFrame, number: int, cfg: Consolidation = DEFAULTS) -> None:
-    """Merge batch ``number`` of applications into the party table's ranked (not yet renamed) rows."""
+def merge_party_batch(target_path: str, batch: DataFrame, cfg: Consolidation = DEFAULTS) -> None:
+    """Merge a batch of applications into the party table's ranked (not yet renamed) rows."""
     ranked_rows = P.as_ranked_rows(P.union_sources([batch], cfg))
-    merge_newest(target_path, ranked_rows, P.PARTY_KEY, P.rank_order(), number)
+    merge_newest(target_path, ranked_rows, P.PARTY_KEY, P.rank_order())
 
 
 def read_party_table(spark: SparkSession, target_path: str, cfg: Consolidation = DEFAULTS) -> DataFrame:
     """The published form of the merged party table (rename after ranking, placeholders)."""
-    return P.finish(read_merged(spark, target_path, P.PARTY_KEY, P.rank_order()).select(*P.RANKED_COLUMNS), cfg)
+    return P.finish(read_merged(spark, target_path).select(*P.RANKED_COLUMNS), cfg)
 
 
 def party_latest_upsert(spark: SparkSession, applications: DataFrame, target_path: str,
@@ -39,8 +39,8 @@ def party_latest_upsert(spark: SparkSession, applications: DataFrame, target_pat
     """Build the party table from rows arrived before ``cutoff``, then merge the rest."""
     before = applications.where(F.col("ingested_at") < F.lit(cutoff))
     after = applications.where(F.col("ingested_at") >= F.lit(cutoff))
-    merge_party_batch(target_path, before, 0)
-    merge_party_batch(target_path, after, 1)
+    merge_party_batch(target_path, before)
+    merge_party_batch(target_path, after)
     return read_party_table(spark, target_path)
 
 
@@ -49,20 +49,20 @@ def party_latest_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     return party_latest_upsert(spark, table(spark, folder, PARTY_APPLICATION), fresh_dir(spark, "party-latest"))
 
 
-def merge_link_batch(target_path: str, batch: DataFrame, number: int, cfg: Consolidation = DEFAULTS) -> None:
-    """Merge batch ``number`` of link rows into the current-link table (ranking columns kept)."""
-    merge_newest(target_path, L.link_rows_for_ranking(batch, cfg), L.LINK_KEY, L.link_rank(), number)
+def merge_link_batch(target_path: str, batch: DataFrame, cfg: Consolidation = DEFAULTS) -> None:
+    """Merge a batch of link rows into the current-link table (ranking columns kept)."""
+    merge_newest(target_path, L.link_rows_for_ranking(batch, cfg), L.LINK_KEY, L.link_rank())
 
 
 def read_link_current(spark: SparkSession, target_path: str) -> DataFrame:
-    return read_merged(spark, target_path, L.LINK_KEY, L.link_rank()).select(*L.LINK_KEY, "manager_id", "update_date", "update_time")
+    return read_merged(spark, target_path).select(*L.LINK_KEY, "manager_id", "update_date", "update_time")
 
 
 def link_current_upsert(spark: SparkSession, links: DataFrame, target_path: str,
                         cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Build the current-link table from earlier arrivals, then merge the later ones."""
-    merge_link_batch(target_path, links.where(F.col("ingested_at") < F.lit(cutoff)), 0)
-    merge_link_batch(target_path, links.where(F.col("ingested_at") >= F.lit(cutoff)), 1)
+    merge_link_batch(target_path, links.where(F.col("ingested_at") < F.lit(cutoff)))
+    merge_link_batch(target_path, links.where(F.col("ingested_at") >= F.lit(cutoff)))
     return read_link_current(spark, target_path)
 
 

@@ -20,12 +20,12 @@ def start_party_latest_stream(spark: SparkSession, source_dir: str, file_glob: s
     The table lives at ``target_path``; progress is kept at ``checkpoint_path``.
 
     A late application replaces its customer's record only when it ranks
-    higher.  A micro-batch replayed after a stop replaces its own rows only, so
-    no row is lost or counted twice.
+    higher.  A micro-batch replayed after a stop, or a new start under another
+    checkpoint, changes nothing that is already in the table.
     """
     stream = _reader(spark, schema, file_glob, max_files_per_trigger).parquet(source_dir)
     writer = (stream.writeStream
-              .foreachBatch(lambda batch, number: merge_party_batch(target_path, batch, number))
+              .foreachBatch(lambda batch, _: merge_party_batch(target_path, batch))
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

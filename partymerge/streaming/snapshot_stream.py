@@ -15,10 +15,10 @@ from partymerge.sources.storage import fresh_dir
 from partymerge.streaming.files import stream_reader as _reader
 
 
-def _refresh(batch: DataFrame, number: int, names_path: str, lookup_path: str, cfg: Consolidation) -> None:
+def _refresh(batch: DataFrame, names_path: str, lookup_path: str, cfg: Consolidation) -> None:
     spark = batch.sparkSession
-    merge_newest(names_path, snapshot_names(batch, cfg.snapshot_marker), ["name"], [F.col("name").asc()], number)
-    names = read_merged(spark, names_path, ["name"], [F.col("name").asc()])
+    merge_newest(names_path, snapshot_names(batch, cfg.snapshot_marker), ["name"], [F.col("name").asc()])
+    names = read_merged(spark, names_path)
     lookup = lookup_rows(names, cfg.look_ahead).select(*LOOKUP_COLUMNS)
     lookup.write.mode("overwrite").parquet(lookup_path)
 
@@ -36,7 +36,7 @@ def start_snapshot_lookup_stream(spark: SparkSession, source_dir: str, file_glob
     """
     stream = _reader(spark, schema, file_glob, max_files_per_trigger).parquet(source_dir)
     writer = (stream.writeStream
-              .foreachBatch(lambda batch, number: _refresh(batch, number, names_path, lookup_path, cfg))
+              .foreachBatch(lambda batch, _: _refresh(batch, names_path, lookup_path, cfg))
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -12,7 +12,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from partymerge.operators.merge import compact
+from partymerge.operators.merge import BUCKET, merge_newest, read_merged
 from partymerge.plans import links, party, snapshots, upserts
 from partymerge.plans.tables import AUDIT_LOG, CUSTOMER_LINK, PARTY_APPLICATION, table
 from partymerge.streaming.link_stream import start_linked_customers_stream
@@ -30,10 +30,10 @@ def test_party_upsert_equals_rebuild_and_is_idempotent(spark, tmp_path):
     merged = upserts.party_latest_upsert(spark, apps, target)
     expected = party.party_latest([apps]).collect()
     assert_same_bag(merged, expected)
-    upserts.merge_party_batch(target, apps.where(F.col("ingested_at") >= F.lit(upserts.DEFAULT_CUTOFF)), 1)
+    upserts.merge_party_batch(target, apps.where(F.col("ingested_at") >= F.lit(upserts.DEFAULT_CUTOFF)))
     assert_same_bag(upserts.read_party_table(spark, target), expected)
-    compact(spark, target, f"{target}-2", party.PARTY_KEY, party.rank_order())
-    assert_same_bag(upserts.read_party_table(spark, f"{target}-2"), expected)
+    stored = spark.read.parquet(target)  # without the library: still one row per key
+    assert stored.count() == stored.select(*party.PARTY_KEY).distinct().count() == len(expected)
 
 
 def test_stopped_and_empty_batches(spark, tmp_path):
@@ -41,26 +41,61 @@ def test_stopped_and_empty_batches(spark, tmp_path):
     early = apps.where(F.col("ingested_at") < F.lit(upserts.DEFAULT_CUTOFF))
     late = apps.where(F.col("ingested_at") >= F.lit(upserts.DEFAULT_CUTOFF))
     target = str(tmp_path / "party")
-    upserts.merge_party_batch(target, apps.where("false"), 0)
+    upserts.merge_party_batch(target, apps.where("false"))
     assert upserts.read_party_table(spark, target).count() == 0
-    upserts.merge_party_batch(target, early, 1)
+    upserts.merge_party_batch(target, early)
     before = upserts.read_party_table(spark, target).collect()
     # A merge that stops half way: one task's rows fail after others were written.
     broken = late.withColumn("serial_number", F.when(F.col("serial_number") == late.agg(F.max("serial_number")).first()[0],
                                                      F.raise_error(F.lit("stopped"))).otherwise(F.col("serial_number")))
     with pytest.raises(Exception, match="stopped"):
-        upserts.merge_party_batch(target, broken, 2)
+        upserts.merge_party_batch(target, broken)
     assert_same_bag(upserts.read_party_table(spark, target), before)
     for _ in range(2):
-        upserts.merge_party_batch(target, late, 2)
+        upserts.merge_party_batch(target, late)
     assert_same_bag(upserts.read_party_table(spark, target), party.party_latest([apps]).collect())
 
 
+def _values(spark, path):
+    return {r.k: r.v for r in read_merged(spark, path).collect()}
+
+
+def test_a_small_batch_rewrites_only_its_buckets(spark, tmp_path):
+    target, order = str(tmp_path / "t"), [F.col("v").desc()]
+    merge_newest(target, spark.range(500).select(F.col("id").alias("k"), F.lit(1).alias("v")), ["k"], order, buckets=8)
+    before = {p.parent.name: p.name for p in (tmp_path / "t").glob("*/*.parquet")}
+    merge_newest(target, spark.createDataFrame([(3, 2), (4, 0)], "k long, v int").where("k = 3"), ["k"], order, buckets=99)
+    after = {p.parent.name: p.name for p in (tmp_path / "t").glob("*/*.parquet")}
+    assert len(before) == len(after) == 8 and sum(before[b] != after[b] for b in before) == 1
+    assert _values(spark, target) == {k: 2 if k == 3 else 1 for k in range(500)}
+
+
+def test_a_merge_stopped_between_buckets_is_finished(spark, tmp_path, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+    target, order = str(tmp_path / "t"), [F.col("v").desc()]
+    rows = spark.range(100).select(F.col("id").alias("k"), F.lit(1).alias("v"))
+    merge_newest(target, rows, ["k"], order)
+    write = DataFrameWriter.parquet
+
+    def stop(self, path, *args, **kwargs):
+        if path == target:
+            raise RuntimeError("stopped")
+        return write(self, path, *args, **kwargs)
+    monkeypatch.setattr(DataFrameWriter, "parquet", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        merge_newest(target, rows.withColumn("v", F.lit(2)), ["k"], order)
+    monkeypatch.undo()
+    lost = next((tmp_path / "t").glob(f"{BUCKET}=*"))  # the old folder was gone already when the merge stopped
+    lost.rename(tmp_path / "lost")
+    merge_newest(target, rows.where("false"), ["k"], order)
+    assert _values(spark, target) == dict.fromkeys(range(100), 2)
+
+
 def test_link_upsert_in_reverse_order(spark, tmp_path):
     rows = table(spark, ODD, CUSTOMER_LINK)
     target = str(tmp_path / "links")
-    upserts.merge_link_batch(target, rows.where(F.col("ingested_at") >= F.lit(upserts.DEFAULT_CUTOFF)), 0)
-    upserts.merge_link_batch(target, rows.where(F.col("ingested_at") < F.lit(upserts.DEFAULT_CUTOFF)), 1)
+    upserts.merge_link_batch(target, rows.where(F.col("ingested_at") >= F.lit(upserts.DEFAULT_CUTOFF)))
+    upserts.merge_link_batch(target, rows.where(F.col("ingested_at") < F.lit(upserts.DEFAULT_CUTOFF)))
     assert_same_bag(upserts.read_link_current(spark, target), links.link_current(rows).collect())
 
 
@@ -85,6 +120,9 @@ def test_party_stream_survives_restart(spark, tmp_path):
                               max_files_per_trigger=1).awaitTermination()
     start_party_latest_stream(spark, src, "*.parquet", full.schema, target, ckpt).awaitTermination()
     assert_same_bag(upserts.read_party_table(spark, target), party.party_latest([full]).collect())
+    os.rename(f"{src}/part1.parquet", str(tmp_path / "old.parquet"))
+    start_party_latest_stream(spark, src, "*.parquet", full.schema, target, f"{ckpt}-new").awaitTermination()
+    assert_same_bag(upserts.read_party_table(spark, target), party.party_latest([full]).collect())
 
 
 def test_link_stream_appends_each_row_once(spark, tmp_path):
