@@ -17,6 +17,7 @@ from partymerge.functions.dates import utc_date
 from partymerge.functions.text import canonical_instance, digits_value, recode_trimmed_expr
 from partymerge.operators.combine import union_by_name
 from partymerge.operators.dedupe import distinct_rows, distinct_values, latest_per_key, sort_rows
+from partymerge.operators.projection import project_cast
 from partymerge.operators.recode import recode_trimmed
 from partymerge.plans.config import DEFAULTS, Consolidation
 from partymerge.plans.tables import CUSTOMER_LINK, CUSTOMER_LINK_DELIVERY, CUSTOMER_LINK_LEGACY, PARTY_APPLICATION, table
@@ -472,7 +473,8 @@ def link_table_changes(links: DataFrame, delivery: DataFrame, cfg: Consolidation
     replaced = links.join(delivery.select(*SITE_TABLE).distinct(), list(SITE_TABLE), "left_semi")
 
     def published(rows: DataFrame, copies: int) -> DataFrame:
-        return linked_customers_from([rows.select(*link_select())], cfg).withColumn("copies", F.lit(copies))
+        as_text = project_cast(rows, [(c, "string") if c in LINK_ID_COLUMNS else c for c in LINK_COLUMNS])
+        return linked_customers_from([as_text], cfg).withColumn("copies", F.lit(copies))
     change = F.col("copies")
     return (published(replaced, -1).unionByName(published(delivery, 1)).groupBy(*LINK_COLUMNS).agg(F.sum("copies").alias("copies"))
             .where(change != 0)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from partymerge.functions.text import digits_value, not_blank
 from partymerge.operators.combine import join_per_key
+from partymerge.operators.projection import zero_pad
 from partymerge.operators.timeline import last_known, state_periods, unbroken_runs
 from partymerge.plans.party import PARTY_VALIDITY_INTERVALS_SQL, party_validity_intervals
 from partymerge.plans.tables import MONTHLY_RATING, PARTY_APPLICATION, table
@@ -84,11 +85,11 @@ WHERE k = 1"""
 
 def rating_coverage_spans(ratings: DataFrame) -> DataFrame:
     """Unbroken runs of months in which a customer has a usable rating; gaps between them need a new one."""
-    def text(month: str) -> Column:
-        return F.concat(F.lpad(F.floor(F.col(month) / 12).cast("string"), 4, "0"),
-                        F.lpad((F.col(month) % 12 + 1).cast("string"), 2, "0"))
-    return unbroken_runs(usable_readings(ratings), ["customer_id"], "month").select(
-        "customer_id", text("first").alias("first_ym"), text("last").alias("last_ym"), F.col("length").cast("int").alias("months"))
+    def digits(month: str) -> Column:
+        return F.floor(F.col(month) / 12) * 100 + F.col(month) % 12 + 1
+    spans = unbroken_runs(usable_readings(ratings), ["customer_id"], "month").select(
+        "customer_id", digits("first").alias("first_ym"), digits("last").alias("last_ym"), F.col("length").cast("int").alias("months"))
+    return zero_pad(zero_pad(spans, "first_ym", 6), "last_ym", 6)
 
 
 def rating_coverage_spans_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ from partymerge.plans import sites as S
 from partymerge.plans import snapshots as N
 from partymerge.plans.config import DEFAULTS, Consolidation
 from partymerge.plans.tables import AUDIT_LOG, CUSTOMER_LINK, CUSTOMER_LINK_LEGACY, PARTY_APPLICATION, SITE_CODE, table
-from partymerge.sources.sinks import publish_table, register_view
+from partymerge.sources.sinks import publish_table, register_view, temp_view_sql
 from partymerge.sources.tables import scan_many_tolerant, scan_table
 
 RUN_SCHEMA = T.StructType([
@@ -61,16 +61,17 @@ def consolidation_run(
     cfg: Consolidation = DEFAULTS,
 ) -> DataFrame:
     """Run lookup, party table, live sites and link table; report row counts."""
-    lookup = register_view(N.snapshot_month_lookup(audit, cfg), targets.lookup_view)
+    views = {targets.lookup_view: N.snapshot_month_lookup(audit, cfg), targets.sites_view: S.active_sites(sites, cfg)}
+    sizes = temp_view_sql(spark, views, f"SELECT (SELECT count(*) FROM {targets.lookup_view}) AS lookup, "
+                                        f"(SELECT count(*) FROM {targets.sites_view}) AS sites").first()
     publish_table(P.party_latest(party_sources, cfg), targets.party_table, targets.path(targets.party_table))
-    live = register_view(S.active_sites(sites, cfg), targets.sites_view)
     links, _skipped = L.linked_customers(spark, link_sources, link_reader, cfg)
     link_published = publish_table(links, targets.link_table, targets.path(targets.link_table))
 
     rows = [
-        ("snapshot_month_lookup", lookup.count(), False),
+        ("snapshot_month_lookup", sizes.lookup, False),
         ("party_latest", spark.table(targets.party_table).count(), True),
-        ("active_sites", live.count(), False),
+        ("active_sites", sizes.sites, False),
     ]
     if link_published:
         rows.append(("linked_customers", spark.table(targets.link_table).count(), True))
