@@ -5,10 +5,13 @@ streams through it word by word; at each word it gives the longest run of
 words ending there that occurs in any template (the matching statistics).
 
 * A phrase stands wherever it is a suffix of that run.
-* Runs of ``SEED_WORDS`` or more are placed in their template, and runs that
-  follow each other in text and template are chained.  A template counts as
-  found when a chain covers ``MIN_COVERED`` of its words, so notices with
-  changed names, years or lines are found as well.
+* Runs of ``SEED_WORDS`` or more are placed in their templates, and runs that
+  follow each other in text and template are chained.  A chain fits by the
+  words it covers, compared with the template's words and those that the text
+  puts between; a template counts as found from a fit of ``MIN_COVERED``, so
+  notices with changed names, years or lines are found as well.
+* Licences differ by few words, and these may forbid what another one allows.
+  So of the chains that share a place in the text only the best one counts.
 
 Words are lower-case letters, digits and non-ASCII characters.  Only words of
 the templates matter, so the automaton runs only over stretches of those.
@@ -17,6 +20,7 @@ the templates matter, so the automaton runs only over stretches of those.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -48,7 +52,21 @@ TEMPLATES = {
            "option) any later version.",
     "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
            "the following conditions are met",
+    "agpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+            "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+            "your option) any later version.",
+    "lgpl": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+            "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at "
+            "your option) any later version.",
+    "ecl": "Licensed under the Educational Community License, Version 2.0 (the \"License\"); you may not use this file except "
+           "in compliance with the License. You may obtain a copy of the License at",
     "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    "cc-by-sa": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    "cc-by-nd": "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+    "cc-by-nc": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    "cc-by-nc-sa": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    "cc-by-nc-nd": "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International "
+                   "License",
     "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "all-rights-reserved": "All rights reserved",
 }
@@ -70,8 +88,8 @@ class State:
     length: int
     link: int = -1
     next: dict[int, int] = field(default_factory=dict)
-    #: (template, word after the sequence) for one place in each template.
-    places: dict[int, int] = field(default_factory=dict)
+    #: Every place of the sequence: its template and the word after it.
+    places: set[tuple[int, int]] = field(default_factory=set)
     #: Lengths and numbers of the phrases that end here.
     phrases: tuple[tuple[int, int], ...] = ()
 
@@ -84,6 +102,7 @@ class LicenceAutomaton:
         self.phrase_labels = list(phrases.values())
         texts = [words_of(t) for t in [*templates.values(), *phrases]]
         self.lengths = [len(t) for t in texts]
+        self.shortest = min([SEED_WORDS, *self.lengths[len(templates):]])
         numbers = {w: i + 1 for i, w in enumerate(sorted({w for t in texts for w in t}))}
         buffer = np.frombuffer(b"".join(numbers) + bytes(8), dtype=np.uint8)
         ends = np.cumsum([len(w) for w in numbers])
@@ -95,12 +114,10 @@ class LicenceAutomaton:
             last = 0
             for end, word in enumerate(text, start=1):
                 last = self._extend(last, numbers[word])
-                self.states[last].places.setdefault(t, end)
+                self.states[last].places.add((t, end))
         by_length = sorted(range(1, len(self.states)), key=lambda s: -self.states[s].length)
         for s in by_length:
-            above = self.states[self.states[s].link]
-            for t, end in self.states[s].places.items():
-                above.places.setdefault(t, end)
+            self.states[self.states[s].link].places |= self.states[s].places
         for p, text in enumerate(texts[len(templates):]):
             at = 0
             for word in text:
@@ -126,7 +143,7 @@ class LicenceAutomaton:
             return new
         below = states[at].next[word]
         if states[below].length != states[at].length + 1:
-            states.append(State(states[at].length + 1, states[below].link, dict(states[below].next), dict(states[below].places)))
+            states.append(State(states[at].length + 1, states[below].link, dict(states[below].next)))
             copy = len(states) - 1
             states[below].link = copy
             while at != -1 and states[at].next.get(word) == below:
@@ -163,26 +180,30 @@ class LicenceAutomaton:
             runs.append((first + len(words), length, at))
         return hits, runs
 
-    def covered(self, runs: list[tuple[int, int, int]]) -> dict[int, tuple[float, int, int]]:
-        """Best chain for each template: share of its words covered, and first and last word in the text."""
-        best: dict[int, tuple[float, int, int]] = {}
+    def covered(self, runs: list[tuple[int, int, int]]) -> list[tuple[int, float, int, int]]:
+        """The best chains that share no word of the text: template, fit, and first and last word in the text."""
+        found: list[tuple[int, float, int, int]] = []
         open_: dict[int, list[tuple[int, int, int, int]]] = {}
         for end, length, state in runs:
-            for t, place in self.states[state].places.items():
+            start = end - length
+            for t, place in sorted(self.states[state].places):
                 if t >= len(self.labels):
                     continue
-                start, low = end - length, place - length
-                chain = (length, start, end, place)
+                chain = (length, start, end, place)  # words covered, first and after last in the text, after last in the template
                 live = [c for c in open_.get(t, ()) if start - c[2] <= MAX_GAP]
                 for words, first, last, at in live:
-                    fresh = min(place - max(low, at), end - max(start, last))
+                    fresh = min(place - max(place - length, at), end - max(start, last))
                     if place > at and fresh > 0 and words + fresh > chain[0]:
                         chain = (words + fresh, first, end, place)
                 open_[t] = [*live, chain]
-                share = chain[0] / self.lengths[t]
-                if share > best.get(t, (0.0,))[0]:
-                    best[t] = (share, chain[1], chain[2] - 1)
-        return best
+                words, first, last, _ = chain
+                found.append((t, words / (self.lengths[t] + last - first - words), first, last - 1))
+        best: list[tuple[int, int, int, float]] = []  # in the order of the text
+        for t, fit, first, last in sorted(found, key=lambda c: (-c[1], c[2] - c[3], c[2], c[0])):
+            at = bisect(best, (first,))
+            if (at == 0 or best[at - 1][1] < first) and (at == len(best) or best[at][0] > last):
+                best.insert(at, (first, last, t, fit))
+        return [(t, fit, first, last) for first, last, t, fit in best]
 
 
 _RESULT = ("doc_id long, n_words long, phrases array<struct<word: long, label: string>>, "
@@ -203,10 +224,11 @@ def _scan(automaton: LicenceAutomaton):
                 numbers = automaton.number(hash_ranges(low.data, words.start, words.end))
                 text = words.text_of_each()
                 known = numbers > 0
-                # Stretches of two or more template words within one text.
-                joined = np.r_[False, known[1:] & known[:-1] & (text[1:] == text[:-1]), False]
-                starts = np.flatnonzero(~joined[:-1] & joined[1:])
-                ends = np.flatnonzero(joined[:-1] & ~joined[1:]) + 1
+                # Stretches of template words within one text that are long enough for a phrase or a run.
+                joined = np.r_[False, known[1:] & known[:-1] & (text[1:] == text[:-1]), False] if len(text) else np.zeros(1, dtype=bool)
+                starts, ends = np.flatnonzero(known & ~joined[:-1]), np.flatnonzero(known & ~joined[1:]) + 1
+                enough = ends - starts >= automaton.shortest
+                starts, ends = starts[enough], ends[enough]
                 phrases: list[list] = [[] for _ in range(texts.count)]
                 runs: list[list] = [[] for _ in range(texts.count)]
                 for a, b in zip(starts.tolist(), ends.tolist()):
@@ -215,7 +237,7 @@ def _scan(automaton: LicenceAutomaton):
                     phrases[i] += [{"word": w, "label": automaton.phrase_labels[p]} for w, p in hits]
                     runs[i] += long
                 spans = [[{"label": automaton.labels[t], "first": a, "last": b, "covered": share}
-                          for t, (share, a, b) in automaton.covered(own).items()] if own else [] for own in runs]
+                          for t, share, a, b in automaton.covered(own)] for own in runs]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(texts.first, texts.count), pa.array(np.diff(words.first)),
                      pa.array(phrases, schema.field(2).type), pa.array(spans, schema.field(3).type)], schema=schema)
@@ -226,9 +248,9 @@ def scan_licences(docs: DataFrame, templates: dict[str, str] = TEMPLATES, phrase
     """Licence phrases and template spans of every document's whole text.
 
     Returns one row per input row: ``doc_id``, ``n_words``, ``phrases`` (first
-    word and label of each place) and ``spans`` (for each template with a run
-    of ``SEED_WORDS`` words: its best chain and the share of it that is
-    covered).  A null text counts as empty.
+    word and label of each place) and ``spans`` (places where a run of
+    ``SEED_WORDS`` words or more stands: the template that fits best, its first
+    and last word in the text, and the fit).  A null text counts as empty.
     """
     return (docs.select(F.col("doc_id").cast("long"), "text")
             .mapInArrow(_scan(LicenceAutomaton(templates, phrases)), _RESULT))
@@ -238,7 +260,7 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: places of licence phrases, and the labels of phrases and covered templates."""
     found = scan_licences(spark.read.parquet(f"{folder}/documents.parquet"))
     base = F.array_sort(F.array_distinct("phrases.label"))
-    own = F.filter("spans", lambda s: s["covered"] >= MIN_COVERED)["label"]
+    own = F.array_distinct(F.filter("spans", lambda s: s["covered"] >= MIN_COVERED)["label"])
     return found.select(
         "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
         F.array_min("phrases.word").alias("first_word"), F.array_max("phrases.word").alias("last_word"),
