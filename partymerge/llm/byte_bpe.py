@@ -20,7 +20,7 @@ import hashlib
 import os
 import re
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -40,7 +40,10 @@ KNOWN_WORD_BYTES = 64
 WORDS_COUNTED = 300_000
 #: Token 0 as a character; none of the characters from here on is a surrogate.
 FIRST_TOKEN = 0x10000
-WORDS_PER_PIECE = 10_000
+#: Characters of a text whose words are listed at a time (up to the next blank).
+CHARACTERS_SPLIT = 1 << 18
+#: Words whose merges are looked up at a time.
+WORDS_STARTED = 100_000
 #: Texts whose pieces a task holds at a time.
 ROWS_PER_SLICE = 1000
 #: Tasks that encode the known words.
@@ -79,11 +82,21 @@ def split_patterns() -> tuple[str, str]:
                  for highest in (0x10FFFF, 0xFFFF))
 
 
-def splitter(patterns: tuple[str, str]) -> Callable[[str | None], list[str]]:
-    """A function that lists the words of a text; together they are the text."""
+def splitter(patterns: tuple[str, str]) -> Callable[[str | None], Iterator[list[str]]]:
+    """A function that lists the words of a text, part by part; together they are the text."""
     every, basic = (re.compile(pattern).findall for pattern in patterns)
     beyond = re.compile("[\U00010000-\U0010ffff]").search
-    return lambda text: (every if beyond(text) else basic)(text) if text else []
+    # No word goes on from a visible character to a blank.
+    gap = re.compile("(?<=[!-~]) ").search
+
+    def split(text: str | None) -> Iterator[list[str]]:
+        at = 0
+        while text and at < len(text):
+            cut = gap(text, at + CHARACTERS_SPLIT) if len(text) - at > CHARACTERS_SPLIT else None
+            part = text[at:cut.start() if cut else len(text)]
+            yield (every if beyond(part) else basic)(part)
+            at += len(part)
+    return split
 
 
 def merged_pair(token: bytes, ranks: dict[bytes, int]) -> tuple[bytes, bytes]:
@@ -104,35 +117,47 @@ class Vocabulary:
     """
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks, self.longest = ranks, max(map(len, ranks))
         self.pairs = [""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             if len(token) > 1:
                 self.pairs[rank] = "".join(chr(FIRST_TOKEN + ranks[part]) for part in merged_pair(token, ranks))
-
-        self._single_bytes = {b: chr(FIRST_TOKEN + ranks[bytes((b,))]) for b in range(256)}
-
-    def single_bytes(self, word: str) -> str:
-        """The tokens of a word before any merge."""
-        return word.encode().decode("latin-1").translate(self._single_bytes)
-
-    def merges(self, word: str) -> str:
-        """All merged tokens that a word holds, by rank."""
-        data = word.encode()
-        found = set(map(self.ranks.get, map(data.__getitem__, _parts(len(data), self.longest))))
-        return "".join([chr(FIRST_TOKEN + rank) for rank in sorted(found - {None})])
-
-
-def _parts(size: int, longest: int) -> Iterable[slice]:
-    """Every part of 2 to ``longest`` of so many bytes."""
-    if size <= KNOWN_WORD_BYTES:
-        return _short_parts(size, longest)
-    return (slice(i, j) for i in range(size) for j in range(i + 2, min(size, i + longest) + 1))
-
-
-@lru_cache(maxsize=None)
-def _short_parts(size: int, longest: int) -> list[slice]:
-    return [slice(i, j) for i in range(size) for j in range(i + 2, min(size, i + longest) + 1)]
+        self._single_bytes = np.array([ranks[bytes((b,))] for b in range(256)], dtype=np.uint32)
+        # Every beginning of a token is a node, numbered by length and bytes, so that the steps
+        # (shorter beginning, next byte) are in ascending order and step k leads to node k + 1.
+        nodes = sorted({token[:i] for token in ranks for i in range(len(token) + 1)}, key=lambda n: (len(n), n))
+        number = {node: i for i, node in enumerate(nodes)}
+        self._steps = np.array([number[node[:-1]] << 8 | node[-1] for node in nodes[1:]], dtype=np.int64)
+        self._ranks = np.array([ranks.get(node, -1) if len(node) > 1 else -1 for node in nodes], dtype=np.int64)
+
+    def start(self, words: list[str]) -> tuple[pa.Array, pa.Array]:
+        """The tokens of each word before any merge, and all merged tokens that it holds, by rank."""
+        encoded = [word.encode() for word in words]
+        sizes = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))
+        data = np.frombuffer(b"".join(encoded), dtype=np.uint8)
+        word = np.repeat(np.arange(len(words)), sizes)
+        end = np.cumsum(sizes)
+        found = [np.zeros(0, dtype=np.int64)]
+        first, node, length = np.arange(len(data)), np.zeros(len(data), dtype=np.int64), 0
+        while len(first):
+            step = node << 8 | data[first + length]
+            node = np.searchsorted(self._steps, step)
+            known = self._steps.take(node, mode="clip") == step
+            first, node, length = first[known], node[known] + 1, length + 1
+            rank = self._ranks[node]
+            found.append((word[first] << 32 | rank)[rank >= 0])
+            more = first + length < end[word[first]]
+            first, node = first[more], node[more]
+        merges = np.sort(np.concatenate(found))
+        merges = merges[np.diff(merges, prepend=-1) > 0]
+        return (_token_strings(self._single_bytes[data], sizes),
+                _token_strings(merges & 0xFFFFFFFF, np.bincount(merges >> 32, minlength=len(words))))
+
+
+def _token_strings(ranks: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Strings of ``counts`` tokens each; the character of a token takes four bytes in UTF-8."""
+    characters = (ranks + FIRST_TOKEN).astype("<u4").tobytes().decode("utf-32-le").encode()
+    offsets = np.r_[0, np.cumsum(counts)] * 4
+    return pa.Array.from_buffers(pa.large_string(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(characters)])
 
 
 @lru_cache(maxsize=4)
@@ -155,10 +180,9 @@ def _start_words(vocabulary: Vocabulary):
     """Single bytes and possible merges of each word."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = batch.column(0).to_pylist()
+            tokens, merges = vocabulary.start(batch.column(0).to_pylist())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(map(vocabulary.single_bytes, words), pa.string()),
-                 pa.array(map(vocabulary.merges, words), pa.string())], ["word", "tokens", "merges"])
+                [batch.column(0), tokens.cast(pa.string()), merges.cast(pa.string())], ["word", "tokens", "merges"])
     return run
 
 
@@ -171,34 +195,36 @@ def _count_words(patterns: tuple[str, str]):
                                               ["word", "count"])
         for batch in batches:
             for text in batch.column(0):
-                counts.update(split(text.as_py()))
-                if len(counts) > WORDS_COUNTED:
-                    yield counted()
-                    counts.clear()
+                for words in split(text.as_py()):
+                    counts.update(words)
+                    if len(counts) > WORDS_COUNTED:
+                        yield counted()
+                        counts.clear()
         yield counted()
     return run
 
 
 def _start_texts(patterns: tuple[str, str], known: dict[str, str], vocabulary: Vocabulary):
-    """Each text as pieces of tokens: known words in one piece, every other word in its own with its merges."""
+    """Each text as pieces: the tokens of known words, then another word's single bytes and merges."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = splitter(patterns)
         for batch in (batch.slice(low, ROWS_PER_SLICE) for batch in batches for low in range(0, batch.num_rows, ROWS_PER_SLICE)):
-            tokens, merges, offsets = [], [], [0]
+            before, others, offsets = [], [], [0]
             for text in batch.column(0):
-                words = split(text.as_py())
-                for low in range(0, len(words), WORDS_PER_PIECE):
-                    part = words[low:low + WORDS_PER_PIECE]
-                    found = [known.get(word) for word in part]
+                for words in split(text.as_py()):
+                    found = list(map(known.get, words))
                     at = 0
-                    for i in [i for i, done in enumerate(found) if done is None]:
-                        tokens += "".join(found[at:i]), vocabulary.single_bytes(part[i])
-                        merges += "", vocabulary.merges(part[i])
+                    for i in [i for i, tokens in enumerate(found) if tokens is None]:
+                        before.append("".join(found[at:i]))
+                        others.append(words[i])
                         at = i + 1
-                    tokens.append("".join(found[at:]))
-                    merges.append("")
-                offsets.append(len(tokens))
-            pieces = pa.StructArray.from_arrays([pa.array(tokens, pa.string()), pa.array(merges, pa.string())], ["tokens", "merges"])
+                    before.append("".join(found[at:]))
+                    others.append("")
+                offsets.append(len(others))
+            started = [vocabulary.start(others[low:low + WORDS_STARTED]) for low in range(0, len(others), WORDS_STARTED)]
+            tokens, merges = (pa.concat_arrays([pa.array([], pa.large_string()), *column]).cast(pa.string())
+                              for column in (zip(*started) if started else ((), ())))
+            pieces = pa.StructArray.from_arrays([pa.array(before, pa.string()), tokens, merges], ["before", "tokens", "merges"])
             yield pa.RecordBatch.from_arrays(
                 [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pieces), *batch.columns[1:]],
                 ["_pieces", *batch.schema.names[1:]])
@@ -217,14 +243,8 @@ def most_frequent(words: DataFrame, most: int) -> DataFrame:
     return words.where(level >= least) if least is not None else words.limit(0)
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, keep: tuple[str, ...] = ("doc_id",),
-                 known_words: int = KNOWN_WORDS) -> DataFrame:
-    """Token ids of every row's ``text``, as ``tokens`` (array of int) after the columns named in ``keep``.
-
-    One row per input row, repeated rows included; a null or empty text has no
-    tokens.  Strings that look like special tokens are ordinary text.
-    ``ranks_path`` is a ``.tiktoken`` file that the driver can read.
-    """
+def _token_characters(docs: DataFrame, ranks_path: str, keep: tuple[str, ...], known_words: int) -> DataFrame:
+    """Every row's text as ``_tokens``, a string with one character for each token, and the columns named in ``keep``."""
     vocabulary, patterns = read_vocabulary(ranks_path), split_patterns()
     words = materialize(docs.select("text").mapInArrow(_count_words(patterns), "word string, count long")
                         .groupBy("word").agg(F.sum("count").alias("count")), "words")
@@ -233,11 +253,28 @@ def encode_texts(docs: DataFrame, ranks_path: str, keep: tuple[str, ...] = ("doc
                  .mapInArrow(_start_words(vocabulary), "word string, tokens string, merges string")
                  .select("word", merged(F.col("tokens"), F.col("merges"), vocabulary)).collect())
 
-    kept = "".join(f", `{name}` {docs.schema[name].dataType.simpleString()}" for name in keep)
     pieces = docs.select("text", *keep).mapInArrow(
-        _start_texts(patterns, known, vocabulary), f"_pieces array<struct<tokens: string, merges: string>>{kept}")
-    tokens = F.array_join(F.transform("_pieces", lambda piece: merged(piece["tokens"], piece["merges"], vocabulary)), "")
-    return pieces.select(tokens.alias("_tokens"), *keep).mapInArrow(_token_ids, f"tokens array<int>{kept}").select(*keep, "tokens")
+        _start_texts(patterns, known, vocabulary),
+        f"_pieces array<struct<before: string, tokens: string, merges: string>>{_types(docs, keep)}")
+    tokens = F.transform("_pieces", lambda piece: F.concat(
+        piece["before"], merged(piece["tokens"], piece["merges"], vocabulary)))
+    return pieces.select(F.array_join(tokens, "").alias("_tokens"), *keep)
+
+
+def _types(docs: DataFrame, keep: tuple[str, ...]) -> str:
+    return "".join(f", `{name}` {docs.schema[name].dataType.simpleString()}" for name in keep)
+
+
+def encode_texts(docs: DataFrame, ranks_path: str, keep: tuple[str, ...] = ("doc_id",),
+                 known_words: int = KNOWN_WORDS) -> DataFrame:
+    """Token ids of every row's ``text``, as ``tokens`` (array of int) after the columns named in ``keep``.
+
+    One row per input row, repeated rows included; a null or empty text has no
+    tokens.  Strings that look like special tokens are ordinary text.
+    ``ranks_path`` is a ``.tiktoken`` file that the driver can read.
+    """
+    return (_token_characters(docs, ranks_path, keep, known_words)
+            .mapInArrow(_token_ids, f"tokens array<int>{_types(docs, keep)}").select(*keep, "tokens"))
 
 
 def _token_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -275,14 +312,14 @@ def decode_tokens(encoded: DataFrame, ranks_path: str, keep: tuple[str, ...] = (
 def _digests(decode: Decoder):
     """Number of ids, and SHA-256 of their decimal digits and of the decoded bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _token_ids(batches):
             digests = [[], []]
-            for row in batch.column(1):
-                ids = row.as_py()
+            for row in batch.column(0):
+                ids = row.values.to_numpy().tolist()
                 for found, data in zip(digests, (" ".join(map(str, ids)).encode(), decode(ids))):
                     found.append(hashlib.sha256(data).hexdigest())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1).value_lengths().cast(pa.int64()), *(pa.array(d, pa.string()) for d in digests)],
+                [batch.column(1), batch.column(0).value_lengths().cast(pa.int64()), *(pa.array(d, pa.string()) for d in digests)],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
     return run
 
@@ -290,5 +327,6 @@ def _digests(decode: Decoder):
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: number of byte-level tokens, SHA-256 of their ids and of the bytes they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    encoded = encode_texts(spark.read.parquet(f"{folder}/documents.parquet"), path)
-    return encoded.mapInArrow(_digests(Decoder(path)), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select(F.col("doc_id").cast("long"), "text")
+    return (_token_characters(docs, path, ("doc_id",), KNOWN_WORDS)
+            .mapInArrow(_digests(Decoder(path)), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"))
