@@ -4,6 +4,9 @@ Each stage takes the documents that the stage before it kept and returns those
 that stay, with the columns of ``documents``; the last one returns the packed
 token pieces.  ``run`` writes every stage's result to the shared folder before
 the next one reads it, so a lost executor costs one stage at most.
+
+Rows that repeat a document together with its id count as that one document:
+they stay or go together, and are changed alike.
 """
 
 from __future__ import annotations
