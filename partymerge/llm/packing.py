@@ -192,22 +192,43 @@ def best_pattern(sizes: np.ndarray, values: np.ndarray, capacity: int) -> tuple[
     return float(best[capacity]), pattern
 
 
+def largest_first(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Patterns filled with the largest sizes left, one pattern a column, and how often to use each.
+
+    A pattern is used, also in part, until one of its sizes runs out.  So there
+    are as many patterns as sizes, and none is a combination of the others.
+    """
+    left, open_sizes = counts.astype(float), list(range(len(sizes)))
+    columns, use = np.zeros((len(sizes), len(sizes)), dtype=np.int64), np.zeros(len(sizes))
+    for number in range(len(sizes)):
+        room = capacity
+        for i in reversed(open_sizes):
+            columns[i, number], room = divmod(room, int(sizes[i]))
+            if room < sizes[open_sizes[0]]:
+                break
+        held = np.flatnonzero(columns[:, number])
+        times = left[held] / columns[held, number]
+        use[number] = times.min()
+        left = np.maximum(left - use[number] * columns[:, number], 0)
+        open_sizes.remove(int(held[times.argmin()]))
+    return columns, use
+
+
 def solve_patterns(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
     """Patterns and how often to use each, covering every piece exactly once.
 
     ``sizes`` ascend and are at most ``capacity``; ``counts`` are positive.
-    Column generation on the linear program by the revised simplex method,
-    then rounding down, then the rest largest first.
+    Column generation on the linear program by the revised simplex method, from
+    largest-first patterns on, then rounding down, then the rest largest first.
     """
     kinds = len(sizes)
-    fill = capacity // sizes
-    columns = np.diag(fill).astype(np.int64)
-    inverse = np.diag(1.0 / fill)
-    use = counts / fill
-    full = sizes @ counts / capacity
-    while use.sum() > full * (1 + GAP):
+    columns, use = largest_first(sizes, counts, capacity)
+    inverse = np.linalg.inv(columns)
+    least = sizes @ counts / capacity
+    while use.sum() > least * (1 + GAP):
         value, pattern = best_pattern(sizes, inverse.sum(axis=0), capacity)
-        if value <= 1 + GAP:  # the best solution uses at least 1 / value of the present number of sequences
+        least = max(least, use.sum() / max(value, 1))  # no solution uses fewer sequences than this
+        if value <= 1 + GAP:
             break
         step = inverse @ pattern
         ratio = np.where(step > 1e-9, use / np.where(step > 1e-9, step, 1), np.inf)

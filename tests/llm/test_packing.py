@@ -68,6 +68,12 @@ def test_patterns_use_every_piece_once_and_come_near_the_bound():
     assert sum(n for _, n in plan) <= 1.01 * (sizes @ counts) / 256
 
 
+def test_patterns_of_equally_frequent_lengths_fill_every_sequence():
+    plan = solve_patterns(np.arange(1, 257), np.full(256, 10 ** 6), 256)
+    assert (sum(p * n for p, n in plan) == 10 ** 6).all()
+    assert sum(n for _, n in plan) <= 1.002 * 10 ** 6 * 257 / 2
+
+
 def test_knapsack_matches_enumeration():
     sizes, values = np.array([3, 5, 7]), np.array([4.0, 7.5, 9.9])
     value, pattern = best_pattern(sizes, values, 16)
