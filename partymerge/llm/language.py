@@ -26,6 +26,8 @@ ORDERS = (1, 2, 3)
 TRAINING_DOCUMENTS = 20_000
 UNKNOWN = "und"
 SLICE_BYTES = 1 << 20
+#: Log probabilities that scoring holds at a time: characters times languages.
+SCORED_AT_ONCE = 1 << 21
 
 
 def ngrams(characters: np.ndarray, order: int) -> np.ndarray:
@@ -57,11 +59,17 @@ class LanguageModel:
     priors: np.ndarray
 
     def scores(self, characters: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Log likelihood of each text in each language."""
-        total = np.zeros((len(characters), len(self.languages)), dtype=np.float32)
-        for order in ORDERS:
-            total += self.ngrams.take(ngrams(characters, order), axis=0)
-        return np.add.reduceat(total, starts[:-1], axis=0, dtype=np.float64) + self.priors
+        """Log likelihood of each text in each language; works through blocks of characters, however long a text is."""
+        total = np.zeros((len(starts) - 1, len(self.languages)))
+        step = max(1, SCORED_AT_ONCE // len(self.languages))
+        for low in range(0, len(characters), step):
+            high = min(low + step, len(characters))
+            block = np.zeros((high - low, len(self.languages)), dtype=np.float32)
+            for order in ORDERS:
+                block += self.ngrams.take(ngrams(characters[low:high + order - 1], order)[:high - low], axis=0)
+            first, last = np.searchsorted(starts, low, side="right") - 1, np.searchsorted(starts, high)
+            total[first:last] += np.add.reduceat(block, np.maximum(starts[first:last] - low, 0), axis=0, dtype=np.float64)
+        return total + self.priors
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
