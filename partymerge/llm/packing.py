@@ -37,6 +37,8 @@ LENGTH_CLASSES = 256
 END_OF_DOCUMENT = 1
 #: The linear program ends once no pattern could save more than this share of the sequences.
 GAP = 0.002
+#: Patterns that the linear program tries at most, which bounds its time to a few seconds.
+MOST_PATTERNS = 1000
 #: Distinct parts of words whose token ids a Python worker remembers (about 40 bytes each).
 PARTS_REMEMBERED = 3_000_000
 
@@ -192,13 +194,14 @@ def best_pattern(sizes: np.ndarray, values: np.ndarray, capacity: int) -> tuple[
     return float(best[capacity]), pattern
 
 
-def largest_first(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Patterns filled with the largest sizes left, one pattern a column, and how often to use each.
+def largest_first(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Patterns filled with the largest sizes left, one pattern a column, their inverse, and how often to use each.
 
-    A pattern is used, also in part, until one of its sizes runs out.  So there
-    are as many patterns as sizes, and none is a combination of the others.
+    A pattern is used, also in part, until one of its sizes runs out, and no
+    later pattern holds that size.  So there are as many patterns as sizes, and
+    the inverse follows row by row.
     """
-    left, open_sizes = counts.astype(float), list(range(len(sizes)))
+    left, open_sizes, inverse = counts.astype(float), list(range(len(sizes))), np.zeros((len(sizes), len(sizes)))
     columns, use = np.zeros((len(sizes), len(sizes)), dtype=np.int64), np.zeros(len(sizes))
     for number in range(len(sizes)):
         room = capacity
@@ -210,8 +213,13 @@ def largest_first(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> tuple
         times = left[held] / columns[held, number]
         use[number] = times.min()
         left = np.maximum(left - use[number] * columns[:, number], 0)
-        open_sizes.remove(int(held[times.argmin()]))
-    return columns, use
+        out = int(held[times.argmin()])
+        open_sizes.remove(out)
+        inverse[number, out] = 1
+        for before in np.flatnonzero(columns[out, :number]):
+            inverse[number] -= columns[out, before] * inverse[before]
+        inverse[number] /= columns[out, number]
+    return columns, inverse, use
 
 
 def solve_patterns(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
@@ -222,10 +230,12 @@ def solve_patterns(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> list
     largest-first patterns on, then rounding down, then the rest largest first.
     """
     kinds = len(sizes)
-    columns, use = largest_first(sizes, counts, capacity)
-    inverse = np.linalg.inv(columns)
+    # Counts that differ a little leave no ties, in which the simplex method could go round in circles.
+    columns, inverse, use = largest_first(sizes, counts + np.random.default_rng(0).uniform(0, 1e-3, kinds), capacity)
     least = sizes @ counts / capacity
-    while use.sum() > least * (1 + GAP):
+    for _ in range(MOST_PATTERNS):
+        if use.sum() <= least * (1 + GAP):
+            break
         value, pattern = best_pattern(sizes, inverse.sum(axis=0), capacity)
         least = max(least, use.sum() / max(value, 1))  # no solution uses fewer sequences than this
         if value <= 1 + GAP:
@@ -239,7 +249,7 @@ def solve_patterns(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> list
         inverse -= np.outer(step, row)
         inverse[out] = row
         columns[:, out] = pattern
-    whole = np.floor(use + 1e-9).astype(np.int64)
+    whole = np.floor(np.maximum(inverse @ counts, 0) + 1e-9).astype(np.int64)
     left = counts - columns @ whole
     for i in range(kinds):  # rounding noise must not use more pieces than there are
         while left[i] < 0:
