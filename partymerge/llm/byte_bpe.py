@@ -25,6 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,19 +34,21 @@ from partymerge.sources.storage import materialize
 
 #: How the vocabulary's authors split texts; {L}, {N} and {S} stand for letters, numbers and white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 200_000
 #: Longer words are always encoded where they stand, which bounds the bytes of the known ones.
 KNOWN_WORD_BYTES = 64
 #: Distinct words that a task counts before it passes the counts on.
-WORDS_COUNTED = 300_000
+WORDS_COUNTED = 150_000
 #: Token 0 as a character; none of the characters from here on is a surrogate.
 FIRST_TOKEN = 0x10000
 #: Characters of a text whose words are listed at a time (up to the next blank).
 CHARACTERS_SPLIT = 1 << 18
 #: Words whose merges are looked up at a time.
 WORDS_STARTED = 100_000
-#: Texts whose pieces a task holds at a time.
-ROWS_PER_SLICE = 1000
+#: Bytes of the texts whose pieces a task holds at a time; a longer text is held alone.
+SLICE_BYTES = 1 << 20
+#: Ids of a text that are written out and hashed at a time.
+IDS_HASHED = 1 << 16
 #: Tasks that encode the known words.
 ENCODING_TASKS = 24
 
@@ -204,11 +207,21 @@ def _count_words(patterns: tuple[str, str]):
     return run
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in order, a few texts at a time."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(0)), 0).to_numpy(), dtype=np.int64)
+    low, done = 0, 0
+    while low < batch.num_rows:
+        high = max(low + 1, int(np.searchsorted(ends, done + SLICE_BYTES, side="right")))
+        yield batch.slice(low, high - low)
+        low, done = high, ends[high - 1]
+
+
 def _start_texts(patterns: tuple[str, str], known: dict[str, str], vocabulary: Vocabulary):
     """Each text as pieces: the tokens of known words, then another word's single bytes and merges."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = splitter(patterns)
-        for batch in (batch.slice(low, ROWS_PER_SLICE) for batch in batches for low in range(0, batch.num_rows, ROWS_PER_SLICE)):
+        for batch in (part for batch in batches for part in _slices(batch)):
             before, others, offsets = [], [], [0]
             for text in batch.column(0):
                 for words in split(text.as_py()):
@@ -277,10 +290,14 @@ def encode_texts(docs: DataFrame, ranks_path: str, keep: tuple[str, ...] = ("doc
             .mapInArrow(_token_ids, f"tokens array<int>{_types(docs, keep)}").select(*keep, "tokens"))
 
 
+def _ids(tokens: str) -> np.ndarray:
+    """Ids of the tokens that the characters stand for."""
+    return np.frombuffer(tokens.encode("utf-32-le"), dtype=np.int32) - FIRST_TOKEN
+
+
 def _token_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ids of the tokens that each string's characters stand for."""
     for batch in batches:
-        found = [np.frombuffer(tokens.as_py().encode("utf-32-le"), dtype=np.int32) - FIRST_TOKEN for tokens in batch.column(0)]
+        found = [_ids(tokens.as_py()) for tokens in batch.column(0)]
         offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
         ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*found, offsets[:0]])))
         yield pa.RecordBatch.from_arrays([ids, *batch.columns[1:]], ["tokens", *batch.schema.names[1:]])
@@ -312,14 +329,20 @@ def decode_tokens(encoded: DataFrame, ranks_path: str, keep: tuple[str, ...] = (
 def _digests(decode: Decoder):
     """Number of ids, and SHA-256 of their decimal digits and of the decoded bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _token_ids(batches):
-            digests = [[], []]
-            for row in batch.column(0):
-                ids = row.values.to_numpy().tolist()
-                for found, data in zip(digests, (" ".join(map(str, ids)).encode(), decode(ids))):
-                    found.append(hashlib.sha256(data).hexdigest())
+        for batch in batches:
+            counts, digests = [], ([], [])
+            for tokens in batch.column(0):
+                ids = _ids(tokens.as_py())
+                written, decoded = hashlib.sha256(), hashlib.sha256()
+                for low in range(0, len(ids), IDS_HASHED):
+                    part = ids[low:low + IDS_HASHED].tolist()
+                    written.update((" " * (low > 0) + " ".join(map(str, part))).encode())
+                    decoded.update(decode(part))
+                counts.append(len(ids))
+                for found, digest in zip(digests, (written, decoded)):
+                    found.append(digest.hexdigest())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(1), batch.column(0).value_lengths().cast(pa.int64()), *(pa.array(d, pa.string()) for d in digests)],
+                [batch.column(1), pa.array(counts, pa.int64()), *(pa.array(d, pa.string()) for d in digests)],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
     return run
 
