@@ -5,10 +5,10 @@ the document's word shingles.  Documents link if their fingerprints differ in
 few bits.
 
 The search works on distinct fingerprints, so exact copies cost nothing.  With
-a distance of at most ``d``, two linked fingerprints agree in at least one of
-``d + 1`` fixed bit fields; each fingerprint goes to one group per field, and
-groups stay small because the field width follows the number of fingerprints.
-Within a group the fingerprints are sorted by Gray rank, so neighbours share
+a distance of at most ``d``, two linked fingerprints agree in all but ``d`` of
+any fixed bit fields.  Each fingerprint goes to one group per choice of the
+agreeing fields: ``d + 1`` groups that share one field each, or, where so many
+fingerprints would crowd these, more groups that share several fields.  Within a group the fingerprints are sorted by Gray rank, so neighbours share
 most bits.  Nodes over runs of neighbours keep the bits that all members
 share; two nodes whose shared bits already differ in more than ``d`` places
 are pruned with everything below them.  Each group returns a spanning forest
@@ -18,6 +18,9 @@ of its links, never all pairs, and connected components join the forests.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,8 @@ MAX_DISTANCE = 4
 HASH_SEED = 42
 #: Fingerprints that a group of the search holds on average.
 GROUP_SIZE = 4096
+#: Groups that a fingerprint goes to at most; with a distance of 4, enough for 10 ** 13 fingerprints.
+MOST_KEYS = 100
 FANOUT = 16
 #: Node pairs that are expanded at once.
 PAIRS_AT_ONCE = 1 << 12
@@ -127,10 +132,16 @@ def link_fingerprints(distinct: DataFrame, total: int, distance: int = MAX_DISTA
     ``distinct`` has one row per ``fingerprint`` with its ``first_doc``;
     ``total`` is its number of rows.
     """
+    bits = (total // GROUP_SIZE).bit_length()
     fields = distance + 1
-    width = min(64 // fields, max(0, (total // GROUP_SIZE).bit_length()))
-    keys = [F.shiftrightunsigned("fingerprint", i * (64 // fields)).bitwiseAND(F.lit((1 << width) - 1)) * fields + i
-            for i in range(fields if width else 1)]
+    while (fields - distance) * (64 // fields) < bits and comb(fields + 1, distance) <= MOST_KEYS:
+        fields += 1
+    width = min(64 // fields, -(-bits // (fields - distance)))
+    parts = [F.shiftrightunsigned("fingerprint", i * (64 // fields)).bitwiseAND(F.lit((1 << width) - 1))
+             for i in range(fields)]
+    agreeing = list(combinations(parts, fields - distance)) if width else [parts[:1]]
+    keys = [F.struct(F.lit(i).alias("fields"), reduce(lambda key, part: key * (1 << width) + part, some).alias("bits"))
+            for i, some in enumerate(agreeing)]
     return (distinct.select("fingerprint", "first_doc", F.explode(F.array(*keys)).alias("key"))
             .groupBy("key").applyInArrow(_links_of_group(distance), "a long, b long"))
 

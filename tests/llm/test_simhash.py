@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 import xxhash
 
 from partymerge.llm.simhash import close_pairs, fingerprint, near_duplicate_groups
@@ -54,14 +55,15 @@ def test_index_finds_every_close_pair():
     assert len(found) == len(set(found)) and set(found) == expected
 
 
-def test_shared_fields_lose_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("total", [120, 1 << 24, 1 << 36])
+def test_shared_fields_lose_no_link(spark, monkeypatch, total):
     from partymerge.llm import simhash
     monkeypatch.setattr(simhash, "GROUP_SIZE", 8)
     rnd = random.Random(9)
     base = [rnd.getrandbits(63) for _ in range(60)]
     prints = {i: v for i, v in enumerate(base + [v ^ (1 << rnd.randrange(62)) ^ (1 << rnd.randrange(62)) for v in base])}
     rows = spark.createDataFrame([(v, i) for i, v in prints.items()], "fingerprint long, first_doc long")
-    links = simhash.link_fingerprints(rows, len(prints)).collect()
+    links = simhash.link_fingerprints(rows, total).collect()
     assert {frozenset((r.a, r.b)) for r in links} == {frozenset((i, i + 60)) for i in range(60) if prints[i] != prints[i + 60]}
 
 
