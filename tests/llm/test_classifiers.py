@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from partymerge.llm import language
 from partymerge.llm.language import document_languages, identify_language, train_language_model
 from partymerge.llm.quality import document_quality, score_quality, train_quality_model
 from tests.conftest import data_dir
@@ -44,3 +47,15 @@ def test_odd_texts_and_missing_labels(spark, frame, documents, no_documents):
     assert scores[0] == scores[1] == scores[2]
     weights, offset = train_quality_model(labelled.where("false"))
     assert {r.score for r in score_quality(frame, weights, offset).collect()} == {0.5}
+
+
+@pytest.mark.parametrize("at_once", [3, 10, 1 << 21])
+def test_language_scores_add_up_every_ngram(monkeypatch, at_once):
+    monkeypatch.setattr(language, "SCORED_AT_ONCE", at_once)
+    rnd = np.random.default_rng(5)
+    model = language.LanguageModel(["a", "b", "c"], rnd.random((language.BUCKETS, 3), dtype=np.float32), rnd.random(3))
+    characters, starts = rnd.integers(32, 500, 40).astype(np.uint32), np.array([0, 1, 2, 25, 39, 40])
+    expected = [model.priors + sum(model.ngrams[language.ngrams(characters[i:i + n], n)[0]].astype(float)
+                                   for i in range(low, high) for n in language.ORDERS)
+                for low, high in zip(starts, starts[1:])]
+    assert model.scores(characters, starts) == pytest.approx(np.array(expected), rel=1e-5)
