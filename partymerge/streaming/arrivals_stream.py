@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from partymerge.functions.dates import utc_date
 from partymerge.plans.tables import PARTY_APPLICATION
 from partymerge.sources.storage import fresh_dir
-from partymerge.streaming.files import stream_reader
+from partymerge.streaming.files import stream_reader, table_source
 
 #: How much older than the newest row a row may be when it arrives.
 LATENESS = "2 days"
@@ -51,9 +51,7 @@ def read_arrivals(spark: SparkSession, state_path: str) -> DataFrame:
 def application_arrivals_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """Consume all applications as a stream and return the counts."""
     state = fresh_dir(spark, "arrivals-stream")
-    glob = f"{PARTY_APPLICATION}.parquet"
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{glob}").schema
-    start_arrivals_stream(spark, folder, glob, schema, state).awaitTermination()
+    start_arrivals_stream(spark, *table_source(spark, folder, PARTY_APPLICATION), state).awaitTermination()
     return read_arrivals(spark, state)
 
 

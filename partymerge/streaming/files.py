@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from partymerge.plans.tables import table
+
 
 def stream_reader(spark: SparkSession, schema: StructType, file_glob: str,
                   max_files_per_trigger: int | None = None) -> DataStreamReader:
@@ -18,3 +20,15 @@ def stream_reader(spark: SparkSession, schema: StructType, file_glob: str,
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader
+
+
+def table_source(spark: SparkSession, folder: str, name: str) -> tuple[str, str, StructType]:
+    """Source folder, file pattern and schema with which a stream reads table ``name`` of ``folder``.
+
+    ``folder/name.parquet`` may be one file or a folder of files.
+    """
+    stored = table(spark, folder, name)
+    file_name = f"{name}.parquet"
+    if all(file.endswith(f"/{file_name}") for file in stored.inputFiles()):
+        return folder, file_name, stored.schema
+    return f"{folder.rstrip('/')}/{file_name}", "*", stored.schema
