@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from partymerge.plans.links import link_select, linked_customers_from
 from partymerge.plans.tables import CUSTOMER_LINK, CUSTOMER_LINK_LEGACY
 from partymerge.sources.storage import fresh_dir
-from partymerge.streaming.files import stream_reader as _reader
+from partymerge.streaming.files import stream_reader as _reader, table_source
 
 
 def start_linked_customers_stream(spark: SparkSession, sources: list[tuple[str, str, StructType]], output_path: str,
@@ -32,8 +32,7 @@ def start_linked_customers_stream(spark: SparkSession, sources: list[tuple[str,
 def linked_customers_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """Consume both link tables as streams and return the appended link table."""
     base = fresh_dir(spark, "link-stream")
-    globs = [f"{name}.parquet" for name in (CUSTOMER_LINK, CUSTOMER_LINK_LEGACY)]
-    sources = [(folder, g, spark.read.parquet(f"{folder.rstrip('/')}/{g}").schema) for g in globs]
+    sources = [table_source(spark, folder, name) for name in (CUSTOMER_LINK, CUSTOMER_LINK_LEGACY)]
     query = start_linked_customers_stream(spark, sources, f"{base}/table", f"{base}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{base}/table")

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from partymerge.operators.merge import BUCKET, merge_newest, read_merged
 from partymerge.plans import links, party, snapshots, upserts
-from partymerge.plans.tables import AUDIT_LOG, CUSTOMER_LINK, PARTY_APPLICATION, table
-from partymerge.streaming.link_stream import start_linked_customers_stream
+from partymerge.plans.tables import AUDIT_LOG, CUSTOMER_LINK, CUSTOMER_LINK_LEGACY, PARTY_APPLICATION, table
+from partymerge.streaming.link_stream import linked_customers_stream_job, start_linked_customers_stream
 from partymerge.streaming.party_stream import start_party_latest_stream
 from partymerge.streaming.snapshot_stream import start_snapshot_lookup_stream
 from tests.conftest import data_dir
@@ -154,3 +154,12 @@ def test_snapshot_stream_reflects_late_names(spark, tmp_path):
     pq.write_table(t.filter(odd_ids), f"{src}/b.parquet")
     start_snapshot_lookup_stream(spark, *args).awaitTermination()
     assert_same_bag(spark.read.parquet(f"{base}/lookup"), snapshots.snapshot_month_lookup(audit).collect())
+
+
+@pytest.mark.parametrize("stream_job, job, names", [
+    (linked_customers_stream_job, links.linked_customers_job, (CUSTOMER_LINK, CUSTOMER_LINK_LEGACY)),
+])
+def test_streams_read_tables_stored_as_folders(spark, tmp_path, stream_job, job, names):
+    for name in names:
+        table(spark, ODD, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert_same_bag(stream_job(spark, str(tmp_path)), job(spark, ODD).collect())
