@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from partymerge.plans.tables import PARTY_APPLICATION
 from partymerge.plans.upserts import merge_party_batch, read_party_table
 from partymerge.sources.storage import fresh_dir
-from partymerge.streaming.files import stream_reader as _reader
+from partymerge.streaming.files import stream_reader as _reader, table_source
 
 
 def start_party_latest_stream(spark: SparkSession, source_dir: str, file_glob: str, schema: StructType,
@@ -34,8 +34,7 @@ def start_party_latest_stream(spark: SparkSession, source_dir: str, file_glob: s
 def party_latest_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """Consume all applications as a stream and return the resulting party table."""
     base = fresh_dir(spark, "party-stream")
-    glob = f"{PARTY_APPLICATION}.parquet"
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{glob}").schema
-    query = start_party_latest_stream(spark, folder, glob, schema, f"{base}/table", f"{base}/checkpoint")
+    query = start_party_latest_stream(spark, *table_source(spark, folder, PARTY_APPLICATION), f"{base}/table",
+                                      f"{base}/checkpoint")
     query.awaitTermination()
     return read_party_table(spark, f"{base}/table")
