@@ -12,7 +12,7 @@ from partymerge.plans.config import DEFAULTS, Consolidation
 from partymerge.plans.snapshots import LOOKUP_COLUMNS, lookup_rows, snapshot_names
 from partymerge.plans.tables import AUDIT_LOG
 from partymerge.sources.storage import fresh_dir
-from partymerge.streaming.files import stream_reader as _reader
+from partymerge.streaming.files import stream_reader as _reader, table_source
 
 
 def _refresh(batch: DataFrame, names_path: str, lookup_path: str, cfg: Consolidation) -> None:
@@ -45,9 +45,7 @@ def start_snapshot_lookup_stream(spark: SparkSession, source_dir: str, file_glob
 def snapshot_month_lookup_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """Consume the audit log as a stream and return the maintained lookup."""
     base = fresh_dir(spark, "snapshot-stream")
-    glob = f"{AUDIT_LOG}.parquet"
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{glob}").schema
-    query = start_snapshot_lookup_stream(spark, folder, glob, schema, f"{base}/names", f"{base}/lookup",
-                                         f"{base}/checkpoint")
+    query = start_snapshot_lookup_stream(spark, *table_source(spark, folder, AUDIT_LOG), f"{base}/names",
+                                         f"{base}/lookup", f"{base}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{base}/lookup")

@@ -17,7 +17,7 @@ from partymerge.plans import links, party, snapshots, upserts
 from partymerge.plans.tables import AUDIT_LOG, CUSTOMER_LINK, CUSTOMER_LINK_LEGACY, PARTY_APPLICATION, table
 from partymerge.streaming.link_stream import linked_customers_stream_job, start_linked_customers_stream
 from partymerge.streaming.party_stream import party_latest_stream_job, start_party_latest_stream
-from partymerge.streaming.snapshot_stream import start_snapshot_lookup_stream
+from partymerge.streaming.snapshot_stream import snapshot_month_lookup_stream_job, start_snapshot_lookup_stream
 from tests.conftest import data_dir
 from tests.rows import assert_same_bag
 
@@ -159,6 +159,7 @@ def test_snapshot_stream_reflects_late_names(spark, tmp_path):
 @pytest.mark.parametrize("stream_job, job, names", [
     (linked_customers_stream_job, links.linked_customers_job, (CUSTOMER_LINK, CUSTOMER_LINK_LEGACY)),
     (party_latest_stream_job, party.party_latest_job, (PARTY_APPLICATION,)),
+    (snapshot_month_lookup_stream_job, snapshots.snapshot_month_lookup_job, (AUDIT_LOG,)),
 ])
 def test_streams_read_tables_stored_as_folders(spark, tmp_path, stream_job, job, names):
     for name in names:
