@@ -21,6 +21,7 @@ from partymerge.operators.projection import project_cast
 from partymerge.operators.recode import recode_trimmed
 from partymerge.plans.config import DEFAULTS, Consolidation
 from partymerge.plans.tables import CUSTOMER_LINK, CUSTOMER_LINK_DELIVERY, CUSTOMER_LINK_LEGACY, PARTY_APPLICATION, table
+from partymerge.sources.storage import materialize
 from partymerge.sources.tables import SkippedSource, read_folder_table, scan_many_tolerant
 
 LINK_COLUMNS = ("instance", "underlying_customer_id", "relationship_id", "customer_id",
@@ -431,16 +432,26 @@ def link_portfolio_subtotals(links: DataFrame, cfg: Consolidation = DEFAULTS) ->
     ``level`` names what a row is grouped by.  It tells a subtotal, whose other
     columns are NULL, from a group of links without an instance or manager.
     Links are counted per customer before the groups are formed, so a customer
-    with a large share of them is one row in each.
+    with a large share of them is one row in each.  Every level starts from
+    these counts by itself: a task then holds the customers of one level, not
+    of all four at once.
     """
-    per_customer = (links.select(recode_trimmed_expr("instance", cfg.instance_renames).alias("instance"), "manager_id", "customer_id")
-                    .groupBy("instance", "manager_id", "customer_id").agg(F.count(F.lit(1)).alias("links")))
-    by_instance, by_manager = F.grouping("instance") == 0, F.grouping("manager_id") == 0
-    level = (F.when(by_instance & by_manager, "instance_manager").when(by_instance, "instance")
-             .when(by_manager, "manager").otherwise("total"))
-    return (per_customer.cube("instance", "manager_id")
-            .agg(level.alias("level"), F.sum("links").alias("link_rows"), F.countDistinct("customer_id").alias("distinct_customers"))
-            .select("level", "instance", "manager_id", "link_rows", "distinct_customers"))
+    links = links.select(recode_trimmed_expr("instance", cfg.instance_renames).alias("instance"), "manager_id", "customer_id")
+    per_customer = materialize(links.groupBy("instance", "manager_id", "customer_id")
+                               .agg(F.count(F.lit(1)).alias("links")), "portfolio")
+
+    def subtotals(level: str, *keys: str) -> DataFrame:
+        customers = per_customer
+        if len(keys) < 2:
+            customers = per_customer.groupBy(*keys, "customer_id").agg(F.sum("links").alias("links"))
+        columns = [F.col(c) if c in keys else F.lit(None).cast(per_customer.schema[c].dataType).alias(c)
+                   for c in ("instance", "manager_id")]
+        return (customers.groupBy(*keys)
+                .agg(F.coalesce(F.sum("links"), F.lit(0)).alias("link_rows"), F.count("customer_id").alias("distinct_customers"))
+                .select(F.lit(level).alias("level"), *columns, "link_rows", "distinct_customers"))
+
+    return (subtotals("instance_manager", "instance", "manager_id").union(subtotals("instance", "instance"))
+            .union(subtotals("manager", "manager_id")).union(subtotals("total")))
 
 
 def link_portfolio_subtotals_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,10 @@ def test_missing_values_are_told_from_subtotals(spark):
         ("instance_manager", None, 9, 1, 0), ("instance_manager", "CORE_KL", 9, 1, 1)]))
 
 
+def test_total_of_no_links(spark):
+    assert [tuple(r) for r in link_portfolio_subtotals(_links(spark, [])).collect()] == [("total", None, None, 0, 0)]
+
+
 def test_copies_moves_and_new_site_tables(spark):
     before = [("d", "a", "X", 1, 1)] * 3 + [("d", "a", "X", 2, 1), ("d", "b", "X", 3, 1), ("d", "a", "CORE_KLX", 4, 1), ("d", "c", "X", 2, 1)]
     delivery = [("d", "a", "X", 1, 1)] * 2 + [("d", "new", "X", 2, 1), ("d", "new", "X", 5, None), ("d", "new", "X", 5, None), ("d", "a", "CORE_KL", 4, 1)]
