@@ -82,26 +82,29 @@ def party_name_near_matches(party: DataFrame) -> DataFrame:
     replaced are equal once that position is taken out of both; a name with one
     character too many equals the other once it is taken out.  So equal hashes
     of shortened names give the candidates, nearly all of them true pairs
-    however common the names' parts are, and the edit distance decides.
+    however common the names' parts are, and the edit distance decides.  There
+    is a hash per character, so only numbers stand beside them; the names
+    themselves join the candidates.
     """
     customers = (party.select(normalized_name("customer_name").alias("name"), F.struct("instance", "customer_id").alias("key"))
                  .where(not_blank("name")).groupBy("name").agg(F.countDistinct("key").alias("customers")))
-    names = materialize(customers, "names")
-    shorter = names.select("name", "customers", F.length("name").alias("size"), _without_each_character(F.col("name")).alias("cut"))
-    slots = shorter.select("name", "customers", "size", F.inline("cut"))
-    replaced = (slots.alias("a").join(slots.alias("b"), ["size", "position", "rest"])
-                .where("a.name < b.name"))
-    extra = shorter.select("name", "customers", "size", F.explode(F.array_distinct("cut.rest")).alias("rest"))
-    whole = names.select("name", "customers", (F.length("name") + 1).alias("size"), F.xxhash64("name").alias("rest"))
-    inserted = extra.alias("a").join(whole.alias("b"), ["size", "rest"])
-    pair = ["a.name", "a.customers", "b.name", "b.customers"]
-    pairs = replaced.select(*pair).union(inserted.select(*pair)).toDF("name_1", "customers_1", "name_2", "customers_2")
+    names = materialize(customers.withColumn("id", F.monotonically_increasing_id()), "names")
+    shorter = names.select("id", F.length("name").alias("size"), _without_each_character(F.col("name")).alias("cut"))
+    slots = (shorter.select("id", "size", F.inline("cut"))
+             .select("id", F.xxhash64("size", "position", "rest").alias("slot")))
+    replaced = slots.alias("a").join(slots.alias("b"), "slot").where("a.id < b.id")
+    extra = shorter.select("id", F.explode(F.array_distinct("cut.rest")).alias("rest"))
+    whole = names.select("id", F.xxhash64("name").alias("rest"))
+    inserted = extra.alias("a").join(whole.alias("b"), "rest").where("a.id != b.id")
+    pairs = replaced.select("a.id", "b.id").union(inserted.select("a.id", "b.id")).toDF("id_1", "id_2")
+    named = (pairs.join(names.toDF("name_1", "customers_1", "id_1"), "id_1")
+             .join(names.toDF("name_2", "customers_2", "id_2"), "id_2"))
     in_order = F.col("name_1") < F.col("name_2")
 
     def side(column: str, first: str, second: str) -> Column:
         return F.when(in_order, F.col(f"{column}_{first}")).otherwise(F.col(f"{column}_{second}"))
 
-    return pairs.where(F.levenshtein("name_1", "name_2", 1) == 1).select(
+    return named.where(F.levenshtein("name_1", "name_2", 1) == 1).select(
         side("name", "1", "2").alias("name_a"), side("name", "2", "1").alias("name_b"),
         side("customers", "1", "2").alias("customers_a"), side("customers", "2", "1").alias("customers_b"))
 
