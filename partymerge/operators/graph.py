@@ -143,20 +143,24 @@ def _least_above(edges: DataFrame) -> DataFrame:
     """Per vertex of ``a`` -> ``b``: ``least``, the smallest vertex that leads to it, itself included.
 
     A vertex takes the smallest label of the vertices just above it, and that
-    which its own label has by now; the latter shortens long paths.
+    which its own label has by now; the latter shortens long paths.  Only labels
+    that changed in the round before go along the edges: once they are few,
+    Spark sends them to the edges and no longer shuffles those.
     """
     labels = materialize(edges.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("least", F.col("id")), "circles")
+    moved = labels
     while True:
-        offers = (join_per_key(edges, labels.withColumnRenamed("id", "a"), "a")
+        offers = (join_per_key(edges, moved.withColumnRenamed("id", "a"), "a")
                   .groupBy(F.col("b").alias("id")).agg(F.min("least").alias("offer")))
         ahead = join_per_key(labels, labels.select(F.col("id").alias("least"), F.col("least").alias("further")), "least")
         new = F.least("further", "offer")
         labels, seen = materialize_measured(
             ahead.join(offers, "id", "left").select("id", new.alias("least"), (new < F.col("least")).alias("changed")),
             "circles", F.count_if("changed").alias("changed"))
-        labels = labels.drop("changed")
         if not seen["changed"]:
-            return labels
+            return labels.drop("changed")
+        moved = materialize(labels.where("changed").select("id", "least"), "circles")
+        labels = labels.drop("changed")
 
 
 def circle_groups(edges: DataFrame) -> DataFrame:
