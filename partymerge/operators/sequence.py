@@ -38,8 +38,9 @@ def lag_columns(
     """
     prefix = prefix or f"{column}_lag"
     k = max(offsets)
-    # Structs with equal NULL fields are equal, so NULL keys behave like any other.
-    rows = df.withColumn("_piece", F.struct(F.struct(F.lit(0), *by).alias("group"), F.col(piece).alias("at")))
+    # Structs with equal NULL fields are equal, so NULL keys behave like any other.  The group's columns travel only
+    # in there: rows stay narrow, and both uses of them below need the same columns, so they are shuffled once.
+    rows = df.select(F.struct(F.col(piece).alias("at"), *by).alias("_piece"), *[c for c in df.columns if c not in by])
     inside = Window.partitionBy("_piece").orderBy(*order)
     rows = rows.select("*", F.row_number().over(inside).alias("_pos"),
                        F.lead(F.lit(1), k).over(inside).isNull().alias("_last"),
@@ -47,7 +48,8 @@ def lag_columns(
     # The last rows of each piece, nearest first, as structs so a NULL value is told apart from a missing row.
     tails = (rows.where("_last").groupBy("_piece")
              .agg(F.sort_array(F.collect_list(F.struct("_pos", F.col(column).alias("value"))), asc=False).alias("_tail"))
-             .select("_piece", "_tail", F.col("_piece.group").alias("_group"), F.col("_piece.at").alias(piece)))
+             .select("_piece", "_tail", F.struct(F.lit(0), *[F.col("_piece")[c] for c in by]).alias("_group"),
+                     F.col("_piece.at").alias(piece)))
     pieces = Window.partitionBy("_group").orderBy(order[0])
     none = F.slice("_tail", 1, 0)
     before = F.concat(*[F.coalesce(F.lag("_tail", i).over(pieces), none) for i in range(1, k + 1)])
@@ -57,7 +59,8 @@ def lag_columns(
         return F.when(F.col("_pos") > n, F.col(f"_lag{n}")).otherwise(F.get("_before", F.lit(n) - F.col("_pos"))["value"])
 
     return (rows.join(carried, "_piece", "left")
-            .select(*df.columns, *[lagged(n).alias(f"{prefix}{n}") for n in offsets]))
+            .select(*[F.col("_piece")[c].alias(c) if c in by else c for c in df.columns],
+                    *[lagged(n).alias(f"{prefix}{n}") for n in offsets]))
 
 
 def next_available(
@@ -68,16 +71,35 @@ def next_available(
     out: str,
     limit: int = 3,
     by: Sequence[str] = (),
+    count: str | None = None,
 ) -> DataFrame:
     """Add ``out``: nearest non-blank value among the ``limit`` preceding rows.
 
     The row's own value is never used; NULL when none of them qualifies.
+
+    With ``count``, a row with a blank value may stand for a run of such rows:
+    the column of that name says how many.  The rows come back one by one, with
+    their place in the run, from 0, in ``count``.
     """
     prefix = f"__na_{column}_"
-    lagged = lag_columns(df, column, order, piece, range(1, limit + 1), by, prefix)
-    picks = [F.when(~is_blank(F.col(f"{prefix}{i}")), F.col(f"{prefix}{i}")) for i in range(1, limit + 1)]
-    return (lagged.withColumn(out, F.coalesce(*picks))
-                  .drop(*[f"{prefix}{i}" for i in range(1, limit + 1)]))
+    lags = [F.col(f"{prefix}{i}") for i in range(1, limit + 1)]
+    if count is None:
+        lagged = lag_columns(df, column, order, piece, range(1, limit + 1), by, prefix)
+        return (lagged.withColumn(out, F.coalesce(*[F.when(~is_blank(lag), lag) for lag in lags]))
+                      .drop(*[f"{prefix}{i}" for i in range(1, limit + 1)]))
+    run = f"__run_{column}"
+    runs = df.select(*[c for c in df.columns if c not in (column, count)],
+                     F.struct(F.col(column).alias("value"), F.col(count).alias("count")).alias(run))
+    lagged = lag_columns(runs, run, order, piece, range(1, limit + 1), by, prefix)
+    picks, away = [], F.lit(1)
+    for lag in lags:
+        picks.append(F.when(~is_blank(lag["value"]), F.struct(lag["value"].alias("value"), away.alias("away"))))
+        away = away + lag["count"]
+    own = {column: F.col(run)["value"], count: F.explode(F.sequence(F.lit(0), F.col(run)["count"] - 1))}
+    found = F.col("__found")
+    return (lagged.withColumn("__found", F.coalesce(*picks))
+            .select("__found", *[own[c].alias(c) if c in own else c for c in df.columns])
+            .select(*df.columns, F.when(found["away"] + F.col(count) <= limit, found["value"]).alias(out)))
 
 
 def bounded_backfill(

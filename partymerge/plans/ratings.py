@@ -120,21 +120,26 @@ FROM ({_NEXT_SQL}) n"""
 def rating_month_lookup(ratings: DataFrame, look_ahead: int = DEFAULTS.look_ahead) -> DataFrame:
     """Per customer, every month of observed years with its reading and gap fill.
 
-    The months that a customer's readings leave out in a year are found where
-    that year's months are gathered (at most twelve), without a join.
+    Months without a reading are found where a year's months are gathered (at
+    most twelve), without a join.  Neighbouring ones travel as one row and part
+    only when their gap fill is known.
     """
     readings = valid_readings(ratings).select("customer_id", "yyyy", "mm", "rating_id", "rating")
-    months = [f"{m:02d}" for m in range(1, 13)]
     # A reading's year is observed by definition, so it lies in the calendar
     # exactly when its month is a real month: a filter, not a join.
-    in_calendar = readings.where(F.col("mm").isin(months))
-    missing = F.array_except(F.array(*map(F.lit, months)), F.collect_set("mm"))
-    empty_months = (readings.groupBy("customer_id", "yyyy").agg(missing.alias("mm"))
-                    .select("customer_id", "yyyy", F.explode("mm").alias("mm"), F.lit(None).cast("bigint").alias("rating_id"),
-                            F.lit(None).cast("string").alias("rating")))
-    rows = in_calendar.unionByName(empty_months)
+    in_calendar = F.col("mm").between("01", "12")
+    # Going back from each month with a reading, and from the year's end, to the month with a reading before it.
+    years = readings.groupBy("customer_id", "yyyy").agg(F.collect_set(F.when(in_calendar, F.col("mm").cast("int"))).alias("seen"))
+    before = F.coalesce(F.array_max(F.filter("seen", lambda m: m < F.col("end"))), F.lit(0))
+    gaps = (years.select("customer_id", "yyyy", "seen", F.explode(F.array_union("seen", F.array(F.lit(13)))).alias("end"))
+            .select("customer_id", "yyyy", F.lpad((F.col("end") - 1).cast("string"), 2, "0").alias("mm"),
+                    F.lit(None).cast("bigint").alias("rating_id"), F.lit(None).cast("string").alias("rating"),
+                    (F.col("end") - 1 - before).alias("months"))
+            .where("months > 0"))
+    rows = readings.where(in_calendar).withColumn("months", F.lit(1)).unionByName(gaps)
     order = [F.col("yyyy").desc(), F.col("mm").desc(), F.col("rating_id").asc_nulls_first()]
-    rows = next_available(rows, "rating", order, "yyyy", "next_rating", look_ahead, by=["customer_id"])
+    rows = next_available(rows, "rating", order, "yyyy", "next_rating", look_ahead, by=["customer_id"], count="months")
+    rows = rows.withColumn("mm", F.lpad((F.col("mm").cast("int") - F.col("months")).cast("string"), 2, "0"))
     filled = (F.when(not_blank("rating"), F.col("rating"))
               .when(F.col("next_rating").isNotNull(), F.col("next_rating"))
               .otherwise(F.col("rating")))

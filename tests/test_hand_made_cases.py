@@ -128,6 +128,17 @@ def test_rating_months_are_filled_from_later_readings(spark):
     assert found[8, "01", 5] == ("\t", None)
 
 
+def test_rating_months_of_odd_readings(spark):
+    """No customer, repeated readings and a year whose only reading has no real month (made up for the test)."""
+    rows = [(1, None, "202112", "A"), (1, None, "202112", "A"), (2, None, "202013", "B"), (3, None, "202013", "C"),
+            (4, None, "201911", None), (5, 7, "202101", "D")]
+    found = ratings.rating_month_lookup(spark.createDataFrame(rows, RATINGS)).where("customer_id IS NULL").collect()
+    assert len(found) == 13 + 12 + 12
+    assert all(r.rating_id is None for r in found if r.yyyy == "2020")
+    assert {(r.yyyy + r.mm, r.rating, r.next_rating) for r in found if r.rating or r.next_rating} == {
+        ("202112", "A", None), *((month, "A", "A") for month in ("202112", "202111", "202110", "202109"))}
+
+
 def test_window_coverage_compares_months_as_text(spark):
     rows = [(1, 1, "202001", "3"), (2, 1, "202003", "\t"), (3, 2, "202003", " "), (4, 2, "20202", "4"), (5, 3, None, "4")]
     windows = spark.createDataFrame([(1, "202001", "202002"), (2, "202001", "202003"), (3, "202101", "202112")], WINDOWS)

@@ -76,3 +76,35 @@ def test_lags_without_groups(spark):
     got = {r["id"]: r["val_lag2"] for r in
            lag_columns(df, "val", [F.col("ord").desc(), F.col("id").asc()], "ord", (2,)).collect()}
     assert got == {i: v[0][1] for i, v in _brute(rows, 3).items()}
+
+
+def _shuffled_row_sets(df):
+    """Exchanges in the plan that runs, without those whose rows an earlier one already has."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return sum(line.lstrip(" :+-").startswith("Exchange") for line in plan.splitlines())
+
+
+def test_rows_are_shuffled_once(spark):
+    """Once by piece; the few last rows of each piece once more by group."""
+    df = spark.createDataFrame(_rows(5), "id long, grp long, ord long, val string")
+    assert _shuffled_row_sets(lag_columns(df, "val", [F.col("ord").desc(), F.col("id").asc()], "ord", by=["grp"])) == 2
+
+
+@pytest.mark.parametrize("limit", [1, 3, 5])
+def test_runs_of_blank_rows(spark, limit):
+    """Runs give what their rows give one by one, also across pieces and next to single blank rows."""
+    rnd = random.Random(limit)
+    runs, rows = [], []
+    for i, grp, ord_, val in _rows(limit):
+        n = rnd.randint(1, 6) if _blank(val) else 1
+        runs.append((i, grp, ord_, val, n))
+        rows += [((i, k), grp, ord_, val) for k in range(n)]
+    df = spark.createDataFrame(runs, "id long, grp long, ord long, val string, n int")
+    order = [F.col("ord").desc(), F.col("id").asc()]
+    got = next_available(df, "val", order, "ord", "nxt", limit, by=["grp"], count="n")
+    assert got.columns == ["id", "grp", "ord", "val", "n", "nxt"]
+    exp = _brute(rows, limit)
+    found = got.collect()
+    assert len(found) == len(rows)
+    assert {((r.id, r.n), r.grp, r.ord, r.val): r.nxt for r in found} == {r: exp[r[0]][1] for r in rows}
