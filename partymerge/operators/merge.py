@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from partymerge.operators.dedupe import latest_per_key
-from partymerge.sources.storage import fresh_dir, materialize
+from partymerge.sources.storage import fresh_dir, materialize_measured
 
 BUCKET = "key_bucket"
 #: Buckets of a new table; one for every 256 MB or so keeps both files and merges at a good size.
@@ -77,10 +77,10 @@ def merge_newest(target_path: str, incoming: DataFrame, keys: Sequence[str], ord
     if note and note.pending:
         _replace_buckets(spark, target_path, note)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(note.buckets if note else buckets)).cast("int")
-    rows = materialize(latest_per_key(incoming, keys, order).withColumn(BUCKET, bucket), "merge")
+    rows = latest_per_key(incoming, keys, order).withColumn(BUCKET, bucket)
     if note:
-        touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
-        old = _stored(spark, target_path, note).where(F.col(BUCKET).isin(touched))
+        rows, seen = materialize_measured(rows, "merge", F.collect_set(BUCKET).alias("buckets"))
+        old = _stored(spark, target_path, note).where(F.col(BUCKET).isin(seen["buckets"]))
         rows = latest_per_key(old.unionByName(rows), keys, order)
     pending = fresh_dir(spark, "merge")
     rows.write.parquet(pending)

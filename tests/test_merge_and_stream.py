@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from partymerge.operators.merge import BUCKET, merge_newest, read_merged
 from partymerge.plans import links, party, snapshots, upserts
 from partymerge.plans.tables import AUDIT_LOG, CUSTOMER_LINK, CUSTOMER_LINK_LEGACY, PARTY_APPLICATION, table
+from partymerge.sources.storage import shared_dir
 from partymerge.streaming.link_stream import linked_customers_stream_job, start_linked_customers_stream
 from partymerge.streaming.party_stream import party_latest_stream_job, start_party_latest_stream
 from partymerge.streaming.snapshot_stream import snapshot_month_lookup_stream_job, start_snapshot_lookup_stream
@@ -70,6 +72,19 @@ def test_a_small_batch_rewrites_only_its_buckets(spark, tmp_path):
     assert _values(spark, target) == {k: 2 if k == 3 else 1 for k in range(500)}
 
 
+def test_a_new_table_is_computed_and_stored_once(spark, tmp_path):
+    """Its rows go from the batch to the merge folder, without a copy in between; a later batch is stored by itself first."""
+    def kept():
+        return len(list(Path(shared_dir(spark).removeprefix("file:")).glob("merge-*")))
+    target, order, start = str(tmp_path / "t"), [F.col("v").desc()], kept()
+    rows = spark.range(50).select(F.when(F.col("id") > 0, F.col("id")).alias("k"), F.lit(1).alias("v"))
+    merge_newest(target, rows.union(rows), ["k"], order)
+    assert kept() == start + 1
+    merge_newest(target, rows.where("k IS NULL OR k > 40").withColumn("v", F.lit(2)), ["k"], order)
+    assert kept() == start + 3
+    assert _values(spark, target) == {k: 2 if k is None or k > 40 else 1 for k in [None, *range(1, 50)]}
+
+
 def test_a_merge_stopped_between_buckets_is_finished(spark, tmp_path, monkeypatch):
     from pyspark.sql import DataFrameWriter
     target, order = str(tmp_path / "t"), [F.col("v").desc()]
