Name word matches: shuffle numbers instead of word sets

Symptom: party_name_token_matches shuffles four times what it reads.
Evidence: each word of a name travelled with the name's whole word set as text, sets once more with their words as an array, and all names three times for joins that few of them take part in. At 0.03 GB 123 MB were written to shuffles.
Fix: word sets and words get numbers once, and only names that share their set with another are joined within it.
Effect: at 1 GB of input CPU 827 -> 488 s, shuffle 1.15 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.15 GB, longest task 41 -> 17 s, peak JVM execution memory of a task 289 -> 155 MB; at 6 GB of input CPU 10866 -> 4945 s, shuffle 11.58 -> 4.63 GB, spill 2.74 -> 2.92 GB, read 0.91 -> 0.64 GB, longest task 741 -> 395 s, peak JVM execution memory of a task 1177 -> 1009 MB; with hot keys, at 1 GB of input CPU 694 -> 589 s, shuffle 1.09 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.14 GB, longest task 34 -> 18 s, peak JVM execution memory of a task 289 -> 155 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partymerge.functions.text import canonical_instance, digits_text, normalized_name, not_blank
@@ -127,14 +127,16 @@ def _similar_word_sets(sets: DataFrame, share: tuple[int, int]) -> DataFrame:
     enough words have their first common word near the front of both: at most
     as far back as each may have words that the other lacks.  So sets meet only
     by the words at their fronts, together with both sizes; common words stand
-    at the back and bring nothing together unless a name has no others.
+    at the back and bring nothing together unless a name has no others.  A set
+    is sent once for each way to meet, so its words are numbers by then.
     """
     part, whole = share
     words = sets.select("id", F.explode("words").alias("word"))
-    frequency = words.groupBy("word").agg(F.count(F.lit(1)).alias("sets"))
+    frequency = materialize(words.groupBy("word").agg(F.count(F.lit(1)).alias("sets"))
+                            .withColumn("number", F.monotonically_increasing_id()), "words")
     ordered = materialize(
         join_per_key(words, frequency, "word").groupBy("id")
-        .agg(F.transform(F.sort_array(F.collect_list(F.struct("sets", "word"))), lambda w: w["word"]).alias("words"))
+        .agg(F.transform(F.sort_array(F.collect_list(F.struct("sets", "number"))), lambda w: w["number"]).alias("words"))
         .withColumn("size", F.size("words")), "names")
 
     def fronts(name: str, own: str, other: str, low: Column, high: Column) -> DataFrame:
@@ -167,18 +169,23 @@ def party_name_token_matches(party: DataFrame, share: tuple[int, int] = LEAST_WO
     Finds reordered and extended names, whatever their length.  Names are
     compared without regard to case, extra spaces and repeated words; those with
     the same words are matched as one set first, so each set is compared once.
+    Sets go by a number, that of one of their names.
     """
     names = party.select(normalized_name("customer_name").alias("name")).where(not_blank("name")).distinct()
-    words = F.array_sort(F.array_distinct(F.split("name", " ")))
-    names = materialize(names.select("name", F.array_join(words, " ").alias("id"), words.alias("words")), "names")
-    pairs = _similar_word_sets(names.select("id", "words").distinct(), share)
-    in_set = names.select("id", "name")
-    across = (pairs.join(in_set.toDF("a", "name_1"), "a").join(in_set.toDF("b", "name_2"), "b")
+    words = F.array_distinct(F.split("name", " "))
+    in_set = Window.partitionBy("_words")
+    names = materialize(names.withColumn("_words", F.array_join(F.array_sort(words), " "))
+                        .withColumn("names", F.count(F.lit(1)).over(in_set))
+                        .withColumn("number", F.monotonically_increasing_id())
+                        .withColumn("id", F.min("number").over(in_set)).drop("_words"), "names")
+    pairs = _similar_word_sets(names.where("number = id").select("id", words.alias("words")), share)
+    named = names.select("id", "name")
+    across = (pairs.join(named.toDF("a", "name_1"), "a").join(named.toDF("b", "name_2"), "b")
               .select("name_1", "name_2", "shared_words", "all_words"))
-    size = F.size("words")
-    same = (names.select("id", F.col("name").alias("name_1"), size.alias("shared_words"), size.alias("all_words"))
-            .join(in_set.withColumnRenamed("name", "name_2"), "id").where("name_1 < name_2")
-            .select("name_1", "name_2", "shared_words", "all_words"))
+    alike = names.where("names > 1").select("id", "name")
+    size = F.size(F.array_distinct(F.split("name_1", " ")))
+    same = (alike.withColumnRenamed("name", "name_1").join(alike.withColumnRenamed("name", "name_2"), "id")
+            .where("name_1 < name_2").select("name_1", "name_2", size.alias("shared_words"), size.alias("all_words")))
     return across.unionByName(same).select(
         F.least("name_1", "name_2").alias("name_a"), F.greatest("name_1", "name_2").alias("name_b"),
         F.col("shared_words").cast("bigint"), F.col("all_words").cast("bigint"))

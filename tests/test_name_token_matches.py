@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from partymerge.plans import matching
 from partymerge.plans.matching import party_name_token_matches
 
 
@@ -35,3 +36,17 @@ def test_all_pairs_are_found(spark, share):
 
 def test_no_names(spark):
     assert party_name_token_matches(spark.createDataFrame([(None,)], "customer_name string")).count() == 0
+
+
+def test_only_names_and_single_words_travel_as_text(spark, monkeypatch):
+    """Word sets and the words in them are numbers in every table that the joins read."""
+    texts, store = set(), matching.materialize
+
+    def noted(df, label):
+        texts.update(column for column, kind in df.dtypes if "string" in kind)
+        return store(df, label)
+    monkeypatch.setattr(matching, "materialize", noted)
+    names = spark.createDataFrame([("A b c d",), ("d c b a",), ("a  b c d e",), ("x",), (None,)], "customer_name string")
+    assert sorted(map(tuple, party_name_token_matches(names).collect())) == [
+        ("a b c d", "a b c d e", 4, 5), ("a b c d", "d c b a", 4, 4), ("a b c d e", "d c b a", 4, 5)]
+    assert texts == {"name", "word"}
