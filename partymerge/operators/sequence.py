@@ -46,14 +46,14 @@ def lag_columns(
                        F.lead(F.lit(1), k).over(inside).isNull().alias("_last"),
                        *[F.lag(column, i).over(inside).alias(f"_lag{i}") for i in range(1, k + 1)])
     # The last rows of each piece, nearest first, as structs so a NULL value is told apart from a missing row.
-    tails = (rows.where("_last").groupBy("_piece")
-             .agg(F.sort_array(F.collect_list(F.struct("_pos", F.col(column).alias("value"))), asc=False).alias("_tail"))
-             .select("_piece", "_tail", F.struct(F.lit(0), *[F.col("_piece")[c] for c in by]).alias("_group"),
-                     F.col("_piece.at").alias(piece)))
-    pieces = Window.partitionBy("_group").orderBy(order[0])
+    last = F.sort_array(F.collect_list(F.struct("_pos", F.col(column).alias("value"))), asc=False)
+    tails = (rows.where("_last").groupBy("_piece").agg(last.alias("_tail"))
+             .select(*[F.col("_piece")[c].alias(c) for c in by], F.col("_piece.at").alias(piece),
+                     F.transform("_tail", lambda row: F.struct(row["value"].alias("value"))).alias("_tail")))
+    pieces = Window.partitionBy(*by).orderBy(order[0])
     none = F.slice("_tail", 1, 0)
     before = F.concat(*[F.coalesce(F.lag("_tail", i).over(pieces), none) for i in range(1, k + 1)])
-    carried = tails.select("_piece", F.slice(before, 1, k).alias("_before"))
+    carried = tails.select(F.struct(F.col(piece).alias("at"), *by).alias("_piece"), F.slice(before, 1, k).alias("_before"))
 
     def lagged(n: int) -> Column:
         return F.when(F.col("_pos") > n, F.col(f"_lag{n}")).otherwise(F.get("_before", F.lit(n) - F.col("_pos"))["value"])
